@@ -18,10 +18,12 @@ SLIDE = "15 seconds"
 
 
 def _ts(value) -> F.Column:
+    """An instant as a column; text and naive datetimes are read as UTC,
+    whatever the session time zone."""
     if isinstance(value, F.Column):
         return value
     if isinstance(value, str):
-        return F.to_timestamp(F.lit(value))
+        value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.datetime) and value.tzinfo is None:
         value = value.replace(tzinfo=dt.timezone.utc)
     return F.lit(value).cast("timestamp")

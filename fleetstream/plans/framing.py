@@ -77,3 +77,58 @@ def captures_to_live_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame
            .agg(F.max_by(F.struct(*keep), order).alias("r"))
            .select("_id", *[F.col(f"r.{c}").alias(c) for c in keep]))
     return top.where(F.col("event") != "remove").drop("event")
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------
+
+_LINES_SQL = """
+SELECT capture_id, line_no, received_at, line,
+       starts_with(line, 'event:') AS is_event,
+       starts_with(line, 'data:') AS is_data,
+       CASE WHEN starts_with(line, 'event:')
+            THEN regexp_replace(substr(line, 7), '^\\s+|\\s+$', '', 'g') END AS name,
+       regexp_replace(substr(line, 6), '^\\s+|\\s+$', '', 'g') AS payload
+FROM feed_lines WHERE length(line) > 0
+"""
+
+NONEMPTY_FEED_LINES_SQL = "SELECT capture_id, line_no, received_at, line FROM feed_lines WHERE length(line) > 0"
+
+FEED_CARRY_EVENT_SQL = f"""
+SELECT capture_id, line_no, line,
+       last_value(name IGNORE NULLS) OVER (PARTITION BY capture_id ORDER BY line_no
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS event
+FROM ({_LINES_SQL})
+"""
+
+_TAGGED_SQL = f"""
+SELECT l.*, c.event FROM ({_LINES_SQL}) l JOIN ({FEED_CARRY_EVENT_SQL}) c USING (capture_id, line_no)
+"""
+
+FEED_REJECTS_SQL = f"""
+SELECT capture_id, line_no, line,
+       CASE WHEN NOT is_data THEN 'not_data' WHEN event IS NULL THEN 'no_event'
+            WHEN NOT json_valid(payload) THEN 'bad_json' END AS reason
+FROM ({_TAGGED_SQL})
+WHERE NOT is_event AND (NOT is_data OR event IS NULL OR NOT json_valid(payload))
+"""
+
+FEED_RUNNING_VOLUME_SQL = """
+SELECT capture_id, line_no,
+       CAST(sum(length(line)) OVER (PARTITION BY capture_id ORDER BY line_no
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_chars
+FROM feed_lines WHERE length(line) > 0
+"""
+
+CAPTURE_VOLUME_SQL = f"""
+WITH t AS ({_TAGGED_SQL}),
+per AS (SELECT capture_id,
+               count(*) FILTER (WHERE is_data AND event IS NOT NULL AND json_valid(payload)) AS envelopes,
+               count(*) FILTER (WHERE NOT is_event AND (NOT is_data OR event IS NULL
+                                                        OR NOT json_valid(payload))) AS rejects
+        FROM t GROUP BY capture_id)
+SELECT f.capture_id, count(*) AS lines, count(*) FILTER (WHERE starts_with(line, 'event:')) AS event_lines,
+       coalesce(max(per.envelopes), 0) AS envelopes, coalesce(max(per.rejects), 0) AS rejects,
+       CAST(coalesce(sum(length(line)), 0) AS BIGINT) AS total_chars,
+       min(received_at) AS first_at, max(received_at) AS last_at
+FROM feed_lines f LEFT JOIN per USING (capture_id) GROUP BY f.capture_id
+"""

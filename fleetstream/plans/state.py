@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators import dashboard, decode, state
+from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import sinks, tables
 
@@ -84,3 +85,129 @@ def route_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def position_grid_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.position_grid_counts(_current(spark, tables_dir))
 
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------
+
+_STATE_COLS = ", ".join(f'"{c}"' for c in state.STATE_COLUMNS)
+_FEED_ORDER_DESC = '"timestamp" DESC, "partition" DESC, "offset" DESC, pos DESC'
+
+LATEST_VEHICLES_SQL = f"""
+SELECT _id, "partition", "offset", pos, "timestamp", event, type, bearing, current_status,
+       current_stop_sequence, label, latitude, longitude, coordinates, speed, updated_at,
+       route, stop, trip
+FROM ({VEHICLE_EVENTS_SQL}) WHERE _id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY _id ORDER BY {_FEED_ORDER_DESC}) = 1
+"""
+
+LIVE_VEHICLES_SQL = f"""
+SELECT _id, "timestamp", event, current_status, latitude, longitude, coordinates, route, stop,
+       trip, updated_at
+FROM ({LATEST_VEHICLES_SQL}) WHERE event <> 'remove'
+"""
+
+
+def _winners_sql(feed_filter: str = "TRUE") -> str:
+    return f"""
+WITH cand AS (
+  SELECT {_STATE_COLS}, 0 AS _rank, NULL::INTEGER AS "partition", NULL::BIGINT AS "offset",
+         NULL::INTEGER AS pos
+  FROM vehicle_snapshot
+  UNION ALL
+  SELECT {_STATE_COLS}, 1, "partition", "offset", pos
+  FROM ({VEHICLE_EVENTS_SQL}) WHERE _id IS NOT NULL AND {feed_filter}
+)
+SELECT * FROM cand
+QUALIFY row_number() OVER (PARTITION BY _id ORDER BY _rank DESC, {_FEED_ORDER_DESC}) = 1
+"""
+
+
+SNAPSHOT_PLUS_CHANGES_SQL = f"SELECT {_STATE_COLS} FROM ({_winners_sql()}) WHERE event <> 'remove'"
+
+STATE_AS_OF_SQL = f"""
+SELECT _id, "timestamp", event, current_status, latitude, longitude, route, stop, trip
+FROM ({_winners_sql('"timestamp" <= TIMESTAMPTZ \'2024-03-05 08:00:00+00\'')}) WHERE event <> 'remove'
+"""
+
+STALE_VEHICLES_SQL = f"""
+SELECT _id, "timestamp",
+       CAST(floor((epoch_us(TIMESTAMPTZ '2024-03-05 09:00:00+00') - epoch_us("timestamp")) / 1000000)
+            AS BIGINT) AS age_s,
+       _rank = 0 AS from_snapshot, route, current_status
+FROM ({_winners_sql()})
+WHERE event <> 'remove' AND "timestamp" < TIMESTAMPTZ '2024-03-05 08:50:00+00'
+"""
+
+STATE_COMPACTION_SQL = f"""
+SELECT _id, "timestamp", event, type,
+       CASE WHEN event <> 'remove' THEN current_status END AS current_status,
+       CASE WHEN event <> 'remove' THEN latitude END AS latitude,
+       CASE WHEN event <> 'remove' THEN longitude END AS longitude,
+       CASE WHEN event <> 'remove' THEN coordinates END AS coordinates,
+       CASE WHEN event <> 'remove' THEN updated_at END AS updated_at,
+       CASE WHEN event <> 'remove' THEN route END AS route,
+       CASE WHEN event <> 'remove' THEN stop END AS stop,
+       CASE WHEN event <> 'remove' THEN trip END AS trip
+FROM ({_winners_sql()})
+"""
+
+ZOMBIE_VEHICLES_SQL = f"""
+WITH r AS (SELECT * FROM ({VEHICLE_EVENTS_SQL}) WHERE _id IS NOT NULL),
+coded AS (SELECT _id, current_status FROM r WHERE event <> 'remove'
+          QUALIFY row_number() OVER (PARTITION BY _id ORDER BY {_FEED_ORDER_DESC}) = 1),
+last AS (SELECT _id, event, "timestamp" FROM r
+         QUALIFY row_number() OVER (PARTITION BY _id ORDER BY {_FEED_ORDER_DESC}) = 1)
+SELECT coded._id, last."timestamp" AS removed_at, coded.current_status AS last_status
+FROM coded JOIN last USING (_id) WHERE last.event = 'remove'
+"""
+
+MAP_POINTS_SQL = f"""
+SELECT _id, coordinates[1] AS longitude, coordinates[2] AS latitude, current_status, route
+FROM ({SNAPSHOT_PLUS_CHANGES_SQL})
+"""
+
+HIGHLIGHT_STATUS_SQL = f"""
+SELECT _id, current_status, coalesce(current_status = 'STOPPED_AT', FALSE) AS highlighted,
+       CASE WHEN coalesce(current_status = 'STOPPED_AT', FALSE) THEN [80, 80, 255]
+            ELSE [255, 140, 0] END AS fill_color
+FROM ({MAP_POINTS_SQL})
+"""
+
+ROUTE_STATUS_COUNTS_SQL = f"""
+SELECT route, current_status, count(*) AS vehicles FROM ({SNAPSHOT_PLUS_CHANGES_SQL})
+GROUP BY route, current_status
+"""
+
+POSITION_GRID_COUNTS_SQL = f"""
+SELECT CAST(floor(latitude * 100.0) AS INTEGER) AS cell_lat,
+       CAST(floor(longitude * 100.0) AS INTEGER) AS cell_lon,
+       count(*) AS vehicles, count(*) FILTER (WHERE current_status = 'STOPPED_AT') AS stopped
+FROM ({SNAPSHOT_PLUS_CHANGES_SQL}) WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+GROUP BY 1, 2
+"""
+
+VEHICLE_CHANGE_FEED_SQL = f"""
+WITH snap AS (SELECT _id FROM vehicle_snapshot WHERE event <> 'remove'),
+r AS (
+  SELECT r._id, "timestamp", "partition", "offset", pos, event, current_status, latitude, longitude,
+         lag(event) OVER (PARTITION BY r._id ORDER BY "timestamp", "partition", "offset", pos) AS prev_event,
+         row_number() OVER (PARTITION BY r._id ORDER BY "timestamp", "partition", "offset", pos) AS n,
+         snap._id IS NOT NULL AS in_snapshot
+  FROM ({VEHICLE_EVENTS_SQL}) r LEFT JOIN snap ON snap._id = r._id
+  WHERE r._id IS NOT NULL
+),
+c AS (
+  SELECT *, CASE WHEN n = 1 THEN in_snapshot ELSE prev_event <> 'remove' END AS before FROM r
+),
+o AS (
+  SELECT *, CASE WHEN event = 'remove' THEN CASE WHEN before THEN 'delete' END
+                 WHEN before THEN 'replace' ELSE 'insert' END AS op
+  FROM c
+)
+SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY "timestamp", "partition", "offset", pos) AS change_no,
+       op, "timestamp", "partition", "offset", pos,
+       CASE WHEN op <> 'delete' THEN current_status END AS current_status,
+       CASE WHEN op <> 'delete' THEN latitude END AS latitude,
+       CASE WHEN op <> 'delete' THEN longitude END AS longitude
+FROM o WHERE op IS NOT NULL
+"""

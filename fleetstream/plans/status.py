@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators import decode, windows
+from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import sinks, tables
 
@@ -92,7 +93,8 @@ def publish_board(published: DataFrame, board_dir: str) -> DataFrame:
     runs again, so rerunning a tick writes the same board. The board is the
     latest row per status (null is one key) by (tick_at, tick_id)."""
     log = f"{board_dir}/log"
-    (published.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (published.repartition("tick_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tick_id").parquet(log))
     spark = published.sparkSession
     rows = spark.read.schema(
@@ -106,3 +108,106 @@ def publish_status_board(spark: SparkSession, tables_dir: str, out_dir: str | No
     """Whole board publication job: every tick's latest closed window
     replaces the board rows of its statuses."""
     return publish_board(stats_at_ticks(spark, tables_dir), out_dir or new_work_dir(spark, "board"))
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------
+# Statements of what the jobs above return, over the stored tables; tests
+# compare the Spark jobs with them. Windows are computed from epoch
+# microseconds: a report at t falls in the windows starting at
+# floor(t / 15 s) * 15 s and 15 s before that.
+
+
+_US = 15_000_000
+
+
+def _window_counts_sql(source: str, keys: str = "", weight: str = "1") -> str:
+    k = f"{keys}, " if keys else ""
+    return f"""
+WITH r AS ({source}),
+w AS (SELECT {k}current_status, epoch_us("timestamp") AS us, {weight} AS wt
+      FROM r WHERE "timestamp" IS NOT NULL),
+s AS (SELECT {k}current_status, (us // {_US}) * {_US} AS s0, wt FROM w
+      UNION ALL
+      SELECT {k}current_status, (us // {_US}) * {_US} - {_US}, wt FROM w)
+SELECT {k}current_status AS _id, to_timestamp(s0 // 1000000) AS window_start,
+       to_timestamp(s0 // 1000000 + 30) AS window_end, CAST(sum(wt) AS BIGINT) AS "count"
+FROM s GROUP BY {k}current_status, s0 HAVING sum(wt) > 0
+"""
+
+
+_LIVE_REPORTS = f"SELECT * FROM ({VEHICLE_EVENTS_SQL}) WHERE event <> 'remove'"
+
+STATUS_WINDOW_COUNTS_SQL = _window_counts_sql(_LIVE_REPORTS)
+
+STATUS_WINDOW_COUNTS_COMPAT_SQL = _window_counts_sql(
+    _LIVE_REPORTS, weight="CASE WHEN event = 'update' THEN 2 ELSE 1 END")
+
+STATUS_WINDOW_COUNTS_BY_ROUTE_SQL = _window_counts_sql(_LIVE_REPORTS, keys="route")
+
+DISTINCT_VEHICLES_PER_STATUS_WINDOW_SQL = f"""
+WITH r AS (SELECT * FROM ({_LIVE_REPORTS}) WHERE _id IS NOT NULL AND "timestamp" IS NOT NULL),
+w AS (SELECT _id, current_status, epoch_us("timestamp") AS us FROM r),
+s AS (SELECT _id, current_status, (us // {_US}) * {_US} AS s0 FROM w
+      UNION ALL SELECT _id, current_status, (us // {_US}) * {_US} - {_US} FROM w)
+SELECT current_status AS _id, to_timestamp(s0 // 1000000) AS window_start,
+       to_timestamp(s0 // 1000000 + 30) AS window_end,
+       count(DISTINCT _id) AS vehicles, count(*) AS reports
+FROM s GROUP BY current_status, s0
+"""
+
+SPEED_STATS_BY_ROUTE_WINDOW_SQL = f"""
+WITH r AS (SELECT *, (epoch_us("timestamp") // 300000000) * 300 AS s0 FROM ({_LIVE_REPORTS})
+           WHERE "timestamp" IS NOT NULL)
+SELECT route, to_timestamp(s0) AS window_start, count(*) AS reports, count(speed) AS speed_reports,
+       avg(speed) AS avg_speed, max(speed) AS max_speed,
+       count(*) FILTER (WHERE current_status = 'STOPPED_AT') AS stopped
+FROM r GROUP BY route, s0
+"""
+
+_AS_OF_SQL = "TIMESTAMPTZ '2024-03-05 08:00:00+00'"
+
+CLOSED_WINDOWS_SQL = f"SELECT * FROM ({STATUS_WINDOW_COUNTS_SQL}) WHERE window_end < {_AS_OF_SQL}"
+
+LATEST_WINDOW_SQL = f"""
+SELECT max(window_start) AS window_start, max(window_start) + INTERVAL 30 SECOND AS window_end
+FROM ({CLOSED_WINDOWS_SQL})
+"""
+
+LATEST_WINDOW_COUNTS_SQL = f"""
+WITH c AS ({CLOSED_WINDOWS_SQL})
+SELECT * FROM c WHERE window_start = (SELECT max(window_start) FROM c)
+"""
+
+STATS_AT_TICKS_SQL = f"""
+WITH c AS ({STATUS_WINDOW_COUNTS_SQL}),
+wins AS (SELECT DISTINCT window_start, window_end FROM c),
+t AS (SELECT tick_id, tick_at,
+             (SELECT max(window_start) FROM wins WHERE window_end < p.tick_at) AS ws
+      FROM publish_ticks p)
+SELECT t.tick_id, t.tick_at, c._id, c.window_start, c.window_end, c."count"
+FROM t JOIN c ON c.window_start = t.ws
+"""
+
+LATEST_STATUS_STATS_SQL = f"""
+SELECT _id, window_start, window_end, "count", tick_id FROM ({STATS_AT_TICKS_SQL})
+QUALIFY row_number() OVER (PARTITION BY _id ORDER BY tick_at DESC, tick_id DESC) = 1
+"""
+
+PUBLISH_STATUS_BOARD_SQL = LATEST_STATUS_STATS_SQL
+
+STATUS_CHART_SERIES_SQL = f'SELECT _id AS x, "count" AS y FROM ({LATEST_STATUS_STATS_SQL})'
+
+BOARD_MIXED_WINDOWS_SQL = f"""
+WITH b AS ({LATEST_STATUS_STATS_SQL})
+SELECT _id, window_end, "count",
+       CAST(epoch((SELECT max(window_end) FROM b)) - epoch(window_end) AS BIGINT) AS behind_s
+FROM b WHERE window_end < (SELECT max(window_end) FROM b)
+"""
+
+STATUS_CHANGE_FEED_SQL = f"""
+SELECT tick_id, _id,
+       CASE WHEN row_number() OVER (PARTITION BY _id ORDER BY tick_at, tick_id) = 1
+            THEN 'insert' ELSE 'replace' END AS op,
+       window_start, window_end, "count"
+FROM ({STATS_AT_TICKS_SQL})
+"""
