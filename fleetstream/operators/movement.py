@@ -46,11 +46,13 @@ def vehicle_tracks(events: DataFrame, bucket_seconds: int = 300) -> DataFrame:
             .withColumn("n_points", F.size("points").cast("long")))
 
 
-def stop_dwell_times(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+def stop_dwell_times(events: DataFrame, bucket_seconds: int = 60,
+                     first_values: tuple[str, ...] = ()) -> DataFrame:
     """Stop visits: maximal runs of consecutive reports stopped at the same
-    non-null stop. Any other report, a removal included, ends a run."""
+    non-null stop. Any other report, a removal included, ends a run.
+    ``first_values`` names extra columns to take from a visit's first report."""
     r = events.where(F.col("_id").isNotNull()).select(
-        "_id", *ORDER, "event", "current_status", "stop", "route", "trip")
+        "_id", *ORDER, "event", "current_status", "stop", "route", "trip", *first_values)
     r = r.withColumn("in_run", F.coalesce((F.col("current_status") == STOPPED)
                                           & F.col("stop").isNotNull()
                                           & (F.col("event") != "remove"), F.lit(False)))
@@ -59,7 +61,7 @@ def stop_dwell_times(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     continues = F.coalesce(F.col("prev.in_run") & (F.col("prev.stop") == F.col("stop")), F.lit(False))
     r = r.withColumn("__start", F.when(F.col("in_run") & ~continues, F.struct(*ORDER)))
     r = scan.carry_forward(r.where("in_run"), ["_id"], ORDER, "__start", bucket, "run")
-    first = F.struct("stop", "route", "trip")
+    first = F.struct("stop", "route", "trip", *first_values)
     dwells = (r.groupBy("_id", "run")
               .agg(F.min_by(first, F.struct(*ORDER)).alias("f"),
                    F.min("timestamp").alias("arrived_at"), F.max("timestamp").alias("departed_at"),
@@ -67,7 +69,8 @@ def stop_dwell_times(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     return dwells.select("_id", "arrived_at", F.col("f.stop").alias("stop"),
                          F.col("f.route").alias("route"), F.col("f.trip").alias("trip"),
                          "departed_at", _seconds(F.col("departed_at"), F.col("arrived_at")).alias("dwell_s"),
-                         F.col("reports").cast("long"))
+                         F.col("reports").cast("long"),
+                         *[F.col(f"f.{c}").alias(c) for c in first_values])
 
 
 def stop_headways(dwells: DataFrame, bucket_seconds: int = 900) -> DataFrame:

@@ -170,3 +170,68 @@ def apply_changes(initial: DataFrame, changes: DataFrame) -> DataFrame:
 def default_instant(text: str) -> dt.datetime:
     """Parse ``YYYY-MM-DD HH:MM:SS`` as a UTC instant."""
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
+
+
+def reset_survivors(snapshot: DataFrame, events: DataFrame, resets: DataFrame,
+                    bucket_seconds: int = 1) -> DataFrame:
+    """For every snapshot (reset) record, the vehicles in service just before
+    it that it does not list.
+
+    A record's place in the feed is ``rec = (timestamp, partition, offset)``.
+    For each vehicle, consecutive reports a, b (snapshot rows first) form an
+    interval; the vehicle survives exactly the resets with
+    ``rec(a) < rec(R) < rec(b)`` when a is not a removal (a reset listing the
+    vehicle is b's own record). Resets are numbered along the feed by one
+    prefix count, so each interval's survivors are a range of reset numbers:
+    exploding that range yields only result rows, never candidate pairs.
+
+    ``events`` must be free of topic copies; ``resets`` holds one row per
+    reset record (partition, offset, timestamp).
+    """
+    rec = ["timestamp", "partition", "offset"]
+    feed = events.where(F.col("_id").isNotNull())
+    report_recs = feed.select(*rec).distinct()
+    # kind 0: "resets before this record", 1: a reset, 2: "resets up to it".
+    points = (report_recs.withColumn("kind", F.lit(0))
+              .unionByName(resets.select(*rec).withColumn("kind", F.lit(1)))
+              .unionByName(report_recs.withColumn("kind", F.lit(2)))
+              .withColumn("__g", F.lit(0))
+              .withColumn("__r", (F.col("kind") == 1).cast("long")))
+    bucket = F.struct(scan.time_bucket(F.col("timestamp"), bucket_seconds).alias("t"),
+                      F.col("partition").alias("p"))
+    counted = scan.running_total(points, ["__g"], rec + ["kind"], "__r", bucket, "n")
+    numbered = counted.select(*rec, "kind", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"))
+    reset_no = numbered.where("kind = 1").select("partition", "offset", F.col("timestamp").alias("reset_at"),
+                                                 F.col("n").alias("reset_no"))
+    below = numbered.where("kind = 0").select(*rec, F.col("n").alias("resets_before"))
+    upto = numbered.where("kind = 2").select(*rec, F.col("n").alias("resets_upto"))
+    total = resets.agg(F.count(F.lit(1)).alias("total"))
+
+    cands = (snapshot.select("_id", "timestamp", "event", F.lit(0).alias("_rank"),
+                             F.lit(None).cast("int").alias("partition"),
+                             F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("pos"))
+             .unionByName(feed.select("_id", "timestamp", "event", F.lit(1).alias("_rank"),
+                                      "partition", "offset", "pos")))
+    order = ["_rank", *FEED_ORDER]
+    cands = scan.next_row(cands, ["_id"], order, ["_rank", *rec],
+                          scan.time_bucket(F.col("timestamp"), 60), out="nxt")
+    starts = cands.where(F.col("event") != "remove")
+    # resets numbered at or before a, and before b
+    starts = starts.join(upto, rec, "left")
+    nb = F.col("nxt")
+    starts = (starts.withColumn("__bt", nb["timestamp"]).withColumn("__bp", nb["partition"])
+              .withColumn("__bo", nb["offset"]))
+    below_b = below.select(F.col("timestamp").alias("__bt"), F.col("partition").alias("__bp"),
+                           F.col("offset").alias("__bo"), "resets_before")
+    starts = starts.join(below_b, ["__bt", "__bp", "__bo"], "left")
+    # The total is a single-row aggregate: broadcast it on a constant key.
+    starts = (starts.withColumn("__k", F.lit(1))
+              .join(F.broadcast(total.withColumn("__k", F.lit(1))), "__k"))
+    lo = F.when(F.col("_rank") == 0, F.lit(0)).otherwise(F.col("resets_upto"))
+    hi = F.when(nb.isNull(), F.col("total")).otherwise(F.col("resets_before"))
+    spans = (starts.select("_id", F.col("timestamp").alias("last_seen"), lo.alias("lo"), hi.alias("hi"))
+             .where(F.col("hi") > F.col("lo")))
+    hits = spans.select("_id", "last_seen",
+                        F.explode(F.sequence(F.col("lo") + 1, F.col("hi"))).alias("reset_no"))
+    return (hits.join(reset_no, "reset_no")
+            .select("partition", "offset", "reset_at", "_id", "last_seen"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetstream.operators import decode, movement
+from fleetstream.operators import decode, learn, movement, network
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
 from fleetstream.sources import tables
 
@@ -130,3 +130,20 @@ FROM ({VEHICLE_EVENTS_SQL})
 WHERE event <> 'remove' AND _id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
 GROUP BY _id
 """
+
+
+def stop_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stops grouped into networks joined by observed stop-to-stop travel."""
+    return network.stop_graph_components(stop_segments(spark, tables_dir))
+
+
+def position_hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    return learn.position_hotspot_clusters(_events(spark, tables_dir), k)
+
+
+def status_from_motion_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.status_from_motion_classifier(_events(spark, tables_dir))
+
+
+def arrival_time_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learn.arrival_time_predictor(_events(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators import dashboard, decode, state
-from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
+from fleetstream.plans.decoding import ENVELOPES_SQL, VEHICLE_EVENTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import sinks, tables
 
@@ -69,6 +69,14 @@ def vehicle_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return sinks.write_and_read(feed, out_dir or new_work_dir(spark, "vehicle_changes"))
 
 
+def reset_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles in service before each snapshot record that it does not list."""
+    msgs = tables.messages(spark, tables_dir)
+    resets = (decode.parse_envelope(msgs).where(F.col("event") == "reset")
+              .select("partition", "offset", "timestamp"))
+    return state.reset_survivors(tables.snapshot(spark, tables_dir), decode.vehicle_events(msgs), resets)
+
+
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.map_points(_current(spark, tables_dir))
 
@@ -211,3 +219,28 @@ SELECT _id, row_number() OVER (PARTITION BY _id ORDER BY "timestamp", "partition
        CASE WHEN op <> 'delete' THEN longitude END AS longitude
 FROM o WHERE op IS NOT NULL
 """
+
+RESET_SURVIVORS_SQL = f"""
+WITH resets AS (
+  SELECT "partition", "offset", "timestamp" FROM ({ENVELOPES_SQL}) WHERE event = 'reset'),
+cand AS (
+  SELECT _id, "timestamp", event, 0 AS _rank, NULL::INTEGER AS "partition", NULL::BIGINT AS "offset",
+         NULL::INTEGER AS pos FROM vehicle_snapshot
+  UNION ALL
+  SELECT _id, "timestamp", event, 1, "partition", "offset", pos
+  FROM ({VEHICLE_EVENTS_SQL}) WHERE _id IS NOT NULL),
+before AS (
+  SELECT r."partition" AS rp, r."offset" AS ro, r."timestamp" AS reset_at, c.*
+  FROM resets r JOIN cand c
+    ON c._rank = 0 OR (c."timestamp", c."partition", c."offset") < (r."timestamp", r."partition", r."offset")
+  QUALIFY row_number() OVER (PARTITION BY r."partition", r."offset", c._id
+                             ORDER BY c._rank DESC, c."timestamp" DESC, c."partition" DESC,
+                                      c."offset" DESC, c.pos DESC) = 1),
+listed AS (
+  SELECT DISTINCT "partition", "offset", _id FROM ({VEHICLE_EVENTS_SQL})
+  WHERE event = 'reset' AND _id IS NOT NULL)
+SELECT b.rp AS "partition", b.ro AS "offset", b.reset_at, b._id, b."timestamp" AS last_seen
+FROM before b
+WHERE b.event <> 'remove'
+  AND NOT EXISTS (SELECT 1 FROM listed l WHERE l."partition" = b.rp AND l."offset" = b.ro AND l._id = b._id)
+"""

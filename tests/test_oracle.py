@@ -8,11 +8,12 @@ the comparison checks the Spark decoder and every operator on top of it.
 import pytest
 
 from conftest import assert_same_rows, duck_rows, spark_rows
-from fleetstream.plans import decoding, framing, movement, state, status
+from fleetstream.plans import decoding, framing, movement, pipelines, state, status, streams
 
 TOPIC = ["feed_messages"]
 TOPIC_SNAP = ["feed_messages", "vehicle_snapshot"]
 TOPIC_TICKS = ["feed_messages", "publish_ticks"]
+ALL = ["feed_messages", "vehicle_snapshot", "publish_ticks"]
 LINES = ["feed_lines"]
 
 CASES = [
@@ -54,6 +55,7 @@ CASES = [
     (state.stale_vehicles, state.STALE_VEHICLES_SQL, TOPIC_SNAP),
     (state.state_compaction, state.STATE_COMPACTION_SQL, TOPIC_SNAP),
     (state.map_points, state.MAP_POINTS_SQL, TOPIC_SNAP),
+    (state.reset_survivors, state.RESET_SURVIVORS_SQL, TOPIC_SNAP),
     (state.highlight_status, state.HIGHLIGHT_STATUS_SQL, TOPIC_SNAP),
     (state.route_status_counts, state.ROUTE_STATUS_COUNTS_SQL, TOPIC_SNAP),
     (state.position_grid_counts, state.POSITION_GRID_COUNTS_SQL, TOPIC_SNAP),
@@ -69,6 +71,11 @@ CASES = [
     (movement.implausible_jumps, movement.IMPLAUSIBLE_JUMPS_SQL, TOPIC),
     (movement.vehicle_distance_travelled, movement.VEHICLE_DISTANCE_TRAVELLED_SQL, TOPIC),
     (movement.vehicle_tracks, movement.VEHICLE_TRACKS_SQL, TOPIC),
+    (pipelines.feed_to_dashboard, pipelines.FEED_TO_DASHBOARD_SQL, ALL),
+    (streams.vehicle_events_table_stream, streams.VEHICLE_EVENTS_TABLE_STREAM_SQL, TOPIC),
+    (streams.vehicle_upsert_stream, streams.VEHICLE_UPSERT_STREAM_SQL, TOPIC_SNAP),
+    (streams.status_counts_stream, streams.STATUS_COUNTS_STREAM_SQL, TOPIC),
+    (streams.publish_status_board_stream, streams.PUBLISH_STATUS_BOARD_STREAM_SQL, TOPIC_TICKS),
 ]
 
 
