@@ -47,9 +47,13 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     Both are null when the value is null, not UTF-8 or not a JSON object.
     Also adds ``_env_ok``: true when the value is a JSON object.
     """
-    # The parse is computed once into a column and later expressions refer
-    # to that column, so Catalyst keeps a single from_json per record.
-    env = messages.withColumn("__env", _envelope(F.col("value")))
+    # The parse is produced by a one-element generator. Catalyst pushes
+    # filters through projections by inlining their expressions, which
+    # would repeat the JSON parse once per reference; it cannot push a
+    # filter on generator output below the generator, so every record is
+    # parsed exactly once, while filters on stored columns (time, offset)
+    # still reach the scan.
+    env = messages.select("*", F.explode(F.array(_envelope(F.col("value")))).alias("__env"))
     ok = F.col("__env").isNotNull() & F.col("__env._corrupt").isNull()
     return (env.withColumn("_env_ok", F.coalesce(ok, F.lit(False)))
             .withColumn("event", F.when(F.col("_env_ok"), F.col("__env.event")))

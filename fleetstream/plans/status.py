@@ -89,18 +89,20 @@ def board_mixed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_board(published: DataFrame, board_dir: str) -> DataFrame:
     """Upsert each tick's rows into the board stored at ``board_dir``.
 
-    Every tick is one batch folder (``tick_id=N``), overwritten if the tick
-    runs again, so rerunning a tick writes the same board. The board is the
+    Publications are logged in one folder per hour of tick time
+    (``tick_hour=...``); rerunning ticks recomputes and replaces the folders
+    of their hours, so a rerun writes the same board. The board is the
     latest row per status (null is one key) by (tick_at, tick_id)."""
     log = f"{board_dir}/log"
-    (published.repartition("tick_id")
+    hour = F.date_format(F.date_trunc("hour", "tick_at"), "yyyyMMddHH").alias("tick_hour")
+    (published.select("*", hour).repartition("tick_hour")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("tick_id").parquet(log))
+     .partitionBy("tick_hour").parquet(log))
     spark = published.sparkSession
     rows = spark.read.schema(
-        "_id string, tick_at timestamp, window_start timestamp, window_end timestamp, "
-        "count bigint, tick_id bigint").parquet(log)
-    board = sinks.read_upserted(rows, ["_id"], F.struct("tick_at", "tick_id"))
+        "tick_id bigint, tick_at timestamp, _id string, window_start timestamp, window_end timestamp, "
+        "count bigint, tick_hour string").parquet(log)
+    board = sinks.read_upserted(rows.drop("tick_hour"), ["_id"], F.struct("tick_at", "tick_id"))
     return board.select("_id", "window_start", "window_end", "count", "tick_id")
 
 

@@ -33,8 +33,21 @@ def read_publish_ticks(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.PUBLISH_TICKS).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that has fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups would otherwise be decoded by
+    a few tasks while the other cores idle. A large table already has far
+    more splits than cores, and is returned unchanged (no shuffle). Column
+    pruning and filters still pass through to the scan."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_feed_messages(spark, table_path(tables_dir, "feed_messages"))
+    return spread(read_feed_messages(spark, table_path(tables_dir, "feed_messages")))
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -213,9 +213,7 @@ def publish_board(spark: SparkSession, ticks_dir: str, counts: Callable[[], Data
         if use_wall_clock:
             b = b.withColumn("tick_at", F.current_timestamp())
         published = windows.stats_at_ticks(counts(), b)
-        (published.repartition("tick_id").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("tick_id")
-         .parquet(f"{board_dir}/log"))
+        sinks.write_batch(published, f"{board_dir}/log", batch_id)
 
     w = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     return _trigger(w, available_now, processing_time).start()
@@ -224,9 +222,9 @@ def publish_board(spark: SparkSession, ticks_dir: str, counts: Callable[[], Data
 def read_board(spark: SparkSession, board_dir: str) -> DataFrame:
     """The status board: the latest published row per status."""
     rows = spark.read.schema(
-        "_id string, tick_at timestamp, window_start timestamp, window_end timestamp, "
-        "count bigint, tick_id bigint").parquet(f"{board_dir}/log")
-    return windows.latest_status_stats(rows)
+        "tick_id bigint, tick_at timestamp, _id string, window_start timestamp, window_end timestamp, "
+        "count bigint, batch_id bigint").parquet(f"{board_dir}/log")
+    return windows.latest_status_stats(rows.drop("batch_id"))
 
 
 # --- framing captured lines ----------------------------------------------
