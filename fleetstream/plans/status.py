@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import decode, windows
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
-from fleetstream.session import new_work_dir
+from fleetstream.session import new_work_dir, work_root
 from fleetstream.sources import sinks, tables
 
 AS_OF = "2024-03-05 08:00:00"
@@ -86,22 +86,34 @@ def board_mixed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.board_mixed_windows(latest_status_stats(spark, tables_dir))
 
 
+_BOARD_LOG = ("tick_id bigint, tick_at timestamp, _id string, window_start timestamp, "
+              "window_end timestamp, count bigint, tick_hour string")
+
+
 def publish_board(published: DataFrame, board_dir: str) -> DataFrame:
     """Upsert each tick's rows into the board stored at ``board_dir``.
 
     Publications are logged in one folder per hour of tick time
-    (``tick_hour=...``); rerunning ticks recomputes and replaces the folders
-    of their hours, so a rerun writes the same board. The board is the
+    (``tick_hour=...``). Writing ticks merges them into their hours: rows of
+    a tick published again replace that tick's earlier rows, other ticks of
+    the hour are kept, and only the touched hours are rewritten. So
+    rerunning any set of ticks writes the same board. The board is the
     latest row per status (null is one key) by (tick_at, tick_id)."""
+    spark = published.sparkSession
     log = f"{board_dir}/log"
     hour = F.date_format(F.date_trunc("hour", "tick_at"), "yyyyMMddHH").alias("tick_hour")
-    (published.select("*", hour).repartition("tick_hour")
+    new = published.select("tick_id", "tick_at", "_id", "window_start", "window_end", "count", hour)
+    if sinks.path_exists(spark, log):
+        kept = (spark.read.schema(_BOARD_LOG).parquet(log)
+                .join(new.select("tick_hour").distinct(), "tick_hour", "left_semi")
+                .join(new.select("tick_id").distinct(), "tick_id", "left_anti"))
+        work_root(spark)
+        # the merged hours are read from the log and written back to it
+        new = new.unionByName(kept.select(*new.columns)).checkpoint(eager=True)
+    (new.repartition("tick_hour")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tick_hour").parquet(log))
-    spark = published.sparkSession
-    rows = spark.read.schema(
-        "tick_id bigint, tick_at timestamp, _id string, window_start timestamp, window_end timestamp, "
-        "count bigint, tick_hour string").parquet(log)
+    rows = spark.read.schema(_BOARD_LOG).parquet(log)
     board = sinks.read_upserted(rows.drop("tick_hour"), ["_id"], F.struct("tick_at", "tick_id"))
     return board.select("_id", "window_start", "window_end", "count", "tick_id")
 
