@@ -138,15 +138,24 @@ def segment_examples(events: DataFrame) -> DataFrame:
 
 def arrival_time_predictor(events: DataFrame, seed: int = 7) -> DataFrame:
     """Predict when a vehicle leaving a stop reaches the next stop of its
-    trip: gradient-boosted trees on the observed legs, one trip in five
-    held out. Returns the held-out legs with predicted and actual arrival
-    and the absolute error."""
+    trip: gradient-boosted trees with absolute-error loss on the observed
+    legs, one trip in five held out.
+
+    The route enters as its mean travel time over the training legs (a
+    per-route aggregate joined back), so the model does not need one tree
+    bin per route however many routes there are. Returns the held-out legs
+    with predicted and actual arrival and the absolute error."""
     work_root(events.sparkSession)
     ex = segment_examples(events).withColumn("is_test", held_out(F.col("trip"))).checkpoint(eager=True)
-    route_ix = StringIndexer(inputCol="route", outputCol="route_ix", handleInvalid="keep")
-    asm = VectorAssembler(inputCols=["gap_m", "hour", "dwell_s", "route_ix"], outputCol="features")
-    gbt = GBTRegressor(labelCol="travel_s", maxIter=40, maxDepth=5, seed=seed, maxBins=64)
-    model = Pipeline(stages=[route_ix, asm, gbt]).fit(ex.where(~F.col("is_test")))
+    train = ex.where(~F.col("is_test"))
+    overall = train.agg(F.avg("travel_s")).first()[0] or 0.0
+    by_route = train.groupBy("route").agg(F.avg("travel_s").alias("route_mean_s"))
+    ex = (ex.join(by_route, "route", "left")
+          .withColumn("route_mean_s", F.coalesce("route_mean_s", F.lit(overall))))
+    asm = VectorAssembler(inputCols=["gap_m", "hour", "dwell_s", "route_mean_s"], outputCol="features")
+    gbt = GBTRegressor(labelCol="travel_s", lossType="absolute", maxDepth=3, maxIter=40,
+                       minInstancesPerNode=20, seed=seed)
+    model = Pipeline(stages=[asm, gbt]).fit(ex.where(~F.col("is_test")))
     pred = model.transform(ex.where("is_test"))
 
     def arrive(seconds: str) -> F.Column:
