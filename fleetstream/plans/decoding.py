@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators import decode, health
-from fleetstream.session import new_work_dir, work_root
+from fleetstream.session import new_work_dir
 from fleetstream.sources import sinks, tables
 
 
@@ -52,7 +52,8 @@ def removal_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    env = decode.parse_envelope(tables.messages(spark, tables_dir))
+    # snapshots, updates and removals are three branches over one parse
+    env = sinks.materialize(decode.parse_envelope(tables.messages(spark, tables_dir)), "envelopes")
     return decode.flatten_resource(decode.explode_reset(env), decode.parse_update(env),
                                    decode.removal_tombstones(env))
 
@@ -76,13 +77,11 @@ def vehicle_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot, update and removal reports concatenated, duplicates kept.
 
-    The topic is decoded once and checkpointed; the three parts are then
-    cheap scans of that checkpoint rather than three decodes."""
+    The topic is decoded once and stored; the three parts are then cheap
+    filtered scans of that copy rather than three decodes."""
     cols = ["partition", "offset", "pos", "timestamp", "event", "_id", "current_status",
             "latitude", "longitude"]
-    ev = decode.vehicle_events(tables.messages(spark, tables_dir)).select(*cols)
-    work_root(spark)
-    ev = ev.checkpoint(eager=True)
+    ev = sinks.materialize(decode.vehicle_events(tables.messages(spark, tables_dir)).select(*cols), "events")
     part = [ev.where(F.col("event") == k) for k in decode.EVENT_KINDS]
     return decode.union_events(*part)
 

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetstream.operators import decode, learn, movement, network
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
-from fleetstream.sources import tables
+from fleetstream.sources import sinks, tables
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.vehicle_events(tables.messages(spark, tables_dir))
+    """Decoded reports stored once: every movement job walks them through
+    several ordered scans, each of which would otherwise decode again."""
+    return sinks.materialize(decode.vehicle_events(tables.messages(spark, tables_dir)), "events")
 
 
 def vehicle_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,17 +64,18 @@ def state_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def vehicle_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every change the vehicle table undergoes, written append-only."""
-    feed = state.vehicle_change_feed(tables.snapshot(spark, tables_dir),
-                                     decode.vehicle_events(tables.messages(spark, tables_dir)))
+    events = sinks.materialize(decode.vehicle_events(tables.messages(spark, tables_dir)), "events")
+    feed = state.vehicle_change_feed(tables.snapshot(spark, tables_dir), events)
     return sinks.write_and_read(feed, out_dir or new_work_dir(spark, "vehicle_changes"))
 
 
 def reset_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles in service before each snapshot record that it does not list."""
     msgs = tables.messages(spark, tables_dir)
-    resets = (decode.parse_envelope(msgs).where(F.col("event") == "reset")
-              .select("partition", "offset", "timestamp"))
-    return state.reset_survivors(tables.snapshot(spark, tables_dir), decode.vehicle_events(msgs), resets)
+    resets = sinks.materialize(decode.parse_envelope(msgs).where(F.col("event") == "reset")
+                               .select("partition", "offset", "timestamp"), "resets")
+    events = sinks.materialize(decode.vehicle_events(msgs), "events")
+    return state.reset_survivors(tables.snapshot(spark, tables_dir), events, resets)
 
 
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,13 @@ def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.status_window_counts(decode.vehicle_events(tables.messages(spark, tables_dir)))
 
 
+def _stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Window counts stored once, for jobs that read them in several
+    branches (latest window, ticks). The counts are small: statuses times
+    windows of the covered time span."""
+    return sinks.materialize(_counts(spark, tables_dir), "status_window_counts")
+
+
 def status_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reports per status in 30 s windows sliding by 15 s."""
     return _counts(spark, tables_dir)
@@ -60,18 +67,22 @@ def latest_window(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFram
 
 
 def latest_window_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return windows.latest_window_counts(_counts(spark, tables_dir), as_of)
+    return windows.latest_window_counts(_stored_counts(spark, tables_dir), as_of)
 
 
 def stats_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest closed window's counts as of every timer firing."""
-    return windows.stats_at_ticks(_counts(spark, tables_dir), tables.ticks(spark, tables_dir))
+    return windows.stats_at_ticks(_stored_counts(spark, tables_dir), tables.ticks(spark, tables_dir))
 
 
 def latest_status_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.latest_status_stats(stats_at_ticks(spark, tables_dir))
 
 
+def _board(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sinks.materialize(latest_status_stats(spark, tables_dir), "board")
+
+
 def status_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Board change events, written as an append-only table."""
     feed = windows.status_change_feed(stats_at_ticks(spark, tables_dir))
@@ -83,7 +94,7 @@ def status_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def board_mixed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.board_mixed_windows(latest_status_stats(spark, tables_dir))
+    return windows.board_mixed_windows(_board(spark, tables_dir))
 
 
 _BOARD_LOG = ("tick_id bigint, tick_at timestamp, _id string, window_start timestamp, "

@@ -38,6 +38,19 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return out.select(*[c.name for c in schema.fields])
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Store ``df`` once as Parquet below the work root and return it read
+    back.
+
+    Used where a job reads one expensive intermediate (typically the
+    decoded topic) in several branches: Spark would otherwise recompute it
+    per branch, since branches that need different columns cannot share a
+    shuffle. The stored copy is columnar, so each branch reads only its
+    columns and filters still reach the scan."""
+    from fleetstream.session import new_work_dir
+    return write_and_read(df, new_work_dir(df.sparkSession, f"stage/{name}"))
+
+
 def _with_partitions(schema: T.StructType, partition_by: Sequence[str]) -> T.StructType:
     data = [f for f in schema.fields if f.name not in partition_by]
     parts = [f for f in schema.fields if f.name in partition_by]
