@@ -118,6 +118,13 @@ def zombie_vehicles(reports: DataFrame) -> DataFrame:
             .select("_id", F.col("last.timestamp").alias("removed_at"), "last_status"))
 
 
+def _ranked_bucket(bucket_seconds: int) -> F.Column:
+    """Scan bucket for snapshot-then-feed candidates: snapshot rows (rank 0)
+    come first whatever their time, so they get a bucket of their own."""
+    return (F.when(F.col("_rank") == 0, F.lit(-(1 << 62)))
+             .otherwise(scan.time_bucket(F.col("timestamp"), bucket_seconds)))
+
+
 def vehicle_change_feed(snapshot: DataFrame, events: DataFrame,
                         bucket_seconds: int = 60) -> DataFrame:
     """Every insert, replace and delete applied to the vehicle table.
@@ -126,22 +133,30 @@ def vehicle_change_feed(snapshot: DataFrame, events: DataFrame,
     applied per vehicle in feed order: a report for an absent vehicle is an
     insert, for a present one a replace; a removal of a present vehicle is a
     delete and one of an absent vehicle does nothing. ``events`` must be
-    free of topic copies. Presence before a report is the previous report's
-    kind, found with a bucketed scan so a hot vehicle spreads over tasks.
+    free of topic copies.
+
+    Presence before a report is the kind of the row before it, the
+    vehicle's snapshot row ranking first, found with a bucketed scan: a hot
+    vehicle spreads over tasks and nothing is shuffled by vehicle alone.
     """
-    present0 = (snapshot.where(F.col("event") != "remove")
-                .select("_id", F.lit(True).alias("in_snapshot")))
-    feed = events.where(F.col("_id").isNotNull()).select(
-        "_id", *FEED_ORDER, "event", "current_status", "latitude", "longitude")
-    bucket = scan.time_bucket(F.col("timestamp"), bucket_seconds)
-    feed = scan.previous_row(feed, ["_id"], FEED_ORDER, ["event"], bucket, out="prev")
-    feed = feed.join(present0, "_id", "left")
-    before = F.when(F.col("prev").isNotNull(), F.col("prev.event") != "remove").otherwise(
-        F.coalesce(F.col("in_snapshot"), F.lit(False)))
+    cols = ["_id", *FEED_ORDER, "event", "current_status", "latitude", "longitude"]
+    snap = snapshot.select("_id", "timestamp", "event", F.lit(0).alias("_rank"),
+                           F.lit(None).cast("int").alias("partition"),
+                           F.lit(None).cast("long").alias("offset"), F.lit(None).cast("int").alias("pos"),
+                           F.lit(None).cast("string").alias("current_status"),
+                           F.lit(None).cast("double").alias("latitude"),
+                           F.lit(None).cast("double").alias("longitude"))
+    feed = events.where(F.col("_id").isNotNull()).select(*cols, F.lit(1).alias("_rank"))
+    rows = snap.unionByName(feed)
+    rows = scan.previous_row(rows, ["_id"], ["_rank", *FEED_ORDER], ["event"],
+                             _ranked_bucket(bucket_seconds), out="prev")
+    rows = rows.where(F.col("_rank") == 1)
+    before = F.coalesce(F.col("prev.event") != "remove", F.lit(False))
     op = (F.when(F.col("event") == "remove", F.when(before, F.lit("delete")))
            .otherwise(F.when(before, F.lit("replace")).otherwise(F.lit("insert"))))
-    changes = feed.withColumn("op", op).where(F.col("op").isNotNull()).withColumn("__one", F.lit(1))
-    changes = scan.running_total(changes, ["_id"], FEED_ORDER, "__one", bucket, "change_no")
+    changes = rows.withColumn("op", op).where(F.col("op").isNotNull()).withColumn("__one", F.lit(1))
+    changes = scan.running_total(changes, ["_id"], FEED_ORDER, "__one",
+                                 scan.time_bucket(F.col("timestamp"), bucket_seconds), "change_no")
     is_del = F.col("op") == "delete"
     return changes.select(
         "_id", F.col("change_no").cast("long").alias("change_no"), "op", "timestamp",
@@ -213,8 +228,7 @@ def reset_survivors(snapshot: DataFrame, events: DataFrame, resets: DataFrame,
              .unionByName(feed.select("_id", "timestamp", "event", F.lit(1).alias("_rank"),
                                       "partition", "offset", "pos")))
     order = ["_rank", *FEED_ORDER]
-    cands = scan.next_row(cands, ["_id"], order, ["_rank", *rec],
-                          scan.time_bucket(F.col("timestamp"), 60), out="nxt")
+    cands = scan.next_row(cands, ["_id"], order, ["_rank", *rec], _ranked_bucket(60), out="nxt")
     starts = cands.where(F.col("event") != "remove")
     # resets numbered at or before a, and before b
     starts = starts.join(upto, rec, "left")

@@ -20,7 +20,7 @@ from fleetstream.session import new_work_dir
 from fleetstream.sources import tables
 from fleetstream.streaming import jobs
 
-REPLAY_FILES = 8
+REPLAY_FILES = 4
 
 
 def land_topic(spark: SparkSession, tables_dir: str, root: str, files: int = REPLAY_FILES) -> str:
@@ -65,7 +65,7 @@ def status_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_work_dir(spark, "streams/status_counts")
     events_dir = _events(spark, tables_dir, root)
     name = f"status_counts_{uuid.uuid4().hex[:12]}"
-    q = jobs.status_counts(spark, events_dir, f"{root}/chk/counts", name, max_files_per_trigger=2)
+    q = jobs.status_counts(spark, events_dir, f"{root}/chk/counts", name)
     q.awaitTermination()
     return spark.table(name).select("_id", "window_start", "window_end", "count")
 

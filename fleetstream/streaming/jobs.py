@@ -38,6 +38,7 @@ from pyspark.sql import types as T
 from fleetstream import schemas
 from fleetstream.operators import decode, framing, state, windows
 from fleetstream.sources import sinks
+from fleetstream.sources.topic import read_topic_stream
 
 EVENT_COLUMNS = schemas.VEHICLE_EVENT_COLUMNS
 _TYPES = {f.name: f.dataType for f in list(schemas.FEED_MESSAGES.fields) + list(schemas.VEHICLE_STATE.fields)}
@@ -130,18 +131,17 @@ def read_vehicle_store(spark: SparkSession, store_dir: str, base: DataFrame) ->
     return state.snapshot_plus_changes(base, log)
 
 
-def topic_to_tables(spark: SparkSession, topic_dir: str, checkpoint: str,
+def topic_to_tables(spark: SparkSession, topic_dir: str | None, checkpoint: str,
                     events_dir: str | None = None, store_dir: str | None = None,
                     max_files_per_trigger: int | None = None,
-                    available_now: bool = True, processing_time: str | None = None):
-    """Start the topic stream; returns the running query.
+                    available_now: bool = True, processing_time: str | None = None,
+                    kafka: dict[str, str] | None = None):
+    """Start the topic stream (a topic folder, or Kafka with ``kafka``
+    options); returns the running query.
 
     Each micro-batch is decoded once, kept in memory for the two writes,
     and released."""
-    src = spark.readStream.schema(schemas.FEED_MESSAGES)
-    if max_files_per_trigger:
-        src = src.option("maxFilesPerTrigger", max_files_per_trigger)
-    topic = src.parquet(topic_dir)
+    topic = read_topic_stream(spark, topic_dir, kafka, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         reports = decode.drop_record_copies(decode.decode_reports(batch)).persist()
