@@ -133,3 +133,39 @@ def vehicle_distance_travelled(events: DataFrame, bucket_seconds: int = 60) -> D
     return (p.groupBy("_id")
             .agg(F.count(F.when(ok, 1)).cast("long").alias("segments"),
                  F.coalesce(F.sum(F.when(ok, F.col("distance_m"))), F.lit(0.0)).alias("distance_m")))
+
+
+def stop_positions(events: DataFrame) -> DataFrame:
+    """Where each stop is, from the reports of vehicles stopped at it: mean
+    position, reports and distinct vehicles (two-level, so a vehicle parked
+    at one stop spreads over tasks). Reports without a position, or at
+    exactly 0, 0, are left out."""
+    r = events.where((F.col("event") != "remove") & (F.col("current_status") == STOPPED)
+                     & F.col("stop").isNotNull() & F.col("latitude").isNotNull()
+                     & F.col("longitude").isNotNull()
+                     & ~((F.col("latitude") == 0) & (F.col("longitude") == 0)))
+    per_vehicle = (r.groupBy("stop", "_id")
+                   .agg(F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("slat"),
+                        F.sum("longitude").alias("slon")))
+    return (per_vehicle.groupBy("stop")
+            .agg(F.sum("n").cast("long").alias("reports"), F.count("_id").cast("long").alias("vehicles"),
+                 (F.sum("slat") / F.sum("n")).alias("latitude"),
+                 (F.sum("slon") / F.sum("n")).alias("longitude")))
+
+
+def route_status_transitions(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """How vehicles move between statuses: for consecutive reports of the
+    same vehicle (feed order, removals and reports without an id left out),
+    the number of changes from one status to another per route of the later
+    report. Unchanged statuses are not counted; null statuses are values."""
+    r = (events.where((F.col("event") != "remove") & F.col("_id").isNotNull())
+         .select("_id", *ORDER, "route", "current_status"))
+    r = scan.previous_row(r, ["_id"], ORDER, ["current_status"],
+                          scan.time_bucket(F.col("timestamp"), bucket_seconds), out="prev")
+    moved = r.where(F.col("prev").isNotNull()
+                    & ~F.col("prev.current_status").eqNullSafe(F.col("current_status")))
+    per_vehicle = (moved.groupBy("route", F.col("prev.current_status").alias("from_status"),
+                                 F.col("current_status").alias("to_status"), "_id")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    return (per_vehicle.groupBy("route", "from_status", "to_status")
+            .agg(F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).cast("long").alias("vehicles")))

@@ -139,6 +139,14 @@ def stop_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return network.stop_graph_components(stop_segments(spark, tables_dir))
 
 
+def stop_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.stop_positions(decode.vehicle_events(tables.messages(spark, tables_dir)))
+
+
+def route_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return movement.route_status_transitions(_events(spark, tables_dir))
+
+
 def position_hotspot_clusters(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
     return learn.position_hotspot_clusters(_events(spark, tables_dir), k)
 
@@ -149,3 +157,24 @@ def status_from_motion_classifier(spark: SparkSession, tables_dir: str) -> DataF
 
 def arrival_time_predictor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.arrival_time_predictor(_events(spark, tables_dir))
+
+STOP_POSITIONS_SQL = f"""
+SELECT stop, count(*) AS reports, count(DISTINCT _id) AS vehicles,
+       avg(latitude) AS latitude, avg(longitude) AS longitude
+FROM ({VEHICLE_EVENTS_SQL})
+WHERE event <> 'remove' AND current_status = 'STOPPED_AT' AND stop IS NOT NULL
+  AND latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
+GROUP BY stop
+"""
+
+ROUTE_STATUS_TRANSITIONS_SQL = f"""
+WITH r AS (
+  SELECT _id, route, current_status,
+         lag(current_status) OVER w AS prev_status, row_number() OVER w AS n
+  FROM ({VEHICLE_EVENTS_SQL}) WHERE event <> 'remove' AND _id IS NOT NULL
+  WINDOW w AS (PARTITION BY _id ORDER BY {_ORDER}))
+SELECT route, prev_status AS from_status, current_status AS to_status,
+       count(*) AS transitions, count(DISTINCT _id) AS vehicles
+FROM r WHERE n > 1 AND prev_status IS DISTINCT FROM current_status
+GROUP BY route, prev_status, current_status
+"""

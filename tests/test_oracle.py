@@ -71,6 +71,8 @@ CASES = [
     (movement.implausible_jumps, movement.IMPLAUSIBLE_JUMPS_SQL, TOPIC),
     (movement.vehicle_distance_travelled, movement.VEHICLE_DISTANCE_TRAVELLED_SQL, TOPIC),
     (movement.vehicle_tracks, movement.VEHICLE_TRACKS_SQL, TOPIC),
+    (movement.stop_positions, movement.STOP_POSITIONS_SQL, TOPIC),
+    (movement.route_status_transitions, movement.ROUTE_STATUS_TRANSITIONS_SQL, TOPIC),
     (pipelines.feed_to_dashboard, pipelines.FEED_TO_DASHBOARD_SQL, ALL),
     (streams.vehicle_events_table_stream, streams.VEHICLE_EVENTS_TABLE_STREAM_SQL, TOPIC),
     (streams.vehicle_upsert_stream, streams.VEHICLE_UPSERT_STREAM_SQL, TOPIC_SNAP),
