@@ -159,12 +159,13 @@ def vehicle_events(messages: DataFrame) -> DataFrame:
 
 
 def as_coded_reports(reports: DataFrame) -> DataFrame:
-    """Reports as the original job's code produced them, from decoded rows.
+    """Reports as the legacy decoder produced them, from decoded rows, so
+    its stored results can be compared with ours.
 
-    Each update appears twice (``copy`` 0 and 1), because that job read the
-    update branch a second time where it meant to read removals; removals
-    give no rows; ``updated_at`` is the calendar date in the first ten
-    characters of its text.
+    Each update appears twice (``copy`` 0 and 1), because the legacy decoder
+    read the update branch a second time where it meant to read removals;
+    removals give no rows; ``updated_at`` is the calendar date in the first
+    ten characters of its text.
     """
     copies = F.when(F.col("event") == "update", F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     out = (reports.where(F.col("event") != "remove")
@@ -177,7 +178,7 @@ def as_coded_reports(reports: DataFrame) -> DataFrame:
 
 
 def vehicle_events_compat(messages: DataFrame) -> DataFrame:
-    """:func:`vehicle_events` reproduced as the original job computed it."""
+    """:func:`vehicle_events` reproduced as the legacy decoder computed it."""
     return as_coded_reports(drop_record_copies(decode_reports(messages)))
 
 

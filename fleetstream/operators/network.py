@@ -41,7 +41,7 @@ def stop_graph_components(segments: DataFrame, max_rounds: int = 100) -> DataFra
     (from_stop, to_stop) pairs of ``segments``.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
-    contract every component into a star around its least stop in a
+    shrink every component into a star around its least stop in a
     logarithmic number of rounds. Each round is a few aggregations and joins
     over the edge list, checkpointed to the shared folder so the plan stays
     flat; the loop ends when a round leaves the edges unchanged. The

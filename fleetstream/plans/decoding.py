@@ -22,7 +22,7 @@ def vehicle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vehicle_events_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports exactly as the original job's code decoded them."""
+    """Reports as the legacy decoder produced them (updates twice, no removals)."""
     return decode.vehicle_events_compat(tables.messages(spark, tables_dir))
 
 

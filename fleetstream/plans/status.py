@@ -30,7 +30,7 @@ def status_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_window_counts_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window counts as the original job computed them (updates twice)."""
+    """Window counts over the legacy decoder's reports (updates counted twice)."""
     return windows.window_counts(decode.vehicle_events_compat(tables.messages(spark, tables_dir)))
 
 

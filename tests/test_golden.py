@@ -111,6 +111,8 @@ def test_event_names_are_trimmed_and_kept_in_case(spark):
 
 
 def test_decoder_edge_cases(spark):
+    # made-up dirty records for the test: quoted numbers, a lone object for a
+    # snapshot, a non-object element, invalid UTF-8, a null value, a wrong-case name
     res = golden.resource
     quoted = res("Q", "S")
     quoted["attributes"]["speed"] = "3.5"
@@ -139,6 +141,7 @@ def test_decoder_edge_cases(spark):
 
 
 def test_quarantine_reasons(spark):
+    # made-up broken records for the test, one per reason
     feed = [
         (0, 0, None),
         (1, 1, b"\xff\xfe"),
