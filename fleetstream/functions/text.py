@@ -29,3 +29,8 @@ def epoch_second_key(ts: Column) -> Column:
 def sha256_hex(col: Column) -> Column:
     """Lower-case hex SHA-256 of a binary column."""
     return F.sha2(col, 256)
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetstream.functions.text import utc_date
 from fleetstream.operators import dashboard, decode, state, windows
 from fleetstream.plans.state import HIGHLIGHT_STATUS_SQL
 from fleetstream.plans.status import LATEST_STATUS_STATS_SQL, publish_board
@@ -20,7 +21,7 @@ def feed_to_dashboard(spark: SparkSession, tables_dir: str, status: str | None =
     map points with the chart bar of their status."""
     root = out_dir or new_work_dir(spark, "dashboard")
     ev = decode.vehicle_events(tables.messages(spark, tables_dir)).withColumn(
-        "event_date", F.to_date("timestamp"))
+        "event_date", utc_date(F.col("timestamp")))
     events = sinks.write_and_read(ev, f"{root}/events", ["event_date"])
     vehicles = sinks.write_and_read(
         state.snapshot_plus_changes(tables.snapshot(spark, tables_dir), events).select(*state.STATE_COLUMNS),

@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream import schemas
+from fleetstream.functions.text import utc_date
 from fleetstream.operators import decode, framing, state, windows
 from fleetstream.sources import sinks
 from fleetstream.sources.topic import read_topic_stream
@@ -101,7 +102,7 @@ def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int) -> No
         return
     fresh = new_reports(reports, events_dir, batch_id)
     out = (fresh.select(*EVENT_COLUMNS)
-           .withColumn("event_date", F.to_date(F.col("timestamp")))
+           .withColumn("event_date", utc_date(F.col("timestamp")))
            .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch_id").parquet(events_dir))
