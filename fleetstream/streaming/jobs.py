@@ -76,21 +76,29 @@ def _mark(spark: SparkSession, path: str) -> None:
 def new_reports(batch_reports: DataFrame, events_dir: str, batch_id: int) -> DataFrame:
     """Reports of this batch not already stored by an earlier batch.
 
-    Copies of a record (same partition and offset) can arrive in different
-    micro-batches. Only stored rows in this batch's offset range are read,
-    and that range reaches the Parquet scan as a pushed filter, so the check
-    reads a small slice of the table."""
+    Copies of a record (same partition and offset, hence the same time) can
+    arrive in different micro-batches. Only stored keys that could collide
+    are read: the date folders of this batch's records, and within them the
+    offset range this batch covers in each topic partition. That range
+    table has one row per topic partition, a size fixed by the topic's
+    configuration, so it is broadcast."""
     spark = batch_reports.sparkSession
     if not sinks.path_exists(spark, events_dir):
         return batch_reports
-    bounds = batch_reports.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    keys = batch_reports.select("partition", "offset", utc_date(F.col("timestamp")).alias("event_date"))
+    dates = [r.event_date for r in keys.select("event_date").distinct().collect()]
+    if not dates:
         return batch_reports
+    ranges = keys.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
     stored = (spark.read.schema(EVENTS_STORED).parquet(events_dir)
-              .where((F.col("batch_id") != batch_id)
-                     & F.col("offset").between(bounds["lo"], bounds["hi"]))
-              .select("partition", "offset").distinct())
-    return batch_reports.join(stored, ["partition", "offset"], "left_anti")
+              .where((F.col("batch_id") != batch_id) & F.col("event_date").isin(dates))
+              .select("partition", "offset"))
+    r = F.broadcast(ranges).alias("r")
+    hits = (stored.alias("s")
+            .join(r, (F.col("s.partition") == F.col("r.partition"))
+                  & F.col("s.offset").between(F.col("r.lo"), F.col("r.hi")), "left_semi")
+            .distinct())
+    return batch_reports.join(hits, ["partition", "offset"], "left_anti")
 
 
 def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int) -> None:
