@@ -145,16 +145,18 @@ def vehicle_report_counts(events: DataFrame) -> DataFrame:
     Two-level: per (vehicle, record) first, hashed on the record so a hot
     vehicle spreads over tasks, then per vehicle after map-side combine."""
     r = events.where(F.col("_id").isNotNull())
-    per_record = (r.groupBy("_id", "partition", "offset")
-                  .agg(F.count(F.lit(1)).alias("n"), F.first("event").alias("event"),
-                       F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1")))
 
-    def by(kind: str) -> F.Column:
-        return F.sum(F.when(F.col("event") == kind, F.col("n")).otherwise(0))
+    def kind(name: str) -> F.Column:
+        return F.count(F.when(F.col("event") == name, 1))
 
+    # fixed-width buffers only, so both levels are hash aggregations
+    per_record = (r.groupBy("_id", "partition", "offset")
+                  .agg(F.count(F.lit(1)).alias("n"), kind("reset").alias("nr"), kind("update").alias("nu"),
+                       kind("remove").alias("nx"),
+                       F.min("timestamp").alias("t0"), F.max("timestamp").alias("t1")))
     return (per_record.groupBy("_id")
-            .agg(F.sum("n").cast("long").alias("reports"), by("reset").cast("long").alias("from_resets"),
-                 by("update").cast("long").alias("updates"), by("remove").cast("long").alias("removes"),
+            .agg(F.sum("n").cast("long").alias("reports"), F.sum("nr").cast("long").alias("from_resets"),
+                 F.sum("nu").cast("long").alias("updates"), F.sum("nx").cast("long").alias("removes"),
                  F.count(F.lit(1)).cast("long").alias("records"),
                  F.min("t0").alias("first_at"), F.max("t1").alias("last_at")))
 
