@@ -199,3 +199,19 @@ def approx_top_vehicles(events: DataFrame, k: int = 20, epsilon: float = 0.0005)
                                             T.StructField("n", T.LongType())]))
     merged = summary.groupBy("_id").agg(F.sum("n").cast("long").alias("approx_reports"))
     return merged.orderBy(F.col("approx_reports").desc(), F.col("_id")).limit(k)
+
+
+def topic_lag_per_partition(messages: DataFrame, bucket: str = "1 minute") -> DataFrame:
+    """Producer clock drift: per topic partition and minute of record time,
+    how far the record time lies after the whole second in the message key
+    (the producer's clock when it sent). Records are counted once per
+    topic position; keys that are not a whole number are left out."""
+    m = messages.select("partition", "offset", "timestamp", "key").dropDuplicates(decode.RECORD_KEY)
+    key_s = utf8_text(F.col("key")).try_cast("long")
+    lag = F.unix_micros("timestamp") / F.lit(1_000_000.0) - key_s
+    r = m.select("partition", "timestamp", lag.alias("lag_s")).where(F.col("lag_s").isNotNull())
+    return (r.groupBy("partition", F.window("timestamp", bucket).alias("w"))
+            .agg(F.count(F.lit(1)).alias("records"), F.avg("lag_s").alias("avg_lag_s"),
+                 F.min("lag_s").alias("min_lag_s"), F.max("lag_s").alias("max_lag_s"))
+            .select("partition", F.col("w.start").alias("minute"), "records", "avg_lag_s",
+                    "min_lag_s", "max_lag_s"))

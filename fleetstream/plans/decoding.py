@@ -120,6 +120,10 @@ def messages_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.messages_per_key(tables.messages(spark, tables_dir))
 
 
+def topic_lag_per_partition(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.topic_lag_per_partition(tables.messages(spark, tables_dir))
+
+
 def vehicle_report_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.vehicle_report_counts(decode.vehicle_events(tables.messages(spark, tables_dir)))
 
@@ -327,3 +331,14 @@ WITH p AS (
   FROM {_EV} WHERE event <> 'remove')
 SELECT * FROM p WHERE len(problems) > 0
 """
+
+TOPIC_LAG_PER_PARTITION_SQL = f"""
+WITH m AS (
+  SELECT "partition", "timestamp",
+         epoch_us("timestamp") / 1e6 - TRY_CAST(TRY(decode(key)) AS BIGINT) AS lag_s
+  FROM ({MESSAGES_ONCE_SQL}))
+SELECT "partition", to_timestamp((epoch_us("timestamp") // 60000000) * 60) AS minute,
+       count(*) AS records, avg(lag_s) AS avg_lag_s, min(lag_s) AS min_lag_s, max(lag_s) AS max_lag_s
+FROM m WHERE lag_s IS NOT NULL
+GROUP BY "partition", epoch_us("timestamp") // 60000000
+"""

@@ -30,6 +30,7 @@ CASES = [
     (decoding.late_messages, decoding.LATE_MESSAGES_SQL, TOPIC),
     (decoding.messages_per_key, decoding.MESSAGES_PER_KEY_SQL, TOPIC),
     (decoding.vehicle_report_counts, decoding.VEHICLE_REPORT_COUNTS_SQL, TOPIC),
+    (decoding.topic_lag_per_partition, decoding.TOPIC_LAG_PER_PARTITION_SQL, TOPIC),
     (decoding.top_chatty_vehicles, decoding.TOP_CHATTY_VEHICLES_SQL, TOPIC),
     (decoding.malformed_message_quarantine, decoding.MALFORMED_MESSAGE_QUARANTINE_SQL, TOPIC),
     (decoding.position_validation, decoding.POSITION_VALIDATION_SQL, TOPIC),
