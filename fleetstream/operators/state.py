@@ -13,14 +13,12 @@ change a maximum; the state operators therefore skip the dedup shuffle.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream import schemas
 from fleetstream.functions import scan
-from fleetstream.operators.windows import _ts
+from fleetstream.operators.windows import instant
 
 STATE_COLUMNS = [f.name for f in schemas.VEHICLE_STATE]
 _PAYLOAD = [c for c in STATE_COLUMNS if c != "_id"]
@@ -78,7 +76,7 @@ def state_as_of(snapshot: DataFrame, reports: DataFrame, as_of) -> DataFrame:
     """Vehicles in service as they stood at ``as_of``: only feed reports
     with a record time at or before it take part. The filter is on a stored
     column, so it reaches the Parquet scan of the topic."""
-    return snapshot_plus_changes(snapshot, reports.where(F.col("timestamp") <= _ts(as_of)))
+    return snapshot_plus_changes(snapshot, reports.where(F.col("timestamp") <= instant(as_of)))
 
 
 def state_compaction(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
@@ -95,7 +93,7 @@ def state_compaction(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
 def stale_vehicles(state: DataFrame, as_of, max_age_s: int = 600) -> DataFrame:
     """Vehicles in service whose last report is older than ``max_age_s``
     before ``as_of``; ``age_s`` in whole seconds, rounded down."""
-    t = _ts(as_of)
+    t = instant(as_of)
     age_us = F.unix_micros(t) - F.unix_micros("timestamp")
     return (state.where(F.col("timestamp") < t - F.expr(f"INTERVAL {int(max_age_s)} SECONDS"))
             .select("_id", "timestamp", F.floor(age_us / F.lit(1_000_000)).cast("long").alias("age_s"),
@@ -182,10 +180,6 @@ def apply_changes(initial: DataFrame, changes: DataFrame) -> DataFrame:
                     F.when(F.col("c").isNull(), init["longitude"]).otherwise(F.col("c.longitude")).alias("longitude")))
 
 
-def default_instant(text: str) -> dt.datetime:
-    """Parse ``YYYY-MM-DD HH:MM:SS`` as a UTC instant."""
-    return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
-
 
 def reset_survivors(snapshot: DataFrame, events: DataFrame, resets: DataFrame,
                     bucket_seconds: int = 1) -> DataFrame:

@@ -17,7 +17,7 @@ WINDOW = "30 seconds"
 SLIDE = "15 seconds"
 
 
-def _ts(value) -> F.Column:
+def instant(value) -> F.Column:
     """An instant as a column; text and naive datetimes are read as UTC,
     whatever the session time zone."""
     if isinstance(value, F.Column):
@@ -53,7 +53,7 @@ def status_window_counts(reports: DataFrame, size: str = WINDOW, slide: str = SL
 
 def closed_windows(counts: DataFrame, as_of) -> DataFrame:
     """Rows whose window ended strictly before ``as_of``."""
-    return counts.where(F.col("window_end") < _ts(as_of))
+    return counts.where(F.col("window_end") < instant(as_of))
 
 
 def latest_window(counts: DataFrame, as_of) -> DataFrame:

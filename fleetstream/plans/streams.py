@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
 from fleetstream.plans.state import SNAPSHOT_PLUS_CHANGES_SQL

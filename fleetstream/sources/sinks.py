@@ -69,11 +69,6 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={int(batch_id)}"
 
 
-def batch_committed(spark: SparkSession, root: str, batch_id: int) -> bool:
-    """True when batch ``batch_id`` finished writing (its success marker exists)."""
-    return path_exists(spark, f"{batch_path(root, batch_id)}/_SUCCESS")
-
-
 def write_batch(df: DataFrame, root: str, batch_id: int,
                 partition_by: Sequence[str] = ()) -> str:
     """Write one batch to its own folder, replacing an earlier attempt of
@@ -81,12 +76,6 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
     return write_table(df, batch_path(root, batch_id), partition_by, mode="overwrite")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed batch folders below ``root``, with a ``batch_id`` column."""
-    full = T.StructType(list(schema.fields) + [T.StructField("batch_id", T.LongType())])
-    return spark.read.schema(full).parquet(root)
-
-
 def read_upserted(rows: DataFrame, key: Sequence[str], order: Column,
                   deleted: Column | None = None) -> DataFrame:
     """The table state of an upsert log: per key (nulls are one key) the row
