@@ -35,6 +35,14 @@ def build_session(master: str | None = None, app_name: str = "fleetstream",
     return builder.getOrCreate()
 
 
+def ensure_work_root(spark: SparkSession, default: str) -> str:
+    """Use ``default`` as the work root only when the session names none
+    (for local runs and tests); a configured shared folder always wins."""
+    if not (spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()):
+        spark.conf.set(CHECKPOINT_CONF, default)
+    return work_root(spark)
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

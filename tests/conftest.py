@@ -12,7 +12,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetstream.session import build_session
+from fleetstream.session import build_session, ensure_work_root
 
 
 def data_dir(name: str) -> str:
@@ -23,10 +23,10 @@ def data_dir(name: str) -> str:
 def spark() -> SparkSession:
     scratch = tempfile.mkdtemp(prefix="fleetstream-tests-")
     s = build_session("local[4]", app_name="fleetstream-tests", shuffle_partitions=8,
-                      extra={"spark.checkpoint.dir": os.path.join(scratch, "work"),
-                             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                      extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
                              "spark.driver.memory": "4g"})
     s.sparkContext.setLogLevel("ERROR")
+    ensure_work_root(s, os.path.join(scratch, "work"))
     yield s
     s.stop()
 
