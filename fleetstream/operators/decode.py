@@ -78,7 +78,7 @@ def _object_elements(data: Column, element: T.StructType) -> Column:
     return F.coalesce(whole, per_element)
 
 
-def _resources(event: Column, data: Column, element: T.StructType,
+def resource_array(event: Column, data: Column, element: T.StructType,
                kinds: Iterable[str] = EVENT_KINDS) -> Column:
     """Array of resources for one record: a snapshot's elements, or the one
     resource of an update or removal; null for other events and for kinds
@@ -99,7 +99,7 @@ def _exploded(envelopes: DataFrame, element: T.StructType,
     Routing by event happens inside the generator rather than in a filter
     in front of it, so the filter cannot be pushed below the envelope parse
     (which would evaluate the parse once per reference)."""
-    res = _resources(F.col("event"), F.col("data"), element, kinds)
+    res = resource_array(F.col("event"), F.col("data"), element, kinds)
     return (envelopes.select("*", F.posexplode(res).alias("pos", "__r"))
             .where((F.col("event") != "reset") | F.col("__r").isNotNull()))
 

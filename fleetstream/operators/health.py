@@ -48,7 +48,7 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
 def _report_count(event: F.Column, data: F.Column) -> F.Column:
     """Number of vehicle reports a record yields, without exploding it."""
-    arr = decode._resources(event, data, decode.schemas.RESOURCE)
+    arr = decode.resource_array(event, data, decode.schemas.RESOURCE)
     n_obj = F.size(F.filter(arr, lambda x: x.isNotNull()))
     return (F.when(event == "reset", F.coalesce(F.when(arr.isNotNull(), n_obj), F.lit(0)))
              .when(event.isin("update", "remove"), F.lit(1)).otherwise(F.lit(0)))
