@@ -1,4 +1,4 @@
-"""The stop network: stops linked by observed vehicle movements."""
+"""Connected components, and the stop network they are found in."""
 
 from __future__ import annotations
 
@@ -36,31 +36,42 @@ def _canon(edges: DataFrame) -> DataFrame:
             .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
 
 
-def stop_graph_components(segments: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the undirected stop graph whose edges are the
-    (from_stop, to_stop) pairs of ``segments``.
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether every node has one smaller neighbour or none, and no such
+    neighbour has a smaller one itself."""
+    twice = edges.groupBy("a").count().where("count > 1").select("a")
+    chained = edges.join(edges.select(F.col("b").alias("a")).distinct(), "a", "left_semi").select("a")
+    return twice.unionByName(chained).isEmpty()
+
+
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node of the undirected ``links``: the
+    component is named by its least node.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014)
-    shrink every component into a star around its least stop in a
+    shrink every component into a star around its least node in a
     logarithmic number of rounds. Each round is a few aggregations and joins
     over the edge list, checkpointed to the shared folder so the plan stays
-    flat; the loop ends when a round leaves the edges unchanged. The
-    component id is the least stop id (binary order); ``size`` counts its
-    stops.
+    flat; the loop ends when only stars are left.
     """
-    work_root(segments.sparkSession)
-    e = (segments.select(F.col("from_stop").alias("a"), F.col("to_stop").alias("b"))
+    work_root(links.sparkSession)
+    e = (links.select(F.col(a).alias("a"), F.col(b).alias("b"))
          .where(F.col("a").isNotNull() & F.col("b").isNotNull()))
-    nodes = _both_ways(e).select(F.col("a").alias("stop")).distinct().checkpoint(eager=True)
     edges = _canon(e).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nxt = _canon(_small_star(_canon(_large_star(edges)))).checkpoint(eager=True)
-        diff = (nxt.exceptAll(edges).limit(1).count() + edges.exceptAll(nxt).limit(1).count())
-        edges = nxt
-        if diff == 0:
-            break
-    # every non-root stop now points straight at its component's least stop
-    label = nodes.join(edges.withColumnRenamed("a", "stop"), "stop", "left") \
-        .select("stop", F.coalesce("b", "stop").alias("component"))
+    while not _is_stars(edges):
+        edges = _canon(_small_star(_canon(_large_star(edges)))).checkpoint(eager=True)
+    # every other node now points straight at its component's least node
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    loops = e.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("component")).distinct()
+    found = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(roots)
+    return found.unionByName(loops.join(found, "node", "left_anti"))
+
+
+def stop_graph_components(segments: DataFrame) -> DataFrame:
+    """Connected components of the undirected stop graph whose edges are the
+    (from_stop, to_stop) pairs of ``segments``. The component id is the least
+    stop id (binary order); ``size`` counts its stops.
+    """
+    label = connected_components(segments, "from_stop", "to_stop").withColumnRenamed("node", "stop")
     sizes = label.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("size"))
     return label.join(sizes, "component").select("stop", "component", "size")
