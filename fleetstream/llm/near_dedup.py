@@ -7,11 +7,12 @@ squared tables cost 2 * HALF_KEYS half-keys.
 
 Finding the links of a table bucket must not emit all its pairs, for a bucket
 may hold thousands of copies. So each document is first compared with one
-document it shares buckets with, which joins copies into components. Only
-then, in buckets that still hold several components, are documents outside the
-bucket's main component compared with the bucket's others. Every pair of a
-bucket is thereby either compared or already connected, and every link is
-confirmed on the full shingle sets.
+document it shares buckets with, its leader, which joins copies into
+components. Buckets that then still hold several components name the groups of
+documents, by leader, that may have more links. Two groups are compared in
+blocks: the sizes of all intersections are one matrix product, and only
+confirmed links leave the task. Every pair of a bucket is thereby either
+compared or already connected, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.llm.stages import stored
@@ -38,6 +39,9 @@ SKETCH_BITS = 128
 SKETCH_DIFFER = 32
 #: shingles hashed at once
 BLOCK = 512
+#: documents of a group that are compared at once, and shingles in one matrix product
+BLOCK_SETS = 128
+BLOCK_COLUMNS = 8192
 
 _rng = np.random.default_rng(11)
 _HASHES = 2 * HALF_KEYS * HALF_ROWS
@@ -145,35 +149,100 @@ def _member_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataF
             .dropDuplicates(["node"]))
 
 
-def _close(a: str, b: str) -> Column:
-    """Whether two sketches differ little enough for the sets to be similar."""
-    differ = sum((F.bit_count(F.col(f"{a}.sketch_{s}").bitwiseXOR(F.col(f"{b}.sketch_{s}"))) for s in "ab"), F.lit(0))
-    return differ <= SKETCH_DIFFER
-
-
-def similar_pairs(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Confirmed links ``a, b`` between distinct sets, and their components
-    ``node, component``; documents without a link are in neither."""
+def _near_groups(rows: DataFrame) -> DataFrame:
+    """Pairs ``g, h`` of groups with documents that share a bucket, belong to different
+    components and have close sketches. ``rows`` holds ``key, node, component, grp``
+    and the sketches."""
+    def bucket_pairs(pdf: pd.DataFrame) -> np.ndarray:
+        component, group = pdf["component"].to_numpy(), pdf["grp"].to_numpy()
+        sketch = pdf[["sketch_a", "sketch_b"]].to_numpy().view(np.uint64)
+        found = []
+        for k in range(0, len(pdf), BLOCK):
+            part = slice(k, k + BLOCK)
+            differ = np.bitwise_count(sketch[part, None] ^ sketch[None, :]).sum(axis=2, dtype=np.uint16)
+            x, y = np.nonzero((differ <= SKETCH_DIFFER) & (component[part, None] != component[None, :]))
+            found.append(np.unique(np.sort(np.stack([group[part][x], group[y]], axis=1), axis=1), axis=0))
+        return np.concatenate(found)
+
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for pdf in batches:
+            pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
+            if not len(pdf):
+                continue
+            key = pdf["key"].to_numpy()
+            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1)]
+            held = pdf.iloc[cuts[-1]:]
+            if len(cuts) > 1:
+                found = np.concatenate([bucket_pairs(pdf.iloc[i:j]) for i, j in zip(cuts, cuts[1:])])
+                yield pd.DataFrame(np.unique(found, axis=0), columns=["g", "h"])
+        if held is not None:
+            yield pd.DataFrame(bucket_pairs(held), columns=["g", "h"])
+
+    return (rows.repartition("key").sortWithinPartitions("key").mapInPandas(pairs, "g long, h long").distinct())
+
+
+def intersections(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of all sets of ``a`` with all of ``b``."""
+    shared = np.intersect1d(np.concatenate(a), np.concatenate(b))
+    total = np.zeros((len(a), len(b)), np.float32)
+    places = [[np.searchsorted(shared, s[np.isin(s, shared, assume_unique=True)]) for s in side] for side in (a, b)]
+    for k in range(0, len(shared), BLOCK_COLUMNS):
+        sides = []
+        for side in places:
+            m = np.zeros((len(side), min(BLOCK_COLUMNS, len(shared) - k)), np.float32)
+            for row, at in zip(m, side):
+                row[at[np.searchsorted(at, k):np.searchsorted(at, k + BLOCK_COLUMNS)] - k] = 1
+            sides.append(m)
+        total += sides[0] @ sides[1].T
+    return total
+
+
+def _links_between(groups: DataFrame, placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links ``a, b`` between documents of different components in the
+    pairs of groups. ``placed`` holds ``node, component, grp``."""
+    sizes = placed.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
+    blocks = stored(placed.join(members, "node").join(sizes, "grp")
+                    .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_SETS)))
+                    .groupBy("grp", "block").agg(F.collect_list(F.struct("node", "component", "members")).alias("docs")),
+                    "set_blocks")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for a, b in zip(pdf["docs_a"], pdf["docs_b"]):
+                sets = [[np.frombuffer(d["members"], np.uint64) for d in side] for side in (a, b)]
+                n = [np.array([len(s) for s in side]) for side in sets]
+                node, component = ([np.array([d[f] for d in side]) for side in (a, b)] for f in ("node", "component"))
+                both = intersections(*sets)
+                x, y = np.nonzero((100 * both >= percent * (n[0][:, None] + n[1][None, :] - both))
+                                  & (component[0][:, None] != component[1][None, :]))
+                # one link joins two components; more of them add nothing
+                _, one = np.unique(np.stack([component[0][x], component[1][y]]), axis=1, return_index=True)
+                yield pd.DataFrame({"a": node[0][x[one]], "b": node[1][y[one]]})
+
+    left = blocks.select(F.col("grp").alias("g"), F.col("docs").alias("docs_a"))
+    right = blocks.select(F.col("grp").alias("h"), F.col("docs").alias("docs_b"))
+    return groups.join(left, "g").join(right, "h").select("docs_a", "docs_b").mapInPandas(compare, "a long, b long")
+
+
+def components(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``node, component`` of the distinct sets that have a link."""
     buckets = stored(_shared_buckets(_table_rows(sets)), "minhash_buckets")
     members = stored(_member_sets(docs, buckets, shingle_words), "shingle_sets")
-    first = (buckets.where("node <> leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("node").agg(F.max_by("leader", "n").alias("b")).select(F.col("node").alias("a"), "b"))
-    links = stored(_confirmed(first, members, percent), "minhash_links")
-    joined = stored(connected_components(links, "a", "b"), "minhash_components")
-
-    placed = (buckets.select("key", "node").join(joined, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
-    mixed = (placed.groupBy("key").agg(F.mode("component").alias("main"), F.min("component").alias("low"),
-                                       F.max("component").alias("high"))
-             .where("low <> high").select("key", "main"))
-    rest = stored(placed.join(mixed, "key").join(sets.select("node", "sketch_a", "sketch_b"), "node"),
-                  "minhash_mixed_buckets")
-    apart = rest.where("component <> main").alias("x").join(
-        rest.alias("y"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-        & _close("x", "y"))
-    others = apart.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
-    links = stored(links.unionByName(_confirmed(others, members, percent)), "near_links")
-    return links, connected_components(links, "a", "b")
+    leaders = stored(buckets.where("node <> leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("n"))
+                     .groupBy("node").agg(F.max_by("leader", "n").alias("leader")), "leaders")
+    links = stored(_confirmed(leaders.select(F.col("node").alias("a"), F.col("leader").alias("b")), members, percent),
+                   "leader_links")
+    joined = connected_components(links, "a", "b")
+    placed = stored(members.select("node").join(joined, "node", "left").join(leaders, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), F.coalesce("leader", "node").alias("grp")),
+        "placed_sets")
+    rows = buckets.select("key", "node").join(placed.join(sets.select("node", "sketch_a", "sketch_b"), "node"), "node")
+    mixed = (buckets.select("key", "node").join(placed, "node").groupBy("key")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key"))
+    groups = stored(_near_groups(rows.join(mixed, "key")), "near_groups")
+    more = stored(_links_between(groups, placed, members, percent), "group_links")
+    return connected_components(links.unionByName(more), "a", "b")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -195,8 +264,8 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.struct("doc_id", "sketch_a", "sketch_b", "half_keys"), "doc_id").alias("s"))
         .select("set_a", "set_b", F.col("s.doc_id").alias("node"), "s.sketch_a", "s.sketch_b", "s.half_keys"),
         "distinct_sets")
-    _, components = similar_pairs(docs, sets, shingle_words, percent)
-    by_set = stored(sets.select("set_a", "set_b", "node").join(components, "node", "left")
+    found = components(docs, sets, shingle_words, percent)
+    by_set = stored(sets.select("set_a", "set_b", "node").join(found, "node", "left")
                     .select("set_a", "set_b", F.coalesce("component", "node").alias("component_id")),
                     "near_duplicate_sets")
     has_set = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
