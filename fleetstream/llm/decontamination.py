@@ -27,10 +27,13 @@ WINDOW = 32
 STRIDE = 16
 BUCKET_BITS = 16
 #: dimensions of the latent space
-RANK = 96
+RANK = 128
 #: power iterations of the decomposition
 ITERATIONS = 2
-MIN_COSINE = 0.4
+MIN_COSINE = 0.5
+#: least cosine when what lies outside the latent space counts too; it rules out
+#: passages that share only common words with the benchmark
+MIN_FULL_COSINE = 0.2
 #: share of the benchmark text's words, in order, that proves a copy
 COPY_SHARE = 0.8
 #: share that with the answer proves a paraphrase
@@ -44,13 +47,13 @@ BLOCK_ITEMS = 4096
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """``weights`` are inverse document frequencies by bucket, ``basis[row[bucket]]``
-    a bucket's place in the latent space, ``passages`` the benchmark passages in it
+    """``weights`` are inverse document frequencies by bucket, ``places[row[bucket]]``
+    a weighted bucket's place in the latent space, ``passages`` the benchmark passages in it
     and ``items[owner[i]]`` the id and word hashes that passage ``i`` belongs to."""
 
     weights: np.ndarray
     row: np.ndarray
-    basis: np.ndarray
+    places: np.ndarray
     passages: np.ndarray
     owner: np.ndarray
     items: list[tuple[int, np.ndarray]]
@@ -157,7 +160,8 @@ def search_space(benchmark: DataFrame, frequencies: np.ndarray, n_docs: int) ->
                 owner.append(len(items))
             items.append((r["item_id"], words))
     matrix = _unit(np.asarray(passages, np.float32)) if passages else np.zeros((0, RANK), np.float32)
-    return SearchSpace(weights, row, basis, matrix, np.asarray(owner, np.int64), items)
+    places = basis * np.append(np.float32(0), weights[hit])[:, None]
+    return SearchSpace(weights, row, places, matrix, np.asarray(owner, np.int64), items)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -186,7 +190,6 @@ def compare(item: np.ndarray, region: np.ndarray) -> tuple[float, float, bool]:
 def _leaks(space: SearchSpace, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
     """``text, item_id, cosine, copied_share, answer_share`` for the texts of a block."""
     b = buckets(words)
-    vectors = space.basis[space.row[b]] * space.weights[b][:, None]
     begin = np.append(0, ends[:-1])
     starts = [s + at for at, end in zip(begin.tolist(), ends.tolist()) for s in passage_starts(end - at)]
     if not starts:
@@ -194,21 +197,31 @@ def _leaks(space: SearchSpace, words: np.ndarray, ends: np.ndarray) -> Iterator[
     starts = np.asarray(starts)
     text = np.searchsorted(ends, starts, side="right")
     stops = np.minimum(starts + WINDOW, ends[text])
-    sums = np.zeros((len(words) + 1, space.basis.shape[1]), np.float64)
-    np.cumsum(vectors, axis=0, dtype=np.float64, out=sums[1:])
-    passages = _unit((sums[stops] - sums[starts]).astype(np.float32))
-    for k in range(0, len(passages), 4096):
-        cosines = passages[k:k + 4096] @ space.passages.T
-        best: dict[tuple[int, int], tuple] = {}
-        for p, i in np.argwhere(cosines >= MIN_COSINE).tolist():
-            n, item = text[k + p], int(space.owner[i])
+    row = np.append(space.row[b], np.zeros(WINDOW, np.int32))
+    passages = np.zeros((len(starts), RANK), np.float32)
+    for k in range(0, len(starts), 1024):  # small enough to stay in the processor's cache
+        total, at, end = passages[k:k + 1024], starts[k:k + 1024], stops[k:k + 1024]
+        for i in range(WINDOW):
+            total += space.places[np.where(at + i < end, row[at + i], 0)]
+    squares = np.append(0, np.cumsum(space.weights[b].astype(np.float64) ** 2))
+    inside = np.linalg.norm(passages, axis=1)
+    share = inside / np.maximum(np.sqrt(squares[stops] - squares[starts]), 1e-9)
+    near = np.flatnonzero(share >= MIN_FULL_COSINE)
+    best: dict[tuple[int, int], tuple] = {}
+    for k in range(0, len(near), 4096):
+        rows = near[k:k + 4096]
+        cosines = (passages[rows] / inside[rows, None]) @ space.passages.T
+        found = (cosines >= MIN_COSINE) & (cosines * share[rows, None] >= MIN_FULL_COSINE)
+        for p, i in np.argwhere(found).tolist():
+            at = rows[p]
+            n, item = int(text[at]), int(space.owner[i])
             words_of = space.items[item][1]
             around = len(words_of)
-            region = words[max(starts[k + p] - around, begin[n]):min(stops[k + p] + around, ends[n])]
-            share, answered, leak = compare(words_of, region)
-            if leak and share > best.get((n, item), (0,) * 5)[3]:
-                best[n, item] = (n, space.items[item][0], float(cosines[p, i]), share, answered)
-        yield from best.values()
+            region = words[max(starts[at] - around, begin[n]):min(stops[at] + around, ends[n])]
+            copied, answered, leak = compare(words_of, region)
+            if leak and copied > best.get((n, item), (0,) * 5)[3]:
+                best[n, item] = (n, space.items[item][0], float(cosines[p, i]), copied, answered)
+    yield from best.values()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text",
