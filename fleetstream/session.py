@@ -48,8 +48,7 @@ def work_root(spark: SparkSession) -> str:
 
     Jobs write their tables, checkpoints and stream state below it, so it
     must be storage every executor can reach. The setting is read from the
-    session; when it is unset, the session's warehouse folder (the shared
-    location tables are stored in) is used instead. The RDD checkpoint
+    session; when it is unset, jobs that need it fail. The RDD checkpoint
     directory is aligned with it so that ``DataFrame.checkpoint`` writes
     there as well.
     """
@@ -58,12 +57,7 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = sc.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                f"{CHECKPOINT_CONF} is not set; point it at shared storage "
-                "reachable from every executor")
-        root = f"{warehouse.rstrip('/')}/_fleetstream_work"
+        raise RuntimeError(f"{CHECKPOINT_CONF} is not set; point it at shared storage reachable from every executor")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
