@@ -92,52 +92,52 @@ def document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return frequencies, int(found["n"][~real].sum())
 
 
-def _sparse_rows(texts: pd.Series, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The passages' rows of the TF-IDF matrix, of length one."""
-    out = []
-    for words in each_text(texts):
-        b = buckets(words)
-        for s in passage_starts(len(b)):
-            hit, tf = np.unique(b[s:s + WINDOW], return_counts=True)
-            v = tf * weights[hit]
-            out.append((hit, v / max(float(np.linalg.norm(v)), 1e-9)))
+def _passage_rows(words: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """A text's rows of the TF-IDF matrix, of length one: buckets and values."""
+    b, out = buckets(words), []
+    for s in passage_starts(len(b)):
+        hit, tf = np.unique(b[s:s + WINDOW], return_counts=True)
+        v = tf * weights[hit]
+        out.append((hit, v / max(float(np.linalg.norm(v)), 1e-9)))
     return out
 
 
-def latent_basis(benchmark: DataFrame, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that occur in the benchmark, and the leading right singular vectors
-    of its passage matrix A in these buckets.
+def _sparse_rows(texts: pd.Series, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [r for words in each_text(texts) for r in _passage_rows(words, weights)]
+
+
+def latent_basis(benchmark: DataFrame, weights: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The leading right singular vectors of the benchmark's passage matrix A.
+    ``row`` numbers the buckets that occur in it from 1; row 0 of the result is 0.
 
     Each iteration multiplies a random basis by A'A where the passages are and
-    adds the products up in Spark; the driver holds buckets x RANK numbers."""
-    basis = np.random.default_rng(3).standard_normal((1 << BUCKET_BITS, RANK)).astype(np.float32)
-    hit = np.empty(0, np.int64)
+    adds the products up in Spark, one row per bucket."""
+    basis = np.random.default_rng(3).standard_normal((int(row.max()) + 1, RANK), dtype=np.float32)
     for _ in range(ITERATIONS + 1):
-        sent = benchmark.sparkSession.sparkContext.broadcast((basis, weights))
+        sent = benchmark.sparkSession.sparkContext.broadcast((row, basis, weights))
 
         def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            v, w = sent.value
+            rows, v, w = sent.value
+            total = np.zeros(v.shape)
             for pdf in batches:
-                total: dict[int, np.ndarray] = {}
                 for at, values in _sparse_rows(pdf["text"], w):
-                    y = values @ v[at]
-                    for b, x in zip(at.tolist(), values):
-                        total[b] = total.get(b, 0) + x * y
-                if total:
-                    yield pd.DataFrame({"bucket": np.repeat(np.fromiter(total, np.int32), RANK),
-                                        "dim": np.tile(np.arange(RANK, dtype=np.int32), len(total)),
-                                        "value": np.concatenate(list(total.values())).astype(float)})
-
-        found = (benchmark.mapInPandas(products, "bucket int, dim int, value double")
-                 .groupBy("bucket", "dim").agg(F.sum("value").alias("value")).toPandas())
-        hit = np.unique(found["bucket"].to_numpy())
-        z = np.zeros((len(hit), RANK))
-        z[np.searchsorted(hit, found["bucket"]), found["dim"]] = found["value"]
-        q = np.linalg.qr(z)[0] if len(hit) else z
-        basis = np.zeros((1 << BUCKET_BITS, RANK), np.float32)
-        basis[hit, :q.shape[1]] = q
+                    total[rows[at]] += np.outer(values, values @ v[rows[at]])
+            hit = np.flatnonzero(total.any(axis=1))
+            if len(hit):
+                yield pd.DataFrame({"row": hit.astype("int32"), "v": list(total[hit])})
+
+        sums = F.array(*[F.sum(F.col("v")[k]) for k in range(RANK)])
+        found = (benchmark.mapInPandas(products, "row int, v array<double>")
+                 .groupBy("row").agg(sums.alias("v")).toPandas())
+        z = np.zeros(basis.shape)
+        if len(found):
+            z[found["row"]] = np.stack(found["v"])
+        q = np.linalg.qr(z)[0]
+        basis = np.zeros(basis.shape, np.float32)
+        basis[:, :q.shape[1]] = q
+        basis[0] = 0
         sent.unpersist()
-    return hit, basis[hit]
+    return basis
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
@@ -147,18 +147,16 @@ def _unit(x: np.ndarray) -> np.ndarray:
 def search_space(benchmark: DataFrame, frequencies: np.ndarray, n_docs: int) -> SearchSpace:
     """The latent space of one block of benchmark texts."""
     weights = np.log((1 + n_docs) / (1 + frequencies)).astype(np.float32)
-    hit, basis = latent_basis(benchmark, weights)
+    items = [(r["item_id"], words.copy()) for r in benchmark.collect() for words in each_text([r["text"]]) if len(words)]
+    hit = np.unique(np.concatenate([np.empty(0, np.int32), *[buckets(words) for _, words in items]]))
     row = np.zeros(1 << BUCKET_BITS, np.int32)
     row[hit] = np.arange(1, len(hit) + 1)
-    basis = np.vstack([np.zeros((1, RANK), np.float32), basis])
-    items, passages, owner = [], [], []
-    for r in benchmark.collect():
-        words = next(each_text([r["text"]])).copy()
-        if len(words):
-            for at, values in _sparse_rows(pd.Series([r["text"]]), weights):
-                passages.append(values @ basis[row[at]])
-                owner.append(len(items))
-            items.append((r["item_id"], words))
+    basis = latent_basis(benchmark, weights, row)
+    passages, owner = [], []
+    for k, (_, words) in enumerate(items):
+        for at, values in _passage_rows(words, weights):
+            passages.append(values @ basis[row[at]])
+            owner.append(k)
     matrix = _unit(np.asarray(passages, np.float32)) if passages else np.zeros((0, RANK), np.float32)
     places = basis * np.append(np.float32(0), weights[hit])[:, None]
     return SearchSpace(weights, row, places, matrix, np.asarray(owner, np.int64), items)
