@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetstream import schemas
+from fleetstream.functions.json_text import STRICT, json_object, string_value
 from fleetstream.functions.text import is_utf8, utf8_text
 
 # The event names the decoder turns into reports; others are dropped.
@@ -35,17 +36,20 @@ REPORT_KEY = ["partition", "offset", "pos"]
 # --- envelope ------------------------------------------------------------
 
 def _envelope(value: Column) -> Column:
-    """Parsed envelope struct, null for null or non-UTF-8 values."""
-    text = value.cast("string")
-    return F.when(is_utf8(value),
-                  F.from_json(text, schemas.ENVELOPE, schemas.ENVELOPE_OPTIONS))
+    """Parsed envelope struct; null unless the value is one JSON object in UTF-8."""
+    return F.when(is_utf8(value), json_object(value.cast("string"), schemas.ENVELOPE))
+
+
+def _instant(text: Column) -> Column:
+    """Instant of an ISO date with a time; null for other texts, such as a time alone."""
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
 
 
 def with_envelope(messages: DataFrame) -> DataFrame:
     """Add ``event`` and ``data`` (JSON text) from each record's value.
 
-    Both are null when the value is null, not UTF-8 or not a JSON object.
-    Also adds ``_env_ok``: true when the value is a JSON object.
+    Both are null when the value is null, not UTF-8 or not a JSON object;
+    an event that is not a JSON string is null. Also adds ``_env_ok``: true when the value is a JSON object.
     """
     # The parse is produced by a one-element generator. Catalyst pushes
     # filters through projections by inlining their expressions, which
@@ -54,10 +58,9 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     # parsed exactly once, while filters on stored columns (time, offset)
     # still reach the scan.
     env = messages.select("*", F.explode(F.array(_envelope(F.col("value")))).alias("__env"))
-    ok = F.col("__env").isNotNull() & F.col("__env._corrupt").isNull()
-    return (env.withColumn("_env_ok", F.coalesce(ok, F.lit(False)))
-            .withColumn("event", F.when(F.col("_env_ok"), F.col("__env.event")))
-            .withColumn("data", F.when(F.col("_env_ok"), F.col("__env.data")))
+    return (env.withColumn("_env_ok", F.col("__env").isNotNull())
+            .withColumn("event", string_value(F.col("__env.event")))
+            .withColumn("data", F.col("__env.data"))
             .drop("__env"))
 
 
@@ -65,17 +68,22 @@ def with_envelope(messages: DataFrame) -> DataFrame:
 
 def _object_elements(data: Column, element: T.StructType) -> Column:
     """The elements of a JSON array parsed with ``element``; elements that are
-    not JSON objects become null so that positions are kept.
+    not JSON objects become null so that positions are kept. Null when
+    ``data`` is not an array.
 
     The typed parse of the whole array is tried first; only arrays that
     hold a non-object element (which nulls that parse) are parsed again
     element by element.
     """
-    whole = F.from_json(data, T.ArrayType(element))
+    whole = F.from_json(data, T.ArrayType(element), STRICT)
     per_element = F.transform(
-        F.from_json(data, T.ArrayType(T.StringType())),
-        lambda x: F.when(F.ltrim(x).startswith("{"), F.from_json(x, element)))
-    return F.coalesce(whole, per_element)
+        F.from_json(data, T.ArrayType(T.StringType()), STRICT),
+        lambda x: F.when(F.ltrim(x).startswith("{"), F.from_json(x, element, STRICT)))
+    return F.when(data.startswith("["), F.coalesce(whole, per_element))
+
+
+def _one_object(data: Column, element: T.StructType) -> Column:
+    return F.when(data.startswith("{"), F.from_json(data, element, STRICT))
 
 
 def resource_array(event: Column, data: Column, element: T.StructType,
@@ -87,7 +95,7 @@ def resource_array(event: Column, data: Column, element: T.StructType,
     single = [k for k in ("update", "remove") if k in kinds]
     out = F.when(F.lit("reset" in kinds) & (event == "reset"), _object_elements(data, element))
     if single:
-        out = out.when(event.isin(*single), F.array(F.from_json(data, element)))
+        out = out.when(event.isin(*single), F.array(_one_object(data, element)))
     return out
 
 
@@ -122,23 +130,24 @@ def decode_reports(messages: DataFrame, kinds: Iterable[str] = EVENT_KINDS,
     a = F.when(live, F.col("__r.attributes"))
     rel = F.when(live, F.col("__r.relationships"))
     lat, lon = a["latitude"], a["longitude"]
+    updated = string_value(a["updated_at"])
     return r.select(
         *position, F.col("pos").cast("int").alias("pos"), "timestamp", "event",
-        F.col("__r.id").alias("_id"),
-        F.col("__r.type").alias("type"),
+        string_value(F.col("__r.id")).alias("_id"),
+        string_value(F.col("__r.type")).alias("type"),
         a["bearing"].alias("bearing"),
-        a["current_status"].alias("current_status"),
+        string_value(a["current_status"]).alias("current_status"),
         a["current_stop_sequence"].alias("current_stop_sequence"),
-        a["label"].alias("label"),
+        string_value(a["label"]).alias("label"),
         lat.alias("latitude"),
         lon.alias("longitude"),
         F.array(lon, lat).alias("coordinates"),
         a["speed"].alias("speed"),
-        F.try_to_timestamp(a["updated_at"]).alias("updated_at"),
-        rel["route"]["data"]["id"].alias("route"),
-        rel["stop"]["data"]["id"].alias("stop"),
-        rel["trip"]["data"]["id"].alias("trip"),
-        a["updated_at"].alias("updated_at_text"),
+        _instant(updated).alias("updated_at"),
+        string_value(rel["route"]["data"]["id"]).alias("route"),
+        string_value(rel["stop"]["data"]["id"]).alias("stop"),
+        string_value(rel["trip"]["data"]["id"]).alias("trip"),
+        updated.alias("updated_at_text"),
     )
 
 
@@ -204,7 +213,7 @@ def route_events(envelopes: DataFrame, kinds: Iterable[str] = EVENT_KINDS) -> Da
 
 
 def _text_resource_cols(r: str = "__r") -> list[Column]:
-    return [F.col(f"{r}.id").alias("_id"), F.col(f"{r}.type").alias("type"),
+    return [string_value(F.col(f"{r}.id")).alias("_id"), string_value(F.col(f"{r}.type")).alias("type"),
             F.col(f"{r}.attributes").alias("attributes"),
             F.col(f"{r}.links").alias("links"),
             F.col(f"{r}.relationships").alias("relationships")]
@@ -221,16 +230,16 @@ def parse_update(envelopes: DataFrame) -> DataFrame:
     """One resource row per update record, members as JSON text."""
     ups = route_events(envelopes, ["update"])
     return ups.select("partition", "offset", "timestamp",
-                      F.from_json("data", schemas.RESOURCE_TEXT).alias("__r")
+                      _one_object(F.col("data"), schemas.RESOURCE_TEXT).alias("__r")
                       ).select("partition", "offset", "timestamp", *_text_resource_cols())
 
 
 def removal_tombstones(envelopes: DataFrame) -> DataFrame:
     """One tombstone row per remove record."""
     rem = route_events(envelopes, ["remove"])
-    r = F.from_json("data", schemas.RESOURCE_TEXT)
+    r = _one_object(F.col("data"), schemas.RESOURCE_TEXT)
     return rem.select("partition", "offset", "timestamp", F.lit("remove").alias("event"),
-                      r["id"].alias("_id"), r["type"].alias("type"))
+                      string_value(r["id"]).alias("_id"), string_value(r["type"]).alias("type"))
 
 
 def flatten_resource(resets: DataFrame, updates: DataFrame, removals: DataFrame) -> DataFrame:
@@ -250,23 +259,23 @@ def flatten_resource(resets: DataFrame, updates: DataFrame, removals: DataFrame)
 def parse_attributes(resources: DataFrame) -> DataFrame:
     """The eight typed attributes of each resource; a member of the wrong
     JSON type is null without affecting its siblings."""
-    a = F.from_json("attributes", schemas.ATTRIBUTES)
+    a = F.from_json("attributes", schemas.ATTRIBUTES, STRICT)
     return resources.select(
         "partition", "offset", "pos",
-        a["bearing"].alias("bearing"), a["current_status"].alias("current_status"),
-        a["current_stop_sequence"].alias("current_stop_sequence"), a["label"].alias("label"),
+        a["bearing"].alias("bearing"), string_value(a["current_status"]).alias("current_status"),
+        a["current_stop_sequence"].alias("current_stop_sequence"), string_value(a["label"]).alias("label"),
         a["latitude"].alias("latitude"), a["longitude"].alias("longitude"),
-        a["speed"].alias("speed"), F.try_to_timestamp(a["updated_at"]).alias("updated_at"))
+        a["speed"].alias("speed"), _instant(string_value(a["updated_at"])).alias("updated_at"))
 
 
 def relationship_ids(resources: DataFrame) -> DataFrame:
     """Route, stop and trip ids of each resource; a missing level gives null."""
-    rel = F.from_json("relationships", schemas.RELATIONSHIPS)
+    rel = F.from_json("relationships", schemas.RELATIONSHIPS, STRICT)
     return resources.select(
         "partition", "offset", "pos",
-        rel["route"]["data"]["id"].alias("route"),
-        rel["stop"]["data"]["id"].alias("stop"),
-        rel["trip"]["data"]["id"].alias("trip"))
+        string_value(rel["route"]["data"]["id"]).alias("route"),
+        string_value(rel["stop"]["data"]["id"]).alias("stop"),
+        string_value(rel["trip"]["data"]["id"]).alias("trip"))
 
 
 def vehicle_coordinates(attributes: DataFrame) -> DataFrame:

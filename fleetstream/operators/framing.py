@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetstream.functions import scan
+from fleetstream.functions.json_text import is_json
 from fleetstream.functions.text import epoch_second_key, strip_ws
 
 EVENT_PREFIX = "event:"
@@ -39,12 +40,12 @@ def _is_data(line: F.Column) -> F.Column:
 
 def event_name(line: F.Column) -> F.Column:
     """Name announced by an event line (surrounding white space removed)."""
-    return F.when(_is_event(line), strip_ws(F.substring(line, len(EVENT_PREFIX) + 1, 1 << 30)))
+    return F.when(_is_event(line), strip_ws(F.substr(line, F.lit(len(EVENT_PREFIX) + 1))))
 
 
 def payload(line: F.Column) -> F.Column:
     """Text after the leading ``data:`` with surrounding white space removed."""
-    return strip_ws(F.substring(line, len(DATA_PREFIX) + 1, 1 << 30))
+    return strip_ws(F.substr(line, F.lit(len(DATA_PREFIX) + 1)))
 
 
 def feed_carry_event(lines: DataFrame, bucket: int = LINE_BUCKET) -> DataFrame:
@@ -56,21 +57,15 @@ def feed_carry_event(lines: DataFrame, bucket: int = LINE_BUCKET) -> DataFrame:
     return out.drop("__name")
 
 
-def _parsed(tagged: DataFrame) -> DataFrame:
-    return tagged.withColumn("__json", F.when(_is_data(F.col("line")),
-                                              F.try_parse_json(payload(F.col("line")))))
-
-
 def feed_envelopes(tagged: DataFrame) -> DataFrame:
     """One envelope per data line with a carried event and a payload that
     is valid JSON. ``value`` holds ``{"event", "data"}`` with the payload
-    embedded as JSON, not as a quoted string."""
-    p = _parsed(tagged)
-    ok = _is_data(F.col("line")) & F.col("event").isNotNull() & F.col("__json").isNotNull()
-    return (p.where(ok)
+    embedded as it came, not as a quoted string."""
+    data = payload(F.col("line"))
+    named = F.regexp_replace(F.to_json(F.struct("event")), r"\}$", "")
+    return (tagged.where(_is_data(F.col("line")) & F.col("event").isNotNull() & is_json(data))
             .select("capture_id", "line_no", "received_at", "event",
-                    F.to_json(F.struct(F.col("event").alias("event"),
-                                       F.col("__json").alias("data"))).alias("value")))
+                    F.concat(named, F.lit(',"data":'), data, F.lit("}")).alias("value")))
 
 
 def reject_reason(line: F.Column, has_event: F.Column, json_ok: F.Column) -> F.Column:
@@ -90,7 +85,7 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
                    .groupBy("capture_id").agg(F.min("line_no").alias("__first_event")))
     c = ne.where(~_is_event(F.col("line"))).join(first_event, "capture_id", "left")
     has_event = F.coalesce(F.col("__first_event") < F.col("line_no"), F.lit(False))
-    json_ok = F.try_parse_json(payload(F.col("line"))).isNotNull()
+    json_ok = is_json(payload(F.col("line")))
     reason = reject_reason(F.col("line"), has_event, json_ok)
     return (c.withColumn("reason", reason).where(F.col("reason").isNotNull())
             .select("capture_id", "line_no", "line", "reason"))
@@ -122,7 +117,7 @@ def capture_volume(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     nonempty = F.length(line) > 0
     has_event = F.coalesce(F.col("__first_event") < F.col("line_no"), F.lit(False))
-    json_ok = F.when(_is_data(line), F.try_parse_json(payload(line)).isNotNull())
+    json_ok = F.when(_is_data(line), is_json(payload(line)))
     envelope = nonempty & _is_data(line) & has_event & F.coalesce(json_ok, F.lit(False))
     reject = nonempty & ~_is_event(line) & ~envelope
     return (c.groupBy("capture_id")

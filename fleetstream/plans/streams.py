@@ -1,47 +1,76 @@
 """Streaming jobs run over the stored tables.
 
-Each job lands the stored table as a folder of files and replays it as a
-stream (``availableNow``, a few files per micro-batch) to the end, then
-returns what the stream stored. Live deployments point the same streaming
+The stored topic arrives in parts, one after the other; after each part the
+job runs to the end of what has arrived and stops, and goes on from its
+checkpoint with the next. Live deployments point the same streaming
 functions at the topic or capture folders and use a processing-time trigger.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
 from fleetstream.plans.state import SNAPSHOT_PLUS_CHANGES_SQL
 from fleetstream.plans.status import LATEST_STATUS_STATS_SQL, STATUS_WINDOW_COUNTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import tables
+from fleetstream.sources.topic import TOPIC_COLUMNS
 from fleetstream.streaming import jobs
 
-REPLAY_FILES = 4
-
-
-def land_topic(spark: SparkSession, tables_dir: str, root: str, files: int = REPLAY_FILES) -> str:
-    """The stored topic as files split by (partition, offset) ranges."""
-    return tables.land_as_files(tables.messages(spark, tables_dir), f"{root}/topic",
-                                ["partition", "offset"], files)
-
-
-def _events(spark: SparkSession, tables_dir: str, root: str) -> str:
-    topic = land_topic(spark, tables_dir, root)
-    events_dir = f"{root}/events"
-    q = jobs.topic_to_tables(spark, topic, f"{root}/chk/topic", events_dir=events_dir,
-                             max_files_per_trigger=2)
-    q.awaitTermination()
-    return events_dir
+#: parts in which a stored topic arrives
+ARRIVALS = 4
+
+
+def with_arrival(messages: DataFrame, parts: int = ARRIVALS) -> DataFrame:
+    """Add ``arrival``, the part (from 0) in which a stored record arrives.
+
+    The topic's time span is cut into equal steps. A topic partition reaches
+    a step at its first offset with a record time past it, and all higher
+    offsets arrive after that: offsets keep their order, partitions advance
+    together, and a late record arrives late."""
+    span = messages.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
+                        F.max(F.unix_micros("timestamp")).alias("hi")).first()
+    if span.lo is None:
+        return messages.withColumn("arrival", F.lit(0))
+    steps = [span.lo + (span.hi - span.lo) * i // parts for i in range(1, parts)]
+    reached = (messages.groupBy(F.col("partition").alias("__partition"))
+               .agg(F.array(*[F.min(F.when(F.unix_micros("timestamp") > t, F.col("offset"))) for t in steps])
+                    .alias("__reached")))
+    passed = F.size(F.filter("__reached", lambda first: first <= F.col("offset")))
+    return (messages.join(reached, F.col("partition").eqNullSafe(F.col("__partition")))
+            .withColumn("arrival", passed).drop("__partition", "__reached"))
+
+
+def replay_topic(spark: SparkSession, tables_dir: str, root: str,
+                 start: Callable[[str], StreamingQuery]) -> None:
+    """Let the stored topic arrive in a folder, part by part, and run the
+    stream that ``start`` starts on that folder after each part."""
+    parts, topic = f"{root}/parts", f"{root}/topic"
+    with_arrival(tables.messages(spark, tables_dir)).write.partitionBy("arrival").parquet(parts)
+    for part in range(ARRIVALS):
+        stored = spark.read.schema("key binary, value binary, partition int, offset long, timestamp timestamp, arrival int").parquet(parts)
+        stored.where(F.col("arrival") == part).select(*TOPIC_COLUMNS).write.mode("append").parquet(topic)
+        start(topic).awaitTermination()
+
+
+def _topic_tables(spark: SparkSession, tables_dir: str, root: str) -> None:
+    """Events table, vehicle store and status counts of the stored topic, decoded once."""
+    replay_topic(spark, tables_dir, root, lambda topic: jobs.topic_to_tables(
+        spark, topic, f"{root}/chk/topic", events_dir=f"{root}/events", store_dir=f"{root}/vehicles",
+        counts_dir=f"{root}/counts"))
 
 
 def vehicle_events_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the topic once, as a stream, into the events table."""
     root = new_work_dir(spark, "streams/events_table")
-    events_dir = _events(spark, tables_dir, root)
-    return jobs.read_events_table(spark, events_dir).select(
+    _topic_tables(spark, tables_dir, root)
+    return jobs.read_events_table(spark, f"{root}/events").select(
         "partition", "offset", "pos", "event_date", "timestamp", "event", "_id", "current_status",
         "latitude", "longitude", "route", "stop", "trip")
 
@@ -49,34 +78,31 @@ def vehicle_events_table_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def vehicle_upsert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the stored vehicle table current from the topic stream."""
     root = new_work_dir(spark, "streams/vehicles")
-    topic = land_topic(spark, tables_dir, root)
-    store = f"{root}/vehicles"
-    q = jobs.topic_to_tables(spark, topic, f"{root}/chk/topic", store_dir=store,
-                             max_files_per_trigger=2)
-    q.awaitTermination()
-    current = jobs.read_vehicle_store(spark, store, tables.snapshot(spark, tables_dir))
+    _topic_tables(spark, tables_dir, root)
+    current = jobs.read_vehicle_store(spark, f"{root}/vehicles", tables.snapshot(spark, tables_dir))
     return current.select("_id", "timestamp", "event", "current_status", "latitude", "longitude",
                           "coordinates", "route", "stop", "trip")
 
 
+def _live_counts(spark: SparkSession, tables_dir: str, root: str) -> str:
+    _topic_tables(spark, tables_dir, root)
+    name = f"status_counts_{uuid.uuid4().hex[:12]}"
+    jobs.live_status_counts(spark, f"{root}/counts", name)
+    return name
+
+
 def status_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live status counts, as a named table, from the stored events table."""
+    """Live status counts, as a named table, kept by the job that decodes the topic."""
     root = new_work_dir(spark, "streams/status_counts")
-    events_dir = _events(spark, tables_dir, root)
-    name = f"status_counts_{uuid.uuid4().hex[:12]}"
-    q = jobs.status_counts(spark, events_dir, f"{root}/chk/counts", name)
-    q.awaitTermination()
-    return spark.table(name).select("_id", "window_start", "window_end", "count")
+    return spark.table(_live_counts(spark, tables_dir, root))
 
 
 def status_counts_watermarked(spark: SparkSession, tables_dir: str, delay: str = "10 seconds") -> DataFrame:
     """Counts of windows closed by a watermark, appended once final."""
     root = new_work_dir(spark, "streams/status_counts_watermarked")
-    events_dir = _events(spark, tables_dir, root)
     out = f"{root}/counts"
-    q = jobs.status_counts_watermarked(spark, events_dir, out, f"{root}/chk/counts", delay,
-                                       max_files_per_trigger=1)
-    q.awaitTermination()
+    replay_topic(spark, tables_dir, root, lambda topic: jobs.status_counts_watermarked(
+        spark, topic, out, f"{root}/chk/counts", delay))
     return spark.read.schema("_id string, window_start timestamp, window_end timestamp, count bigint") \
         .parquet(out)
 
@@ -87,12 +113,10 @@ def publish_status_board_stream(spark: SparkSession, tables_dir: str) -> DataFra
     Replays the recorded firings; in live use the same job runs on a
     processing-time trigger every 15 seconds with the wall clock as as-of."""
     root = new_work_dir(spark, "streams/board")
-    events_dir = _events(spark, tables_dir, root)
-    name = f"status_counts_{uuid.uuid4().hex[:12]}"
-    jobs.status_counts(spark, events_dir, f"{root}/chk/counts", name).awaitTermination()
-    ticks_dir = tables.land_as_files(tables.ticks(spark, tables_dir), f"{root}/ticks", ["tick_at"], 4)
-    counts = spark.table(name)
-    q = jobs.publish_board(spark, ticks_dir, lambda: counts, f"{root}/board", f"{root}/chk/board")
+    name = _live_counts(spark, tables_dir, root)
+    ticks_dir = f"{root}/ticks"
+    tables.ticks(spark, tables_dir).write.parquet(ticks_dir)
+    q = jobs.publish_board(spark, ticks_dir, lambda: spark.table(name), f"{root}/board", f"{root}/chk/board")
     q.awaitTermination()
     return jobs.read_board(spark, f"{root}/board")
 
@@ -103,9 +127,9 @@ def frame_captures_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.lines(spark, tables_dir)
     captures = f"{root}/captures"
     # One capture is never split across files: partition the write by capture.
-    lines.repartition(REPLAY_FILES, "capture_id").write.parquet(captures)
+    lines.repartition("capture_id").write.parquet(captures)
     q = jobs.frame_captures(spark, captures, f"{root}/topic", f"{root}/chk/framing",
-                            quarantine_dir=f"{root}/quarantine")
+                            quarantine_dir=f"{root}/quarantine", max_files_per_trigger=None)
     q.awaitTermination()
     return jobs.read_topic_folder(spark, f"{root}/topic").select("capture_id", "line_no", "key", "value")
 

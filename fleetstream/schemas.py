@@ -46,30 +46,30 @@ PUBLISH_TICKS = T.StructType([
 
 # --- JSON payloads -------------------------------------------------------
 
+# Members that must be JSON strings are variants here: a string column would
+# also take numbers and objects, as their text.
+
 # The envelope {"event": ..., "data": ...}; data is kept as JSON text.
-# _corrupt receives the raw text when the value is not a JSON object.
 ENVELOPE = T.StructType([
-    T.StructField("event", T.StringType()),
+    T.StructField("event", T.VariantType()),
     T.StructField("data", T.StringType()),
-    T.StructField("_corrupt", T.StringType()),
 ])
-ENVELOPE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt"}
 
 # Vehicle attributes; updated_at stays text so it can be read as an
 # instant or, for the as-coded mode, as a calendar date.
 ATTRIBUTES = T.StructType([
     T.StructField("bearing", T.DoubleType()),
-    T.StructField("current_status", T.StringType()),
+    T.StructField("current_status", T.VariantType()),
     T.StructField("current_stop_sequence", T.IntegerType()),
-    T.StructField("label", T.StringType()),
+    T.StructField("label", T.VariantType()),
     T.StructField("latitude", T.DoubleType()),
     T.StructField("longitude", T.DoubleType()),
     T.StructField("speed", T.DoubleType()),
-    T.StructField("updated_at", T.StringType()),
+    T.StructField("updated_at", T.VariantType()),
 ])
 
 _REL_DATA = T.StructType([T.StructField("data", T.StructType([
-    T.StructField("id", T.StringType())]))])
+    T.StructField("id", T.VariantType())]))])
 
 RELATIONSHIPS = T.StructType([
     T.StructField("route", _REL_DATA),
@@ -79,16 +79,16 @@ RELATIONSHIPS = T.StructType([
 
 # A resource decoded in one pass, nested members typed.
 RESOURCE = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("type", T.StringType()),
+    T.StructField("id", T.VariantType()),
+    T.StructField("type", T.VariantType()),
     T.StructField("attributes", ATTRIBUTES),
     T.StructField("relationships", RELATIONSHIPS),
 ])
 
 # A resource with its members kept as JSON text, for step-by-step views.
 RESOURCE_TEXT = T.StructType([
-    T.StructField("id", T.StringType()),
-    T.StructField("type", T.StringType()),
+    T.StructField("id", T.VariantType()),
+    T.StructField("type", T.VariantType()),
     T.StructField("attributes", T.StringType()),
     T.StructField("links", T.StringType()),
     T.StructField("relationships", T.StringType()),

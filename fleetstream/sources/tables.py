@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetstream import schemas
 
@@ -60,16 +59,3 @@ def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_publish_ticks(spark, table_path(tables_dir, "publish_ticks"))
-
-
-def land_as_files(df: DataFrame, out_dir: str, order_cols: list[str],
-                  files: int) -> str:
-    """Write ``df`` as about ``files`` Parquet files split by ranges of
-    ``order_cols``, so a file stream source replays it in that order.
-
-    Used to replay a stored topic dump or capture set as a stream.
-    """
-    (df.repartitionByRange(files, *[F.col(c) for c in order_cols])
-       .sortWithinPartitions(*order_cols)
-       .write.mode("errorifexists").parquet(out_dir))
-    return out_dir

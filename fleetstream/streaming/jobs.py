@@ -4,17 +4,17 @@
     Reads the message topic as a stream with a fixed schema and decodes each
     micro-batch once. The decoded reports go to the stored events table,
     partitioned by UTC date, each report exactly once; the same decoded batch
-    updates the vehicle store. Both writes are idempotent per batch id, so a
-    batch replayed after a failure changes nothing.
+    updates the vehicle store and adds its own counts per status and sliding
+    window. All writes are idempotent per batch id, so a batch replayed after
+    a failure changes nothing.
 
-``status_counts``
-    Reads the events table as a stream and maintains report counts per status
-    and sliding window in complete mode, exposed as a named live table. No
-    watermark: late reports always count.
+``live_status_counts``
+    The sum of all batches' counts as a named table. There is no watermark:
+    late reports always count.
 
 ``status_counts_watermarked``
-    Bounded-state variant: a watermark closes windows, which are appended
-    once final; reports later than the watermark are dropped.
+    Bounded-state variant, straight from the topic: a watermark closes
+    windows, which are appended once final; later reports are dropped.
 
 ``publish_board``
     On every timer firing, publishes the latest closed window's counts to the
@@ -79,9 +79,7 @@ def new_reports(batch_reports: DataFrame, events_dir: str, batch_id: int) -> Dat
     Copies of a record (same partition and offset, hence the same time) can
     arrive in different micro-batches. Only stored keys that could collide
     are read: the date folders of this batch's records, and within them the
-    offset range this batch covers in each topic partition. That range
-    table has one row per topic partition, a size fixed by the topic's
-    configuration, so it is broadcast."""
+    offset range this batch covers in each topic partition."""
     spark = batch_reports.sparkSession
     if not sinks.path_exists(spark, events_dir):
         return batch_reports
@@ -93,7 +91,7 @@ def new_reports(batch_reports: DataFrame, events_dir: str, batch_id: int) -> Dat
     stored = (spark.read.schema(EVENTS_STORED).parquet(events_dir)
               .where((F.col("batch_id") != batch_id) & F.col("event_date").isin(dates))
               .select("partition", "offset"))
-    r = F.broadcast(ranges).alias("r")
+    r = ranges.alias("r")
     hits = (stored.alias("s")
             .join(r, (F.col("s.partition") == F.col("r.partition"))
                   & F.col("s.offset").between(F.col("r.lo"), F.col("r.hi")), "left_semi")
@@ -101,9 +99,11 @@ def new_reports(batch_reports: DataFrame, events_dir: str, batch_id: int) -> Dat
     return batch_reports.join(hits, ["partition", "offset"], "left_anti")
 
 
-def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int) -> None:
-    """Store one batch of decoded reports, partitioned by UTC date. The
-    folders of this batch id are overwritten, never appended to."""
+def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int,
+                       counts_dir: str | None = None) -> None:
+    """Store one batch of decoded reports, partitioned by UTC date, and with
+    ``counts_dir`` the status counts of what was stored. The folders of this
+    batch id are overwritten, never appended to."""
     spark = reports.sparkSession
     marker = f"{events_dir}/_batches/{int(batch_id)}"
     if sinks.path_exists(spark, marker):
@@ -114,6 +114,9 @@ def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int) -> No
            .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch_id").parquet(events_dir))
+    if counts_dir:
+        stored = read_events_table(spark, events_dir).where(F.col("batch_id") == int(batch_id))
+        sinks.write_batch(windows.status_window_counts(stored), counts_dir, batch_id)
     _mark(spark, marker)
 
 
@@ -142,21 +145,25 @@ def read_vehicle_store(spark: SparkSession, store_dir: str, base: DataFrame) ->
 
 def topic_to_tables(spark: SparkSession, topic_dir: str | None, checkpoint: str,
                     events_dir: str | None = None, store_dir: str | None = None,
+                    counts_dir: str | None = None,
                     max_files_per_trigger: int | None = None,
                     available_now: bool = True, processing_time: str | None = None,
                     kafka: dict[str, str] | None = None):
     """Start the topic stream (a topic folder, or Kafka with ``kafka``
-    options); returns the running query.
+    options); returns the running query. ``counts_dir`` needs ``events_dir``,
+    which knows the reports that earlier batches counted.
 
-    Each micro-batch is decoded once, kept in memory for the two writes,
-    and released."""
+    Each micro-batch is decoded once, kept in memory for its writes, and
+    released."""
+    if counts_dir and not events_dir:
+        raise ValueError("counts_dir needs events_dir")
     topic = read_topic_stream(spark, topic_dir, kafka, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         reports = decode.drop_record_copies(decode.decode_reports(batch)).persist()
         try:
             if events_dir:
-                write_events_batch(reports, events_dir, batch_id)
+                write_events_batch(reports, events_dir, batch_id, counts_dir)
             if store_dir:
                 write_vehicle_batch(reports, store_dir, batch_id)
         finally:
@@ -168,38 +175,38 @@ def topic_to_tables(spark: SparkSession, topic_dir: str | None, checkpoint: str,
 
 # --- status counts --------------------------------------------------------
 
-def status_counts(spark: SparkSession, events_dir: str, checkpoint: str, query_name: str,
-                  available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Live status counts over sliding windows as the named in-memory table
-    ``query_name`` (complete mode). For very long runs, use the watermarked
-    variant, whose state is bounded."""
-    src = spark.readStream.schema(EVENTS_STORED)
-    if max_files_per_trigger:
-        src = src.option("maxFilesPerTrigger", max_files_per_trigger)
-    counts = windows.status_window_counts(src.parquet(events_dir))
-    w = (counts.writeStream.outputMode("complete").format("memory").queryName(query_name)
-         .option("checkpointLocation", checkpoint))
-    return _trigger(w, available_now, None).start()
+def live_status_counts(spark: SparkSession, counts_dir: str, name: str) -> DataFrame:
+    """Register the status counts of all batches so far as table ``name``.
 
+    Every query of the table reads the batches stored by then. It can be
+    registered once the first batch is stored."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS "
+              "SELECT _id, window_start, window_end, sum(count) AS count "
+              f"FROM parquet.`{counts_dir}` GROUP BY _id, window_start, window_end")
+    return spark.table(name)
 
-def status_counts_watermarked(spark: SparkSession, events_dir: str, out_dir: str, checkpoint: str,
+
+def status_counts_watermarked(spark: SparkSession, topic_dir: str | None, out_dir: str, checkpoint: str,
                               delay: str = "10 seconds", available_now: bool = True,
-                              max_files_per_trigger: int | None = None):
+                              processing_time: str | None = None, kafka: dict[str, str] | None = None):
     """Counts per status and window, appended to ``out_dir`` once the
     watermark (latest record time minus ``delay``) passes a window's end;
-    state for closed windows is dropped, and so are later reports."""
-    src = spark.readStream.schema(EVENTS_STORED)
-    if max_files_per_trigger:
-        src = src.option("maxFilesPerTrigger", max_files_per_trigger)
-    ev = src.parquet(events_dir).where(F.col("event") != "remove").withWatermark("timestamp", delay)
+    state for closed windows is dropped, and so are later reports.
+
+    The watermark follows the topic's own order, so nothing is late that
+    the topic delivered in time."""
+    topic = read_topic_stream(spark, topic_dir, kafka).withWatermark("timestamp", delay)
+    reports = (decode.decode_reports(topic).where(F.col("event") != "remove")
+               .select(*decode.REPORT_KEY, "timestamp", "current_status")
+               .dropDuplicatesWithinWatermark(decode.REPORT_KEY))
     w = F.window("timestamp", windows.WINDOW, windows.SLIDE)
-    counts = (ev.groupBy(F.col("current_status").alias("_id"), w.alias("w"))
+    counts = (reports.groupBy(F.col("current_status").alias("_id"), w.alias("w"))
               .agg(F.count(F.lit(1)).alias("count"))
               .select("_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                       "count"))
     q = (counts.writeStream.outputMode("append").format("parquet")
          .option("path", out_dir).option("checkpointLocation", checkpoint))
-    return _trigger(q, available_now, None).start()
+    return _trigger(q, available_now, processing_time).start()
 
 
 # --- board publication ----------------------------------------------------
@@ -212,8 +219,8 @@ def publish_board(spark: SparkSession, ticks_dir: str, counts: Callable[[], Data
     Timer firings arrive as a stream of (tick_id, tick_at) rows: a ``rate``
     source in live use (with ``use_wall_clock``, a batch's as-of instant is
     the processing time) or recorded firings when replaying. ``counts``
-    returns the current status counts (for example the live table of
-    :func:`status_counts`). Each batch upserts one folder per tick, so a
+    returns the current status counts (for example the table of
+    :func:`live_status_counts`). Each batch upserts one folder per tick, so a
     replayed batch writes the same board."""
     ticks = spark.readStream.schema(schemas.PUBLISH_TICKS).parquet(ticks_dir)
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 import golden
 from conftest import rows_of
-from fleetstream.operators import decode, framing, state, windows
+from fleetstream.functions.json_text import is_json
+from fleetstream.operators import decode, framing, health, state, windows
 
 
 def _windows(counts):
@@ -128,7 +129,7 @@ def test_decoder_edge_cases(spark):
     ]
     ev = decode.vehicle_events(golden.messages(spark, feed))
     got = {(r.offset, r.pos): r for r in ev.collect()}
-    assert set(got) == {(0, 0), (1, 0), (2, 0), (2, 2)}
+    assert set(got) == {(0, 0), (2, 0), (2, 2)}
     q = got[(0, 0)]
     assert q.speed is None and q.latitude is None and q.longitude == -71.06 and q.bearing == 90.0
     assert golden.secs(q.updated_at) == 28 * 3600 + 30 * 60
@@ -140,6 +141,46 @@ def test_decoder_edge_cases(spark):
     assert str(compat[0].updated_at) == "2024-01-01"
 
 
+def test_wrong_json_types_give_null(spark):
+    # made-up records for the test: members of the wrong JSON type
+    res = golden.resource("A", "S")
+    res["id"] = 123
+    res["attributes"] |= {"current_status": 7, "speed": "NaN", "bearing": "Infinity", "updated_at": "10:15"}
+    res["relationships"]["route"]["data"]["id"] = 39
+    feed = [(0, 0, golden.envelope("update", res)), (1, 1, golden.envelope("remove", {"id": 5, "type": "vehicle"})),
+            (2, 2, golden.envelope("reset", [res]))]
+    for r in decode.vehicle_events(golden.messages(spark, feed)).where("event != 'remove'").collect():
+        assert (r["_id"], r.current_status, r.speed, r.bearing, r.updated_at, r.route) == (None,) * 6
+        assert (r.type, r.label, r.latitude, r.trip) == ("vehicle", "101", 42.35, "t1")
+    env = decode.parse_envelope(golden.messages(spark, feed))
+    assert decode.removal_tombstones(env).first()["_id"] is None
+    assert decode.parse_update(env).first()["_id"] is None
+    assert decode.explode_reset(env).first()["type"] == "vehicle"
+
+
+#: made-up texts for the test, and whether each is one JSON value
+JSON_TEXTS = {'{"a":1}': True, '{"a":1,"a":2}': True, '"x"': True, "7": True, "null": True, "[1, 2]": True,
+              '{"a":1} x': False, '{"a":1},{}': False, "{}]": False, "{'a':1}": False, "NaN": False,
+              '{"a":NaN}': False, '"x", "links": {}': False, "": False, "[1,]": False}
+
+
+def test_only_whole_json_values_are_json(spark):
+    texts = spark.createDataFrame([(t,) for t in [*JSON_TEXTS, None]], "text string")
+    got = {r.text: r.ok for r in texts.select("text", is_json(F.col("text")).alias("ok")).collect()}
+    assert got == JSON_TEXTS | {None: False}
+
+
+def test_records_that_are_not_one_object_are_quarantined(spark):
+    # made-up broken records for the test
+    update = golden.envelope("update", golden.resource("A", "S"))
+    feed = [(0, 0, update + b" x"), (1, 1, update.replace(b'"', b"'")), (2, 2, b"NaN"), (3, 3, b"[]"),
+            (4, 4, b'{"event": 5, "data": {}}'), (5, 5, golden.envelope("reset", {"id": "L"}))]
+    m = golden.messages(spark, feed)
+    assert decode.vehicle_events(m).count() == 0
+    q = {r.offset: r.reason for r in health.malformed_message_quarantine(m).collect()}
+    assert q == dict.fromkeys(range(4), "bad_json") | {4: "no_event", 5: "empty_reset"}
+
+
 def test_quarantine_reasons(spark):
     # made-up broken records for the test, one per reason
     feed = [
@@ -151,7 +192,6 @@ def test_quarantine_reasons(spark):
         (5, 5, golden.envelope("reset", [])),
         (6, 6, golden.envelope("update", golden.resource("A", "S"))),
     ]
-    from fleetstream.operators import health
     m = golden.messages(spark, feed)
     q = {r.offset: (r.reason, r.event) for r in health.malformed_message_quarantine(m).collect()}
     assert q == {0: ("null_value", None), 1: ("bad_utf8", None), 2: ("bad_json", None),

@@ -2,11 +2,15 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+import golden
 from conftest import assert_same_rows, spark_rows
 from fleetstream import schemas
-from fleetstream.operators import decode, framing, state, windows
+from fleetstream.operators import decode, framing, health, state, windows
+from fleetstream.plans import streams
 from fleetstream.sources import tables
 from fleetstream.streaming import jobs
 
@@ -44,20 +48,43 @@ def test_topic_stream_restart_and_replay(spark, odd, tmp_path):
     assert_same_rows(spark_rows(jobs.read_vehicle_store(spark, store, snap)), spark_rows(current))
 
 
-def test_status_counts_stream_restart(spark, sf01, tmp_path):
-    first, second = _halves(spark, sf01)
-    topic, events = str(tmp_path / "topic"), str(tmp_path / "events")
-    first.repartition(2).write.parquet(topic)
-    jobs.topic_to_tables(spark, topic, str(tmp_path / "c1"), events_dir=events).awaitTermination()
-    jobs.status_counts(spark, events, str(tmp_path / "c2"), "counts_restart",
-                       max_files_per_trigger=1).awaitTermination()
-    second.repartition(2).write.mode("append").parquet(topic)
-    jobs.topic_to_tables(spark, topic, str(tmp_path / "c1"), events_dir=events).awaitTermination()
-    jobs.status_counts(spark, events, str(tmp_path / "c2"), "counts_restart",
-                       max_files_per_trigger=1).awaitTermination()
-    live = spark.table("counts_restart").select("_id", "window_start", "window_end", "count")
-    want = windows.status_window_counts(decode.vehicle_events(tables.messages(spark, sf01)))
-    assert_same_rows(spark_rows(live), spark_rows(want))
+def test_live_counts_survive_a_batch_that_failed_before_its_marker(spark, odd, tmp_path, monkeypatch):
+    first, second = _halves(spark, odd)
+    topic, events, counts, chk = (str(tmp_path / n) for n in ("topic", "events", "counts", "chk"))
+
+    def run():
+        jobs.topic_to_tables(spark, topic, chk, events_dir=events, counts_dir=counts).awaitTermination()
+
+    def fail(*_):
+        raise RuntimeError("stopped before the marker")
+
+    first.write.parquet(topic)
+    with monkeypatch.context() as m:
+        m.setattr(jobs, "_mark", fail)
+        with pytest.raises(StreamingQueryException):
+            run()
+    run()
+    live = jobs.live_status_counts(spark, counts, "live_counts")
+    assert_same_rows(spark_rows(live), spark_rows(windows.status_window_counts(decode.vehicle_events(first))))
+    second.write.mode("append").parquet(topic)
+    run()
+    want = windows.status_window_counts(decode.vehicle_events(tables.messages(spark, odd)))
+    assert_same_rows(spark_rows(spark.table("live_counts")), spark_rows(want))
+
+
+def test_watermarked_counts_miss_only_late_reports_and_open_windows(spark, sf01):
+    got = {(r["_id"], r.window_start): r["count"] for r in streams.status_counts_watermarked(spark, sf01).collect()}
+    messages = tables.messages(spark, sf01)
+    reports = decode.vehicle_events(messages).where("event != 'remove'")
+    closed = messages.agg(F.max("timestamp") - F.expr("INTERVAL 10 SECONDS")).first()[0]
+    late = health.late_messages(messages).select("partition", "offset")
+    on_time = windows.status_window_counts(reports.join(late, ["partition", "offset"], "left_anti"))
+    every = {(r["_id"], r.window_start): r["count"]
+             for r in windows.status_window_counts(reports).where(F.col("window_end") <= closed).collect()}
+    least = {(r["_id"], r.window_start): r["count"]
+             for r in on_time.where(F.col("window_end") <= closed).collect()}
+    assert set(least) <= set(got) <= set(every)
+    assert all(least.get(k, 0) <= n <= every[k] for k, n in got.items())
 
 
 def test_frame_captures_stream_restart(spark, tmp_path):
@@ -82,23 +109,12 @@ def test_frame_captures_stream_restart(spark, tmp_path):
 
 
 def test_watermark_drops_too_late_rows(spark, tmp_path):
-    # made-up reports: four micro-batches of (status, seconds)
-    base = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    batches = [[("a", 5), ("b", 20)], [("a", 100)], [("a", 130)], [("b", 6)]]
-    events = str(tmp_path / "events")
-    cols = [f.name for f in jobs.EVENTS_STORED.fields]
-    for i, b in enumerate(batches):
-        rows = [{c: None for c in cols} | {"partition": 0, "offset": i * 10 + j, "pos": 0, "event": "update",
-                                          "current_status": s, "timestamp": base + dt.timedelta(seconds=t),
-                                          "batch_id": i} for j, (s, t) in enumerate(b)]
-        spark.createDataFrame(rows, jobs.EVENTS_STORED).drop("event_date", "batch_id") \
-            .write.mode("append").parquet(f"{events}/event_date=2024-01-01/batch_id={i}")
-    out = str(tmp_path / "out")
-    jobs.status_counts_watermarked(spark, events, out, str(tmp_path / "chk"), max_files_per_trigger=1) \
-        .awaitTermination()
-    got = spark.read.parquet(out).where("_id = 'b' AND window_start = '2024-01-01 00:00:00'").collect()
-    assert [r["count"] for r in got] == [1]
-    jobs.status_counts(spark, events, str(tmp_path / "chk2"), "late_complete",
-                       max_files_per_trigger=1).awaitTermination()
-    full = spark.table("late_complete").where("_id = 'b' AND window_start = '2024-01-01 00:00:00'").collect()
-    assert [r["count"] for r in full] == [2]
+    topic, out, chk = (str(tmp_path / n) for n in ("topic", "out", "chk"))
+    # made-up reports that arrive in four parts, one of them twice and the last one late
+    parts = [[(0, 5, "S"), (1, 20, "T"), (1, 20, "T")], [(2, 100, "S")], [(3, 130, "S")], [(4, 6, "T")]]
+    for part in parts:
+        feed = [(o, t, golden.envelope("update", golden.resource("A", s))) for o, t, s in part]
+        golden.messages(spark, feed).write.mode("append").parquet(topic)
+        jobs.status_counts_watermarked(spark, topic, out, chk).awaitTermination()
+    got = spark.read.parquet(out).where("_id = 'IN_TRANSIT_TO'").collect()
+    assert sorted((golden.secs(r.window_start), r["count"]) for r in got) == [(0, 1), (15, 1)]
