@@ -26,7 +26,7 @@ from fleetstream import schemas
 from fleetstream.functions.json_text import STRICT, json_object, string_value
 from fleetstream.functions.text import is_utf8, utf8_text
 
-# The event names the decoder turns into reports; others are dropped.
+# The event names the decoder turns into reports by default; others are dropped.
 EVENT_KINDS = ("reset", "update", "remove")
 
 RECORD_KEY = ["partition", "offset"]
@@ -89,10 +89,8 @@ def _one_object(data: Column, element: T.StructType) -> Column:
 def resource_array(event: Column, data: Column, element: T.StructType,
                kinds: Iterable[str] = EVENT_KINDS) -> Column:
     """Array of resources for one record: a snapshot's elements, or the one
-    resource of an update or removal; null for other events and for kinds
-    not asked for."""
-    kinds = set(kinds)
-    single = [k for k in ("update", "remove") if k in kinds]
+    resource of an update or removal; null for events not among ``kinds``."""
+    single = sorted(set(kinds) - {"reset"})
     out = F.when(F.lit("reset" in kinds) & (event == "reset"), _object_elements(data, element))
     if single:
         out = out.when(event.isin(*single), F.array(_one_object(data, element)))
@@ -121,8 +119,11 @@ def decode_reports(messages: DataFrame, kinds: Iterable[str] = EVENT_KINDS,
     locate a record (the topic partition and offset by default) and are
     carried through in place of ``partition, offset``. Repeated copies of
     one record give repeated rows; use :func:`vehicle_events` to drop them.
+
+    ``kinds`` names the events to decode. A name other than ``reset`` and
+    ``remove`` is decoded like an update, so ``(*EVENT_KINDS, "add")`` also
+    reads vehicles that a feed announces with ``add``.
     """
-    kinds = [k for k in kinds if k in EVENT_KINDS]
     position = list(position)
     env = with_envelope(messages.select(*position, "timestamp", "value"))
     r = _exploded(env, schemas.RESOURCE, kinds)
@@ -242,18 +243,16 @@ def removal_tombstones(envelopes: DataFrame) -> DataFrame:
                       string_value(r["id"]).alias("_id"), string_value(r["type"]).alias("type"))
 
 
-def flatten_resource(resets: DataFrame, updates: DataFrame, removals: DataFrame) -> DataFrame:
-    """Resource rows of snapshots, updates and removals together, duplicates
-    kept, members as JSON text (null for tombstones)."""
-    cols = ["partition", "offset", "pos", "timestamp", "event", "_id", "type",
-            "attributes", "links", "relationships"]
-    r = resets.withColumn("event", F.lit("reset"))
-    u = updates.withColumn("event", F.lit("update")).withColumn("pos", F.lit(0))
-    t = (removals.withColumn("pos", F.lit(0))
-         .withColumn("attributes", F.lit(None).cast("string"))
-         .withColumn("links", F.lit(None).cast("string"))
-         .withColumn("relationships", F.lit(None).cast("string")))
-    return r.select(*cols).unionByName(u.select(*cols)).unionByName(t.select(*cols))
+def flatten_resource(envelopes: DataFrame) -> DataFrame:
+    """Resource rows of snapshots, updates and removals together, members as
+    JSON text (null for tombstones). One pass: every record's resources come
+    from a single explode. Copies of a record give repeated rows."""
+    live = F.col("event") != "remove"
+    rid, rtype, *members = _text_resource_cols()
+    names = ("attributes", "links", "relationships")
+    return _exploded(envelopes, schemas.RESOURCE_TEXT).select(
+        "partition", "offset", F.col("pos").cast("int").alias("pos"), "timestamp", "event", rid, rtype,
+        *[F.when(live, m).alias(n) for m, n in zip(members, names)])
 
 
 def parse_attributes(resources: DataFrame) -> DataFrame:

@@ -100,6 +100,27 @@ def stale_vehicles(state: DataFrame, as_of, max_age_s: int = 600) -> DataFrame:
                     "from_snapshot", "route", "current_status"))
 
 
+def dropped_adds(snapshot: DataFrame, reports: DataFrame) -> DataFrame:
+    """What ignoring ``add`` events costs: per vehicle with add reports, their
+    number and last time, when the row that the map shows was reported, and
+    whether the last add would replace that row if it acted as an update.
+
+    ``reports`` are decoded with ``add`` among the event kinds and hold every
+    record once. One aggregation per vehicle, partial in every task."""
+    rows = candidates(snapshot, reports)
+    added = (F.col("_rank") == 1) & (F.col("event") == "add")
+    order = _order("_rank")
+    per_vehicle = rows.groupBy("_id").agg(
+        F.count(F.when(added, 1)).alias("adds"),
+        F.max(F.when(added, order)).alias("add"),
+        F.max(F.when(~added, order)).alias("shown"),
+        F.max_by(F.struct("event", "timestamp"), F.when(~added, order)).alias("top"))
+    return per_vehicle.where("adds > 0").select(
+        "_id", "adds", F.col("add.timestamp").alias("last_add_at"),
+        F.when(F.col("top.event") != "remove", F.col("top.timestamp")).alias("shown_at"),
+        (F.col("shown").isNull() | (F.col("add") > F.col("shown"))).alias("changes_map"))
+
+
 def zombie_vehicles(reports: DataFrame) -> DataFrame:
     """Vehicles the as-coded job would still show although the feed removed
     them. Its state is the last non-removal report of each vehicle (it

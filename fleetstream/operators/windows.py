@@ -118,6 +118,25 @@ def latest_status_stats(published: DataFrame) -> DataFrame:
             .select("_id", "r.window_start", "r.window_end", "r.count", "r.tick_id"))
 
 
+def board_history(published: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The board as it stood after every tick: per status the row published
+    last, and the tick (``set_by``) that published it.
+
+    Ticks are numbered in order, and a published row is repeated for every tick
+    up to the status's next one. The numbering is a single ordered pass over
+    the ticks, whose number follows the covered time, not the data volume."""
+    order = Window.orderBy("tick_at", "tick_id")
+    numbered = ticks.select("tick_id", "tick_at", F.row_number().over(order).alias("n"),
+                            F.count(F.lit(1)).over(order.rowsBetween(Window.unboundedPreceding,
+                                                                     Window.unboundedFollowing)).alias("last"))
+    until = F.coalesce(F.lead("n").over(Window.partitionBy("_id").orderBy("n")) - 1, F.col("last"))
+    rows = (published.drop("tick_at").join(numbered, "tick_id").withColumn("until", until)
+            .select(F.col("tick_id").alias("set_by"), "_id", "window_start", "window_end", "count",
+                    F.explode(F.sequence(F.col("n").cast("long"), F.col("until").cast("long"))).alias("n")))
+    return (rows.join(numbered.select("tick_id", "tick_at", F.col("n").cast("long").alias("n")), "n")
+            .select("tick_id", "tick_at", "_id", "window_start", "window_end", "count", "set_by"))
+
+
 def status_change_feed(published: DataFrame) -> DataFrame:
     """One change per published board row: insert for a status's first row,
     replace afterwards. The board holds one row per status, so each status's

@@ -52,38 +52,36 @@ def removal_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _resources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    # snapshots, updates and removals are three branches over one parse
-    env = sinks.materialize(decode.parse_envelope(tables.messages(spark, tables_dir)), "envelopes")
-    return decode.flatten_resource(decode.explode_reset(env), decode.parse_update(env),
-                                   decode.removal_tombstones(env))
+    msgs = tables.messages(spark, tables_dir).select("partition", "offset", "timestamp", "value")
+    return decode.flatten_resource(decode.with_envelope(msgs))
 
 
+# Record copies are dropped last, when only the result's own columns are left to shuffle.
+
 def flatten_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _resources(spark, tables_dir)
+    return decode.drop_record_copies(_resources(spark, tables_dir))
 
 
 def parse_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.parse_attributes(_resources(spark, tables_dir))
+    return decode.drop_record_copies(decode.parse_attributes(_resources(spark, tables_dir)))
 
 
 def relationship_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.relationship_ids(_resources(spark, tables_dir))
+    return decode.drop_record_copies(decode.relationship_ids(_resources(spark, tables_dir)))
 
 
 def vehicle_coordinates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.vehicle_coordinates(decode.parse_attributes(_resources(spark, tables_dir)))
+    return decode.drop_record_copies(
+        decode.vehicle_coordinates(decode.parse_attributes(_resources(spark, tables_dir))))
 
 
 def union_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot, update and removal reports concatenated, duplicates kept.
+    """Snapshot, update and removal reports together, duplicates kept.
 
-    The topic is decoded once and stored; the three parts are then cheap
-    filtered scans of that copy rather than three decodes."""
-    cols = ["partition", "offset", "pos", "timestamp", "event", "_id", "current_status",
-            "latitude", "longitude"]
-    ev = sinks.materialize(decode.vehicle_events(tables.messages(spark, tables_dir)).select(*cols), "events")
-    part = [ev.where(F.col("event") == k) for k in decode.EVENT_KINDS]
-    return decode.union_events(*part)
+    One decode yields all three kinds, so nothing needs to be concatenated;
+    :func:`decode.union_events` joins report sets that were decoded apart."""
+    return decode.vehicle_events(tables.messages(spark, tables_dir)).select(
+        "partition", "offset", "pos", "timestamp", "event", "_id", "current_status", "latitude", "longitude")
 
 
 def malformed_message_quarantine(spark: SparkSession, tables_dir: str,
@@ -212,6 +210,26 @@ SELECT "partition", "offset", pos, "timestamp", event, _id, type,
 FROM f
 """
 
+def _member(name: str) -> str:
+    return (f"CASE WHEN event <> 'remove' AND json_type(res, '$.{name}') <> 'NULL' "
+            f"THEN CAST(json_extract(res, '$.{name}') AS VARCHAR) END AS {name}")
+
+
+FLATTEN_RESOURCE_SQL = f"""
+WITH e AS ({ENVELOPES_SQL}),
+r AS (
+  SELECT "partition", "offset", CAST(i AS INTEGER) AS pos, "timestamp", event,
+         json_extract(data, '$[' || i || ']') AS res
+  FROM (SELECT *, unnest(range(CAST(json_array_length(data) AS BIGINT))) AS i
+        FROM e WHERE event = 'reset' AND json_type(data) = 'ARRAY')
+  UNION ALL
+  SELECT "partition", "offset", 0, "timestamp", event, data FROM e WHERE event IN ('update', 'remove')
+)
+SELECT "partition", "offset", pos, "timestamp", event, {_str('$.id')} AS _id, {_str('$.type')} AS type,
+       {_member('attributes')}, {_member('links')}, {_member('relationships')}
+FROM r WHERE event <> 'reset' OR json_type(res) = 'OBJECT'
+"""
+
 _EV = f"({VEHICLE_EVENTS_SQL})"
 
 VEHICLE_EVENTS_COMPAT_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetstream.operators import decode, framing
 from fleetstream.session import new_work_dir
-from fleetstream.sources import sinks, tables
+from fleetstream.sources import tables
 
 
 def nonempty_feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,10 +53,12 @@ def write_topic(records: DataFrame, topic_dir: str) -> DataFrame:
 
 def frame_capture_to_topic(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whole client job: frame captured lines into keyed envelope messages
-    on the topic folder and set rejected lines aside with their reason."""
+    on the topic folder and set rejected lines aside with their reason. Both
+    have a folder per capture; framing a capture again replaces only its own."""
     root = out_dir or new_work_dir(spark, "framing")
     records, rejects = framing.frame(tables.lines(spark, tables_dir))
-    sinks.write_table(rejects, f"{root}/quarantine")
+    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("capture_id").parquet(f"{root}/quarantine"))
     return write_topic(records, f"{root}/topic")
 
 

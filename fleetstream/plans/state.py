@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators import dashboard, decode, state
-from fleetstream.plans.decoding import ENVELOPES_SQL, VEHICLE_EVENTS_SQL
+from fleetstream.plans.decoding import ENVELOPES_SQL, ENVELOPES_SQL, VEHICLE_EVENTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import sinks, tables
 
@@ -63,10 +63,11 @@ def state_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def vehicle_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every change the vehicle table undergoes, written append-only."""
+    """Every change the vehicle table undergoes, written append-only: a later
+    run into the same ``out_dir`` adds the changes of new reports."""
     events = sinks.materialize(decode.vehicle_events(tables.messages(spark, tables_dir)), "events")
     feed = state.vehicle_change_feed(tables.snapshot(spark, tables_dir), events)
-    return sinks.write_and_read(feed, out_dir or new_work_dir(spark, "vehicle_changes"))
+    return sinks.append_new(feed, out_dir or new_work_dir(spark, "vehicle_changes"), decode.REPORT_KEY)
 
 
 def reset_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,6 +79,13 @@ def reset_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.reset_survivors(tables.snapshot(spark, tables_dir), events, resets)
 
 
+def dropped_adds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose ``add`` events the decoder ignores, and whether the map
+    would differ if it read them."""
+    reports = decode.decode_reports(tables.messages(spark, tables_dir), (*decode.EVENT_KINDS, "add"))
+    return state.dropped_adds(tables.snapshot(spark, tables_dir), decode.drop_record_copies(reports))
+
+
 def map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.map_points(_current(spark, tables_dir))
 
@@ -133,6 +141,24 @@ QUALIFY row_number() OVER (PARTITION BY _id ORDER BY _rank DESC, {_FEED_ORDER_DE
 
 SNAPSHOT_PLUS_CHANGES_SQL = f"SELECT {_STATE_COLS} FROM ({_winners_sql()}) WHERE event <> 'remove'"
 
+DROPPED_ADDS_SQL = f"""
+WITH a AS (
+  SELECT json_extract_string(data, '$.id') AS _id, "timestamp", "partition", "offset"
+  FROM ({ENVELOPES_SQL}) WHERE event = 'add' AND json_type(data, '$.id') = 'VARCHAR'
+),
+n AS (SELECT _id, count(*) AS adds FROM a GROUP BY _id),
+last_add AS (
+  SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY _id ORDER BY "timestamp" DESC, "partition" DESC,
+                                             "offset" DESC) = 1
+)
+SELECT _id, n.adds, a."timestamp" AS last_add_at, s."timestamp" AS shown_at,
+       l._id IS NULL OR a."timestamp" > l."timestamp"
+       OR (a."timestamp" = l."timestamp" AND (a."partition" > l."partition"
+           OR (a."partition" = l."partition" AND a."offset" > l."offset"))) AS changes_map
+FROM last_add a JOIN n USING (_id) LEFT JOIN ({LATEST_VEHICLES_SQL}) l USING (_id)
+LEFT JOIN ({SNAPSHOT_PLUS_CHANGES_SQL}) s USING (_id)
+"""
+
 STATE_AS_OF_SQL = f"""
 SELECT _id, "timestamp", event, current_status, latitude, longitude, route, stop, trip
 FROM ({_winners_sql('"timestamp" <= TIMESTAMPTZ \'2024-03-05 08:00:00+00\'')}) WHERE event <> 'remove'

@@ -13,15 +13,20 @@ from fleetstream.sources import sinks, tables
 AS_OF = "2024-03-05 08:00:00"
 
 
-def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return windows.status_window_counts(decode.vehicle_events(tables.messages(spark, tables_dir)))
+def _counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Window counts; with ``as_of``, complete for windows closed by then only.
+    Such windows hold no later record, so the scan skips those."""
+    msgs = tables.messages(spark, tables_dir)
+    if as_of is not None:
+        msgs = msgs.where(F.col("timestamp") < windows.instant(as_of))
+    return windows.status_window_counts(decode.vehicle_events(msgs))
 
 
-def _stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_counts(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Window counts stored once, for jobs that read them in several
     branches (latest window, ticks). The counts are small: statuses times
     windows of the covered time span."""
-    return sinks.materialize(_counts(spark, tables_dir), "status_window_counts")
+    return sinks.materialize(_counts(spark, tables_dir, as_of), "status_window_counts")
 
 
 def status_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,15 +64,15 @@ def report_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_windows(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return windows.closed_windows(_counts(spark, tables_dir), as_of)
+    return windows.closed_windows(_counts(spark, tables_dir, as_of), as_of)
 
 
 def latest_window(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return windows.latest_window(_counts(spark, tables_dir), as_of)
+    return windows.latest_window(_counts(spark, tables_dir, as_of), as_of)
 
 
 def latest_window_counts(spark: SparkSession, tables_dir: str, as_of=AS_OF) -> DataFrame:
-    return windows.latest_window_counts(_stored_counts(spark, tables_dir), as_of)
+    return windows.latest_window_counts(_stored_counts(spark, tables_dir, as_of), as_of)
 
 
 def stats_at_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,14 +84,20 @@ def latest_status_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return windows.latest_status_stats(stats_at_ticks(spark, tables_dir))
 
 
+def board_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The board as it stood after every tick, for replaying the chart."""
+    return windows.board_history(stats_at_ticks(spark, tables_dir), tables.ticks(spark, tables_dir))
+
+
 def _board(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.materialize(latest_status_stats(spark, tables_dir), "board")
 
 
 def status_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Board change events, written as an append-only table."""
+    """Board change events, written as an append-only table: a later run into
+    the same ``out_dir`` adds the changes of new ticks."""
     feed = windows.status_change_feed(stats_at_ticks(spark, tables_dir))
-    return sinks.write_and_read(feed, out_dir or new_work_dir(spark, "status_changes"))
+    return sinks.append_new(feed, out_dir or new_work_dir(spark, "status_changes"), ["tick_id", "_id"])
 
 
 def status_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,6 +229,14 @@ SELECT _id, window_start, window_end, "count", tick_id FROM ({STATS_AT_TICKS_SQL
 QUALIFY row_number() OVER (PARTITION BY _id ORDER BY tick_at DESC, tick_id DESC) = 1
 """
 
+BOARD_HISTORY_SQL = f"""
+WITH t AS (SELECT tick_id, tick_at, row_number() OVER (ORDER BY tick_at, tick_id) AS n FROM publish_ticks),
+s AS (SELECT p.*, t.n FROM ({STATS_AT_TICKS_SQL}) p JOIN t USING (tick_id))
+SELECT t.tick_id, t.tick_at, s._id, s.window_start, s.window_end, s."count", s.tick_id AS set_by
+FROM t JOIN s ON s.n <= t.n
+QUALIFY row_number() OVER (PARTITION BY t.tick_id, s._id ORDER BY s.n DESC) = 1
+"""
+
 PUBLISH_STATUS_BOARD_SQL = LATEST_STATUS_STATS_SQL
 
 STATUS_CHART_SERIES_SQL = f'SELECT _id AS x, "count" AS y FROM ({LATEST_STATUS_STATS_SQL})'

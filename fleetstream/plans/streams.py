@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
 from fleetstream.plans.state import SNAPSHOT_PLUS_CHANGES_SQL
-from fleetstream.plans.status import LATEST_STATUS_STATS_SQL, STATUS_WINDOW_COUNTS_SQL
+from fleetstream.plans.status import STATUS_WINDOW_COUNTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import tables
 from fleetstream.sources.topic import TOPIC_COLUMNS
@@ -107,17 +107,14 @@ def status_counts_watermarked(spark: SparkSession, tables_dir: str, delay: str =
         .parquet(out)
 
 
-def publish_status_board_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Board publication driven by timer firings arriving as a stream.
-
-    Replays the recorded firings; in live use the same job runs on a
-    processing-time trigger every 15 seconds with the wall clock as as-of."""
+def publish_status_board_stream(spark: SparkSession, tables_dir: str, every: str = "15 seconds",
+                                firings: int = 2) -> DataFrame:
+    """Publish the status board by the clock: the job decodes the topic, then
+    the board is published ``every`` so often and stops after some firings."""
     root = new_work_dir(spark, "streams/board")
     name = _live_counts(spark, tables_dir, root)
-    ticks_dir = f"{root}/ticks"
-    tables.ticks(spark, tables_dir).write.parquet(ticks_dir)
-    q = jobs.publish_board(spark, ticks_dir, lambda: spark.table(name), f"{root}/board", f"{root}/chk/board")
-    q.awaitTermination()
+    jobs.stop_after(jobs.publish_board(spark, lambda: spark.table(name), f"{root}/board", f"{root}/chk/board", every),
+                    firings)
     return jobs.read_board(spark, f"{root}/board")
 
 
@@ -149,5 +146,3 @@ FROM ({SNAPSHOT_PLUS_CHANGES_SQL})
 """
 
 STATUS_COUNTS_STREAM_SQL = STATUS_WINDOW_COUNTS_SQL
-
-PUBLISH_STATUS_BOARD_STREAM_SQL = LATEST_STATUS_STATS_SQL

@@ -38,6 +38,20 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return out.select(*[c.name for c in schema.fields])
 
 
+def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+    """Append the rows of ``df`` whose ``key`` (nulls are equal) the table at
+    ``path`` doesn't hold yet, and return the whole table. Stored rows never
+    change, so a reader can follow the table from where it stopped."""
+    spark, schema = df.sparkSession, df.schema
+    if path_exists(spark, path):
+        stored = (spark.read.schema(schema).parquet(path)
+                  .select(*[F.col(k).alias(f"__stored_{k}") for k in key]))
+        same = [F.col(k).eqNullSafe(F.col(f"__stored_{k}")) for k in key]
+        df = df.join(stored, same, "left_anti")
+    df.write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Store ``df`` once as Parquet below the work root and return it read
     back.

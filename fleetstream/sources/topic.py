@@ -8,7 +8,6 @@ connector on the classpath; folders work with Spark alone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetstream import schemas
 
@@ -30,28 +29,3 @@ def read_topic_stream(spark: SparkSession, folder: str | None = None,
     if max_files_per_trigger:
         src = src.option("maxFilesPerTrigger", max_files_per_trigger)
     return src.parquet(folder)
-
-
-def write_topic_kafka(records: DataFrame, kafka: dict[str, str]) -> None:
-    """Publish (key, value) records to Kafka in one batch write."""
-    w = records.select("key", "value").write.format("kafka")
-    for k, v in kafka.items():
-        w = w.option(k, v)
-    w.save()
-
-
-def merge_upsert(rows: DataFrame, table: str, key: str = "_id") -> None:
-    """Upsert ``rows`` into a catalog table that supports ``MERGE`` (a table
-    format such as Delta Lake or Iceberg), replacing whole rows by a
-    null-safe key match; removals (event ``remove``) delete the row.
-
-    Plain Parquet tables do not support ``MERGE``; use the per-batch upsert
-    log in :mod:`fleetstream.sources.sinks` for those."""
-    src = rows.alias("src")
-    cond = F.col(f"{table}.{key}").eqNullSafe(F.col(f"src.{key}"))
-    removed = F.col("src.event") == "remove"
-    (src.mergeInto(table, cond).withSchemaEvolution()
-     .whenMatched(removed).delete()
-     .whenMatched().updateAll()
-     .whenNotMatched(~removed).insertAll()
-     .merge())

@@ -17,8 +17,8 @@
     windows, which are appended once final; later reports are dropped.
 
 ``publish_board``
-    On every timer firing, publishes the latest closed window's counts to the
-    status board (an upsert table keyed by status).
+    Every 15 seconds by the clock, publishes the latest closed window's counts
+    to the status board (an upsert table keyed by status).
 
 ``frame_captures``
     Frames captured lines arriving as files, each capture whole in one file,
@@ -29,11 +29,13 @@ Every query takes a checkpoint location; a restart resumes from it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream import schemas
 from fleetstream.functions.text import utc_date
@@ -211,35 +213,42 @@ def status_counts_watermarked(spark: SparkSession, topic_dir: str | None, out_di
 
 # --- board publication ----------------------------------------------------
 
-def publish_board(spark: SparkSession, ticks_dir: str, counts: Callable[[], DataFrame],
-                  board_dir: str, checkpoint: str, available_now: bool = True,
-                  processing_time: str | None = None, use_wall_clock: bool = False):
-    """Publish the latest closed window to the board on every timer firing.
+BOARD_LOG = ("tick_id bigint, tick_at timestamp, _id string, window_start timestamp, window_end timestamp, "
+             "count bigint, batch_id bigint")
 
-    Timer firings arrive as a stream of (tick_id, tick_at) rows: a ``rate``
-    source in live use (with ``use_wall_clock``, a batch's as-of instant is
-    the processing time) or recorded firings when replaying. ``counts``
-    returns the current status counts (for example the table of
-    :func:`live_status_counts`). Each batch upserts one folder per tick, so a
-    replayed batch writes the same board."""
-    ticks = spark.readStream.schema(schemas.PUBLISH_TICKS).parquet(ticks_dir)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        b = batch
-        if use_wall_clock:
-            b = b.withColumn("tick_at", F.current_timestamp())
-        published = windows.stats_at_ticks(counts(), b)
-        sinks.write_batch(published, f"{board_dir}/log", batch_id)
+def publish_board(spark: SparkSession, counts: Callable[[], DataFrame], board_dir: str, checkpoint: str,
+                  every: str = "15 seconds"):
+    """Publish the latest window closed by now to the board, ``every`` so often.
 
-    w = ticks.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    return _trigger(w, available_now, processing_time).start()
+    A ``rate`` source gives the processing-time trigger something to fire on;
+    its rows aren't used. ``counts`` returns the current status counts (for
+    example the table of :func:`live_status_counts`). Every firing is one
+    batch with a folder of its own, so a batch that is run again replaces
+    what it published."""
+    clock = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+
+    def each_batch(_: DataFrame, batch_id: int) -> None:
+        now = dt.datetime.now(dt.timezone.utc)
+        tick = spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("tick_id"),
+                                     windows.instant(now).alias("tick_at"))
+        sinks.write_batch(windows.stats_at_ticks(counts(), tick), f"{board_dir}/log", batch_id)
+
+    w = clock.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    return _trigger(w, False, every).start()
+
+
+def stop_after(query: StreamingQuery, batches: int) -> None:
+    """Let a stream finish ``batches`` batches, then stop it."""
+    while not query.awaitTermination(1):
+        done = query.lastProgress
+        if done and done["batchId"] >= batches - 1:
+            query.stop()
 
 
 def read_board(spark: SparkSession, board_dir: str) -> DataFrame:
     """The status board: the latest published row per status."""
-    rows = spark.read.schema(
-        "tick_id bigint, tick_at timestamp, _id string, window_start timestamp, window_end timestamp, "
-        "count bigint, batch_id bigint").parquet(f"{board_dir}/log")
+    rows = spark.read.schema(BOARD_LOG).parquet(f"{board_dir}/log")
     return windows.latest_status_stats(rows.drop("batch_id"))
 
 

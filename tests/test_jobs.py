@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 
 from conftest import assert_same_rows, spark_rows
 from fleetstream.operators import state as state_ops
-from fleetstream.plans import framing, pipelines, state, status
+from fleetstream.plans import decoding, framing, pipelines, state, status
+from fleetstream.sources import sinks
 
 
 def test_framing_rerun_writes_no_duplicates(spark, sf01, tmp_path):
@@ -31,3 +32,25 @@ def test_dashboard_writes_every_dataset(spark, sf01, tmp_path):
     assert_same_rows(spark_rows(chart), spark_rows(status.status_chart_series(spark, sf01)))
     events = pq.read_table(f"{out}/events")
     assert "event_date" in events.column_names
+
+
+def test_append_new_keeps_stored_rows_and_adds_only_new_keys(spark, tmp_path):
+    path, key = str(tmp_path / "feed"), ["tick", "_id"]
+    schema = "tick long, _id string, n long"
+    first = spark.createDataFrame([(1, None, 1), (1, "a", 2)], schema)
+    second = spark.createDataFrame([(1, None, 9), (1, "a", 9), (2, "a", 3)], schema)
+    sinks.append_new(first, path, key)
+    stored = sinks.append_new(second, path, key)
+    assert sorted((r.tick, r["_id"] or "", r.n) for r in stored.collect()) == [(1, "", 1), (1, "a", 2), (2, "a", 3)]
+
+
+def test_closed_windows_read_only_records_before_the_instant(spark, sf001, capsys):
+    status.closed_windows(spark, sf001).explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(scans) == 1 and "LessThan(timestamp" in scans[0]
+
+
+def test_resources_come_from_one_scan(spark, sf001, capsys):
+    for job in (decoding.flatten_resource, decoding.parse_attributes, decoding.union_events):
+        job(spark, sf001).explain("formatted")
+        assert capsys.readouterr().out.count("ReadSchema") == 1

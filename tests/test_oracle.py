@@ -22,6 +22,7 @@ CASES = [
     (decoding.union_events, decoding.UNION_EVENTS_SQL, TOPIC),
     (decoding.removal_tombstones, decoding.REMOVAL_TOMBSTONES_SQL, TOPIC),
     (decoding.parse_attributes, decoding.PARSE_ATTRIBUTES_SQL, TOPIC),
+    (decoding.flatten_resource, decoding.FLATTEN_RESOURCE_SQL, TOPIC),
     (decoding.relationship_ids, decoding.RELATIONSHIP_IDS_SQL, TOPIC),
     (decoding.vehicle_coordinates, decoding.VEHICLE_COORDINATES_SQL, TOPIC),
     (decoding.dedup_messages, decoding.DEDUP_MESSAGES_SQL, TOPIC),
@@ -44,6 +45,7 @@ CASES = [
     (status.latest_window_counts, status.LATEST_WINDOW_COUNTS_SQL, TOPIC),
     (status.stats_at_ticks, status.STATS_AT_TICKS_SQL, TOPIC_TICKS),
     (status.latest_status_stats, status.LATEST_STATUS_STATS_SQL, TOPIC_TICKS),
+    (status.board_history, status.BOARD_HISTORY_SQL, TOPIC_TICKS),
     (status.publish_status_board, status.PUBLISH_STATUS_BOARD_SQL, TOPIC_TICKS),
     (status.status_chart_series, status.STATUS_CHART_SERIES_SQL, TOPIC_TICKS),
     (status.board_mixed_windows, status.BOARD_MIXED_WINDOWS_SQL, TOPIC_TICKS),
@@ -55,6 +57,7 @@ CASES = [
     (state.state_as_of, state.STATE_AS_OF_SQL, TOPIC_SNAP),
     (state.stale_vehicles, state.STALE_VEHICLES_SQL, TOPIC_SNAP),
     (state.state_compaction, state.STATE_COMPACTION_SQL, TOPIC_SNAP),
+    (state.dropped_adds, state.DROPPED_ADDS_SQL, TOPIC_SNAP),
     (state.map_points, state.MAP_POINTS_SQL, TOPIC_SNAP),
     (state.reset_survivors, state.RESET_SURVIVORS_SQL, TOPIC_SNAP),
     (state.highlight_status, state.HIGHLIGHT_STATUS_SQL, TOPIC_SNAP),
@@ -78,7 +81,6 @@ CASES = [
     (streams.vehicle_events_table_stream, streams.VEHICLE_EVENTS_TABLE_STREAM_SQL, TOPIC),
     (streams.vehicle_upsert_stream, streams.VEHICLE_UPSERT_STREAM_SQL, TOPIC_SNAP),
     (streams.status_counts_stream, streams.STATUS_COUNTS_STREAM_SQL, TOPIC),
-    (streams.publish_status_board_stream, streams.PUBLISH_STATUS_BOARD_STREAM_SQL, TOPIC_TICKS),
 ]
 
 

@@ -118,3 +118,17 @@ def test_watermark_drops_too_late_rows(spark, tmp_path):
         jobs.status_counts_watermarked(spark, topic, out, chk).awaitTermination()
     got = spark.read.parquet(out).where("_id = 'IN_TRANSIT_TO'").collect()
     assert sorted((golden.secs(r.window_start), r["count"]) for r in got) == [(0, 1), (15, 1)]
+
+
+def test_every_firing_publishes_the_latest_closed_window(spark, odd, tmp_path):
+    counts = windows.status_window_counts(decode.vehicle_events(tables.messages(spark, odd))).checkpoint()
+    board = str(tmp_path / "board")
+    jobs.stop_after(jobs.publish_board(spark, lambda: counts, board, str(tmp_path / "chk"), "2 seconds"), 2)
+    log = spark.read.schema(jobs.BOARD_LOG).parquet(f"{board}/log")
+    want = sorted(spark_rows(windows.latest_window_counts(counts, dt.datetime.now(dt.timezone.utc))), key=str)
+    for firing in (0, 1):
+        got = log.where(F.col("tick_id") == firing).select("_id", "window_start", "window_end", "count")
+        assert sorted(spark_rows(got), key=str) == want
+    ticks = [r.tick_at for r in log.select("tick_id", "tick_at").distinct().orderBy("tick_id").collect()]
+    assert ticks[0] < ticks[1]
+    assert jobs.read_board(spark, board).select("tick_id").distinct().count() == 1
