@@ -9,8 +9,9 @@ of every bucket forms a small summary that is scanned across buckets and
 joined back. The largest single task then holds one bucket of one key, not
 the whole key.
 
-The summary is taken from the windowed rows themselves, so the input is
-shuffled once and Spark reuses that shuffle for both branches.
+The scanned rows are stored once in the shared work folder. The summary and the
+result both read that copy, so the input is read, shuffled and sorted once, and
+a lost executor costs no new scan. Calling a helper therefore starts a job.
 
 Keys must be non-null (filter or coalesce them first). ``bucket`` is a
 column expression that must be non-decreasing along the order within a key,
@@ -24,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetstream.sources.sinks import materialize
+
 _B = "__bucket"
 
 
@@ -56,6 +59,7 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d, w = _windowed(df, keys, order, bucket)
     d = (d.withColumn("__lag", F.lag(payload).over(w))
           .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull()))
+    d = materialize(d, "ordered_scan")
     wb = Window.partitionBy(*keys).orderBy(_B)
     summary = d.where("__is_last").select(*keys, _B, payload.alias("__last"))
     carry = _carry(summary, keys, F.lag("__last").over(wb), "__carry")
@@ -73,6 +77,7 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d, w = _windowed(df, keys, order, bucket)
     d = (d.withColumn("__lead", F.lead(payload).over(w))
           .withColumn("__is_first", F.lag(F.lit(1)).over(w).isNull()))
+    d = materialize(d, "ordered_scan")
     wb = Window.partitionBy(*keys).orderBy(_B)
     summary = d.where("__is_first").select(*keys, _B, payload.alias("__first"))
     carry = _carry(summary, keys, F.lead("__first").over(wb), "__carry")
@@ -89,6 +94,7 @@ def carry_forward(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     d = (d.withColumn("__within", F.last(value, ignorenulls=True).over(upto))
           .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull()))
+    d = materialize(d, "ordered_scan")
     wb = (Window.partitionBy(*keys).orderBy(_B)
           .rowsBetween(Window.unboundedPreceding, -1))
     summary = d.where("__is_last").select(*keys, _B, F.col("__within").alias("__last"))
@@ -113,6 +119,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d = (d.withColumn("__incl", agg(value).over(incl))
           .withColumn("__within", agg(value).over(incl if include_current else excl))
           .withColumn("__is_last", F.lead(F.lit(1)).over(w).isNull()))
+    d = materialize(d, "ordered_scan")
     wb = (Window.partitionBy(*keys).orderBy(_B)
           .rowsBetween(Window.unboundedPreceding, -1))
     summary = d.where("__is_last").select(*keys, _B, F.col("__incl").alias("__b"))

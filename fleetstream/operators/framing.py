@@ -93,7 +93,7 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
 
 def feed_running_volume(lines: DataFrame, bucket: int = LINE_BUCKET) -> DataFrame:
     """Running total of characters (not bytes) per capture along line_no."""
-    ne = nonempty_feed_lines(lines).withColumn("__len", F.char_length("line").cast("long"))
+    ne = nonempty_feed_lines(lines).select("capture_id", "line_no", F.char_length("line").cast("long").alias("__len"))
     out = scan.running_total(ne, ["capture_id"], ["line_no"], "__len",
                              scan.number_bucket(F.col("line_no"), bucket), "total_chars")
     return out.select("capture_id", "line_no", F.col("total_chars").cast("long"))

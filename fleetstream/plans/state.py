@@ -65,7 +65,7 @@ def state_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def vehicle_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every change the vehicle table undergoes, written append-only: a later
     run into the same ``out_dir`` adds the changes of new reports."""
-    events = sinks.materialize(decode.vehicle_events(tables.messages(spark, tables_dir)), "events")
+    events = decode.vehicle_events(tables.messages(spark, tables_dir))
     feed = state.vehicle_change_feed(tables.snapshot(spark, tables_dir), events)
     return sinks.append_new(feed, out_dir or new_work_dir(spark, "vehicle_changes"), decode.REPORT_KEY)
 
