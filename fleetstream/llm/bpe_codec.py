@@ -16,6 +16,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
@@ -114,7 +115,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFram
 
     @F.pandas_udf("array<int>")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([codec(tokenizer_path).encode(t) for t in texts], dtype=object)
+        # arrays, since a batch's ids as Python integers would take nine times the memory
+        return pd.Series([np.asarray(codec(tokenizer_path).encode(t), np.int32) for t in texts], dtype=object)
 
     return docs.withColumn("token_ids", ids(F.col(text)))
 
