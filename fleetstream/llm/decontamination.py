@@ -1,9 +1,11 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark texts and documents are cut into passages of WINDOW words. A
-randomised singular value decomposition of the benchmark passages' TF-IDF
-matrix, with frequencies counted over all documents, gives a latent space in
-which a passage is a short vector, even when words were exchanged or moved.
+Benchmark texts and documents are cut into passages of WINDOW words. The
+singular value decomposition of benchmark passages' TF-IDF matrix, with
+frequencies counted over all documents, gives a latent space in which a passage
+is a short vector, even when words were exchanged or moved. A space has as many
+dimensions as its passages need, so that each of them lies in it as a whole; a
+large benchmark has many small spaces, which one pass over the documents searches.
 Document passages whose cosine with a benchmark passage is high are
 candidates. A candidate is confirmed on the words themselves: by the longest
 common subsequence with the whole benchmark text, and for looser matches also
@@ -26,10 +28,8 @@ from fleetstream.llm.words import each_text, word_hashes
 WINDOW = 32
 STRIDE = 16
 BUCKET_BITS = 16
-#: dimensions of the latent space
-RANK = 128
-#: power iterations of the decomposition
-ITERATIONS = 2
+#: benchmark passages of one latent space, and so the most dimensions it can need
+SPACE_PASSAGES = 128
 MIN_COSINE = 0.5
 #: least cosine when what lies outside the latent space counts too; it rules out
 #: passages that share only common words with the benchmark
@@ -46,17 +46,25 @@ BLOCK_ITEMS = 4096
 
 
 @dataclass(frozen=True)
-class SearchSpace:
-    """``weights`` are inverse document frequencies by bucket, ``places[row[bucket]]``
-    a weighted bucket's place in the latent space, ``passages`` the benchmark passages in it
-    and ``items[owner[i]]`` the id and word hashes that passage ``i`` belongs to."""
+class LatentSpace:
+    """``places[row[bucket]]`` is a weighted bucket's place in the space, ``passages``
+    are the benchmark passages in it, of length one, and ``owner[i]`` is the number of
+    the benchmark text that passage ``i`` belongs to."""
 
-    weights: np.ndarray
     row: np.ndarray
     places: np.ndarray
     passages: np.ndarray
     owner: np.ndarray
+
+
+@dataclass(frozen=True)
+class SearchSpace:
+    """``weights`` are inverse document frequencies by bucket, ``items`` the ids and
+    word hashes of benchmark texts, and ``spaces`` hold all their passages."""
+
+    weights: np.ndarray
     items: list[tuple[int, np.ndarray]]
+    spaces: list[LatentSpace]
 
 
 def buckets(words: np.ndarray) -> np.ndarray:
@@ -102,64 +110,32 @@ def _passage_rows(words: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarr
     return out
 
 
-def _sparse_rows(texts: pd.Series, weights: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [r for words in each_text(texts) for r in _passage_rows(words, weights)]
-
-
-def latent_basis(benchmark: DataFrame, weights: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """The leading right singular vectors of the benchmark's passage matrix A.
-    ``row`` numbers the buckets that occur in it from 1; row 0 of the result is 0.
+def latent_space(passages: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray) -> LatentSpace:
+    """The space that the given passages span: each is its text's number, buckets and values."""
+    hit = np.unique(np.concatenate([at for _, at, _ in passages]))
+    matrix = np.zeros((len(passages), len(hit)))
+    for line, (_, at, values) in zip(matrix, passages):
+        line[np.searchsorted(hit, at)] = values
+    _, sizes, basis = np.linalg.svd(matrix, full_matrices=False)
+    basis = basis[sizes > 1e-6 * max(sizes[0], 1e-9)].T  # equal passages need no dimension of their own
+    row = np.zeros(1 << BUCKET_BITS, np.uint16)  # row 0 is for all other buckets
+    row[hit] = np.arange(1, len(hit) + 1)
+    places = np.vstack([np.zeros(basis.shape[1]), basis * weights[hit, None]])
+    return LatentSpace(row, places.astype(np.float32), (matrix @ basis).astype(np.float32),
+                       np.array([k for k, _, _ in passages]))
 
-    Each iteration multiplies a random basis by A'A where the passages are and
-    adds the products up in Spark, one row per bucket."""
-    basis = np.random.default_rng(3).standard_normal((int(row.max()) + 1, RANK), dtype=np.float32)
-    for _ in range(ITERATIONS + 1):
-        sent = benchmark.sparkSession.sparkContext.broadcast((row, basis, weights))
 
-        def products(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            rows, v, w = sent.value
-            total = np.zeros(v.shape)
-            for pdf in batches:
-                for at, values in _sparse_rows(pdf["text"], w):
-                    total[rows[at]] += np.outer(values, values @ v[rows[at]])
-            hit = np.flatnonzero(total.any(axis=1))
-            if len(hit):
-                yield pd.DataFrame({"row": hit.astype("int32"), "v": list(total[hit])})
-
-        sums = F.array(*[F.sum(F.col("v")[k]) for k in range(RANK)])
-        found = (benchmark.mapInPandas(products, "row int, v array<double>")
-                 .groupBy("row").agg(sums.alias("v")).toPandas())
-        z = np.zeros(basis.shape)
-        if len(found):
-            z[found["row"]] = np.stack(found["v"])
-        q = np.linalg.qr(z)[0]
-        basis = np.zeros(basis.shape, np.float32)
-        basis[:, :q.shape[1]] = q
-        basis[0] = 0
-        sent.unpersist()
-    return basis
-
-
-def _unit(x: np.ndarray) -> np.ndarray:
-    return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
+def search_space(benchmark: DataFrame, frequencies: np.ndarray, n_docs: int) -> SearchSpace:
+    """The latent spaces of one block of benchmark texts."""
+    rows = benchmark.collect()
+    return spanned([(r["item_id"], words.copy()) for r in rows for words in each_text([r["text"]]) if len(words)],
+                   np.log((1 + n_docs) / (1 + frequencies)).astype(np.float32))
 
 
-def search_space(benchmark: DataFrame, frequencies: np.ndarray, n_docs: int) -> SearchSpace:
-    """The latent space of one block of benchmark texts."""
-    weights = np.log((1 + n_docs) / (1 + frequencies)).astype(np.float32)
-    items = [(r["item_id"], words.copy()) for r in benchmark.collect() for words in each_text([r["text"]]) if len(words)]
-    hit = np.unique(np.concatenate([np.empty(0, np.int32), *[buckets(words) for _, words in items]]))
-    row = np.zeros(1 << BUCKET_BITS, np.int32)
-    row[hit] = np.arange(1, len(hit) + 1)
-    basis = latent_basis(benchmark, weights, row)
-    passages, owner = [], []
-    for k, (_, words) in enumerate(items):
-        for at, values in _passage_rows(words, weights):
-            passages.append(values @ basis[row[at]])
-            owner.append(k)
-    matrix = _unit(np.asarray(passages, np.float32)) if passages else np.zeros((0, RANK), np.float32)
-    places = basis * np.append(np.float32(0), weights[hit])[:, None]
-    return SearchSpace(weights, row, places, matrix, np.asarray(owner, np.int64), items)
+def spanned(items: list[tuple[int, np.ndarray]], weights: np.ndarray) -> SearchSpace:
+    passages = [(k, at, values) for k, (_, words) in enumerate(items) for at, values in _passage_rows(words, weights)]
+    return SearchSpace(weights, items, [latent_space(passages[k:k + SPACE_PASSAGES], weights)
+                                        for k in range(0, len(passages), SPACE_PASSAGES)])
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -185,6 +161,25 @@ def compare(item: np.ndarray, region: np.ndarray) -> tuple[float, float, bool]:
     return share, answered, share >= COPY_SHARE or (share >= PARAPHRASE_SHARE and answered >= ANSWER_SHARE)
 
 
+def _candidates(latent: LatentSpace, b: np.ndarray, starts: np.ndarray, stops: np.ndarray,
+                length: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """Document passage, benchmark passage and cosine of those that are near each
+    other. ``b`` are the buckets of all words, ``length`` the passages' lengths."""
+    row = np.append(latent.row[b], np.zeros(WINDOW, np.uint16))
+    for k in range(0, len(starts), 1024):  # small enough to stay in the processor's cache
+        at, end = starts[k:k + 1024], stops[k:k + 1024]
+        passages = np.zeros((len(at), latent.places.shape[1]), np.float32)
+        for i in range(WINDOW):
+            passages += latent.places[np.where(at + i < end, row[at + i], 0)]
+        inside = np.linalg.norm(passages, axis=1)
+        share = inside / length[k:k + 1024]
+        near = np.flatnonzero(share >= MIN_FULL_COSINE)
+        cosines = (passages[near] / np.maximum(inside[near, None], 1e-9)) @ latent.passages.T
+        found = (cosines >= MIN_COSINE) & (cosines * share[near, None] >= MIN_FULL_COSINE)
+        for p, i in np.argwhere(found).tolist():
+            yield k + int(near[p]), i, float(cosines[p, i])
+
+
 def _leaks(space: SearchSpace, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
     """``text, item_id, cosine, copied_share, answer_share`` for the texts of a block."""
     b = buckets(words)
@@ -195,30 +190,24 @@ def _leaks(space: SearchSpace, words: np.ndarray, ends: np.ndarray) -> Iterator[
     starts = np.asarray(starts)
     text = np.searchsorted(ends, starts, side="right")
     stops = np.minimum(starts + WINDOW, ends[text])
-    row = np.append(space.row[b], np.zeros(WINDOW, np.int32))
-    passages = np.zeros((len(starts), RANK), np.float32)
-    for k in range(0, len(starts), 1024):  # small enough to stay in the processor's cache
-        total, at, end = passages[k:k + 1024], starts[k:k + 1024], stops[k:k + 1024]
-        for i in range(WINDOW):
-            total += space.places[np.where(at + i < end, row[at + i], 0)]
     squares = np.append(0, np.cumsum(space.weights[b].astype(np.float64) ** 2))
-    inside = np.linalg.norm(passages, axis=1)
-    share = inside / np.maximum(np.sqrt(squares[stops] - squares[starts]), 1e-9)
-    near = np.flatnonzero(share >= MIN_FULL_COSINE)
+    length = np.maximum(np.sqrt(squares[stops] - squares[starts]), 1e-9)
     best: dict[tuple[int, int], tuple] = {}
-    for k in range(0, len(near), 4096):
-        rows = near[k:k + 4096]
-        cosines = (passages[rows] / inside[rows, None]) @ space.passages.T
-        found = (cosines >= MIN_COSINE) & (cosines * share[rows, None] >= MIN_FULL_COSINE)
-        for p, i in np.argwhere(found).tolist():
-            at = rows[p]
-            n, item = int(text[at]), int(space.owner[i])
+    present = np.zeros(1 << BUCKET_BITS, bool)
+    for latent in space.spaces:
+        for p, i, cosine in _candidates(latent, b, starts, stops, length):
+            n, item = int(text[p]), int(latent.owner[i])
             words_of = space.items[item][1]
             around = len(words_of)
-            region = words[max(starts[at] - around, begin[n]):min(stops[at] + around, ends[n])]
-            copied, answered, leak = compare(words_of, region)
+            region = slice(max(starts[p] - around, begin[n]), min(stops[p] + around, ends[n]))
+            present[b[region]] = True
+            possible = np.count_nonzero(present[buckets(words_of)])
+            present[b[region]] = False
+            if possible < PARAPHRASE_SHARE * around:  # no order of the words can prove a leak
+                continue
+            copied, answered, leak = compare(words_of, words[region])
             if leak and copied > best.get((n, item), (0,) * 5)[3]:
-                best[n, item] = (n, space.items[item][0], float(cosines[p, i]), copied, answered)
+                best[n, item] = (n, space.items[item][0], cosine, copied, answered)
     yield from best.values()
 
 

@@ -49,3 +49,18 @@ def test_copies_and_paraphrases_are_found(spark):
     assert decontamination.drop_leaking(docs, benchmark).columns == docs.columns
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
     assert decontamination.find_leaks(docs.limit(0), benchmark).count() == 0
+
+
+def test_no_copy_is_lost_to_a_large_benchmark(spark):
+    rnd = random.Random(6)
+    words = [f"word{i}" for i in range(8000)]
+    items = [rnd.choices(words, k=rnd.choice([20, 35, 60])) for _ in range(1200)]
+    rows = []
+    for i, item in enumerate(items):
+        text = rnd.choices(words, k=60)
+        at = rnd.randrange(len(text))
+        rows.append((i, " ".join(text[:at] + item + text[at:])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_leaks(docs, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(i, i) for i in range(len(items))}
