@@ -8,10 +8,11 @@ squared tables cost 2 * HALF_KEYS half-keys.
 Finding the links of a table bucket must not emit all its pairs, for a bucket
 may hold thousands of copies. So each document is first compared with one
 document it shares buckets with, its leader, which joins copies into
-components. Buckets that then still hold several components name the groups of
-documents, by leader, that may have more links. Two groups are compared in
-blocks: the sizes of all intersections are one matrix product, and only
-confirmed links leave the task. Every pair of a bucket is thereby either
+components. While a large bucket still holds several, its documents are compared
+with another leader. What is left is dealt into parts of bounded size, and every
+two parts of a bucket are compared apart from all others, which names the groups of
+documents that may have more links. Two groups are compared at once: the sizes of
+all intersections are one matrix product, and only confirmed links leave the task. Every pair of a bucket is thereby either
 compared or already connected, and every link is confirmed on the full sets.
 """
 
@@ -39,7 +40,11 @@ SKETCH_BITS = 128
 SKETCH_DIFFER = 32
 #: shingles hashed at once
 BLOCK = 512
-#: documents of a group that are compared at once, and shingles in one matrix product
+#: rows of a bucket that are held at once; larger buckets are compared part by part
+PART_ROWS = 2048
+#: least share of comparisons with a new leader that must find a link for another one to be tried
+LEADER_GAIN = 0.1
+#: documents of a group, which are compared at once, and shingles in one matrix product
 BLOCK_SETS = 128
 BLOCK_COLUMNS = 8192
 
@@ -149,19 +154,45 @@ def _member_sets(docs: DataFrame, nodes: DataFrame, shingle_words: int) -> DataF
             .dropDuplicates(["node"]))
 
 
+def _most_shared(rows: DataFrame) -> DataFrame:
+    """``node, leader``: of the leaders in a node's ``rows`` the most frequent one."""
+    return (rows.groupBy("node", "leader").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("node").agg(F.max_by("leader", "n").alias("leader")))
+
+
+def _other_leaders(rows: DataFrame, turn: int) -> DataFrame:
+    """``node, leader`` of different components that share a bucket. Each ``turn`` has
+    leaders of its own, the same ones in all buckets that hold them."""
+    first = rows.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("first"))
+    return _most_shared(rows.join(first, "key").where(F.col("component") != F.col("first.component"))
+                        .select("node", F.col("first.node").alias("leader")))
+
+
+def _part_pairs(rows: DataFrame) -> DataFrame:
+    """Deal buckets of ``n`` rows into parts of about PART_ROWS. Each row is repeated
+    for every part that its own must meet, as ``low, high`` with its own ``part``."""
+    parts = F.ceil(F.col("n") / PART_ROWS)
+    return (rows.withColumn("part", F.pmod(F.xxhash64("node"), parts))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("other", "n"))
+
+
 def _near_groups(rows: DataFrame) -> DataFrame:
     """Pairs ``g, h`` of groups with documents that share a bucket, belong to different
-    components and have close sketches. ``rows`` holds ``key, node, component, grp``
-    and the sketches."""
-    def bucket_pairs(pdf: pd.DataFrame) -> np.ndarray:
+    components and have close sketches. ``rows`` holds ``key, n, node, component, grp``
+    and the sketches; ``n`` is the number of the bucket's rows."""
+    def near(pdf: pd.DataFrame) -> np.ndarray:
+        """Group pairs between the two parts that the rows belong to, or in their only one."""
+        part, low, high = (pdf[c].to_numpy() for c in ("part", "low", "high"))
         component, group = pdf["component"].to_numpy(), pdf["grp"].to_numpy()
         sketch = pdf[["sketch_a", "sketch_b"]].to_numpy().view(np.uint64)
-        found = []
-        for k in range(0, len(pdf), BLOCK):
-            part = slice(k, k + BLOCK)
-            differ = np.bitwise_count(sketch[part, None] ^ sketch[None, :]).sum(axis=2, dtype=np.uint16)
-            x, y = np.nonzero((differ <= SKETCH_DIFFER) & (component[part, None] != component[None, :]))
-            found.append(np.unique(np.sort(np.stack([group[part][x], group[y]], axis=1), axis=1), axis=0))
+        left, right = np.flatnonzero(part == low), np.flatnonzero(part == high)
+        found = [np.empty((0, 2), np.int64)]
+        for k in range(0, len(left), BLOCK):
+            a = left[k:k + BLOCK]
+            differ = np.bitwise_count(sketch[a, None] ^ sketch[None, right]).sum(axis=2, dtype=np.uint16)
+            x, y = np.nonzero((differ <= SKETCH_DIFFER) & (component[a, None] != component[None, right]))
+            found.append(np.unique(np.sort(np.stack([group[a[x]], group[right[y]]], axis=1), axis=1), axis=0))
         return np.concatenate(found)
 
     def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -170,16 +201,18 @@ def _near_groups(rows: DataFrame) -> DataFrame:
             pdf = pdf if held is None else pd.concat([held, pdf], ignore_index=True)
             if not len(pdf):
                 continue
-            key = pdf["key"].to_numpy()
-            cuts = [0, *(np.flatnonzero(key[1:] != key[:-1]) + 1)]
+            key = pdf[["key", "low", "high"]].to_numpy()
+            cuts = [0, *(np.flatnonzero((key[1:] != key[:-1]).any(axis=1)) + 1)]
             held = pdf.iloc[cuts[-1]:]
             if len(cuts) > 1:
-                found = np.concatenate([bucket_pairs(pdf.iloc[i:j]) for i, j in zip(cuts, cuts[1:])])
+                found = np.concatenate([near(pdf.iloc[i:j]) for i, j in zip(cuts, cuts[1:])])
                 yield pd.DataFrame(np.unique(found, axis=0), columns=["g", "h"])
         if held is not None:
-            yield pd.DataFrame(bucket_pairs(held), columns=["g", "h"])
+            yield pd.DataFrame(near(held), columns=["g", "h"])
 
-    return (rows.repartition("key").sortWithinPartitions("key").mapInPandas(pairs, "g long, h long").distinct())
+    at = ["key", "low", "high"]
+    return (_part_pairs(rows).repartition(*at).sortWithinPartitions(*at)
+            .mapInPandas(pairs, "g long, h long").distinct())
 
 
 def intersections(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -201,11 +234,8 @@ def intersections(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
 def _links_between(groups: DataFrame, placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Confirmed links ``a, b`` between documents of different components in the
     pairs of groups. ``placed`` holds ``node, component, grp``."""
-    sizes = placed.groupBy("grp").agg(F.count(F.lit(1)).alias("n"))
-    blocks = stored(placed.join(members, "node").join(sizes, "grp")
-                    .withColumn("block", F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_SETS)))
-                    .groupBy("grp", "block").agg(F.collect_list(F.struct("node", "component", "members")).alias("docs")),
-                    "set_blocks")
+    blocks = stored(placed.join(members, "node").groupBy("grp").agg(
+        F.collect_list(F.struct("node", "component", "members")).alias("docs")), "set_blocks")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -229,18 +259,33 @@ def components(docs: DataFrame, sets: DataFrame, shingle_words: int, percent: in
     """``node, component`` of the distinct sets that have a link."""
     buckets = stored(_shared_buckets(_table_rows(sets)), "minhash_buckets")
     members = stored(_member_sets(docs, buckets, shingle_words), "shingle_sets")
-    leaders = stored(buckets.where("node <> leader").groupBy("node", "leader").agg(F.count(F.lit(1)).alias("n"))
-                     .groupBy("node").agg(F.max_by("leader", "n").alias("leader")), "leaders")
+    leaders = stored(_most_shared(buckets.where("node <> leader")), "leaders")
     links = stored(_confirmed(leaders.select(F.col("node").alias("a"), F.col("leader").alias("b")), members, percent),
                    "leader_links")
-    joined = connected_components(links, "a", "b")
-    placed = stored(members.select("node").join(joined, "node", "left").join(leaders, "node", "left").select(
-        "node", F.coalesce("component", "node").alias("component"), F.coalesce("leader", "node").alias("grp")),
-        "placed_sets")
-    rows = buckets.select("key", "node").join(placed.join(sets.select("node", "sketch_a", "sketch_b"), "node"), "node")
-    mixed = (buckets.select("key", "node").join(placed, "node").groupBy("key")
-             .agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key"))
-    groups = stored(_near_groups(rows.join(mixed, "key")), "near_groups")
+    led = members.select("node").join(leaders, "node", "left").select("node", F.coalesce("leader", "node").alias("leader"))
+    sizes = led.groupBy("leader").agg(F.count(F.lit(1)).alias("n"))
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / BLOCK_SETS))
+    groups_of = stored(led.join(sizes, "leader").select("node", F.xxhash64("leader", part).alias("grp")), "set_groups")
+    turn, gains = 0, True
+    while True:
+        joined = connected_components(links, "a", "b")
+        placed = stored(groups_of.join(joined, "node", "left").select(
+            "node", F.coalesce("component", "node").alias("component"), "grp"), "placed_sets")
+        rows = buckets.select("key", "node").join(placed, "node")
+        mixed = stored(rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                               F.count(F.lit(1)).alias("n")).where("low <> high").select("key", "n"),
+                       "mixed_buckets")
+        large = mixed.where(F.col("n") > PART_ROWS)
+        if not gains or large.isEmpty():
+            break
+        turn += 1
+        tried = stored(_other_leaders(rows.join(large, "key"), turn), "other_leaders")
+        found = stored(_confirmed(tried.select(F.col("node").alias("a"), F.col("leader").alias("b")), members, percent),
+                       "other_leader_links")
+        gains = found.count() >= LEADER_GAIN * tried.count()
+        links = links.unionByName(found)
+    rows = rows.join(sets.select("node", "sketch_a", "sketch_b"), "node").join(mixed, "key")
+    groups = stored(_near_groups(rows), "near_groups")
     more = stored(_links_between(groups, placed, members, percent), "group_links")
     return connected_components(links.unionByName(more), "a", "b")
 

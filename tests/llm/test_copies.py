@@ -97,6 +97,23 @@ def test_near_duplicates_match_all_pairs(spark, texts, size):
     assert len(got) == len(texts)
 
 
+def test_large_buckets_are_compared_in_parts(spark, texts, monkeypatch):
+    monkeypatch.setattr(near_dedup, "PART_ROWS", 4)
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 4)
+    got = near_dedup.near_duplicates(documents(spark, texts)).collect()
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in got} == brute_force_components(texts, 5, 80)
+
+
+def test_no_task_holds_a_large_bucket(spark):
+    """All pairs of a bucket's documents meet, a bounded number of rows at a time."""
+    n = 20_000
+    rows = spark.range(n).selectExpr("id node", "7L key", f"{n}L n")
+    met = near_dedup._part_pairs(rows).groupBy("key", "low", "high").count().collect()
+    parts = -(-n // near_dedup.PART_ROWS)
+    assert {(r["low"], r["high"]) for r in met} == {(i, j) for i in range(parts) for j in range(i, parts)}
+    assert max(r["count"] for r in met) < 2.5 * near_dedup.PART_ROWS
+
+
 def test_near_duplicates_odd_rows(spark):
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a b"), (None, None), (2, "A  b"), (3, None)])
     got = sorted((r["doc_id"] or 0, r["component_id"], r["kept"]) for r in near_dedup.near_duplicates(docs).collect())
