@@ -25,7 +25,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents in one of the languages that their labels name."""
     model = language_id.fit(docs.where(~language_id.held_out(F.col("doc_id"))))
-    found = language_id.with_language(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text")), model)
+    found = language_id.with_language(docs.select(F.struct(*docs.columns).alias("doc"), F.col("text")), model,
+                                      known_only=True)
     kept = found.where((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
     return kept.select("doc.*")
 

@@ -25,16 +25,23 @@ BLOCK_CHARS = 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
 UNKNOWN = "und"
+#: how far a text's mean log-probability per n-gram may lie below its language's own: so
+#: many standard errors, which matter in short texts, and a constant for subject and style
+KNOWN_ERRORS = 5.0
+KNOWN_MARGIN = 2.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights[bucket, language]`` are log-probabilities of an n-gram,
-    ``priors`` those of a language."""
+    ``priors`` those of a language. ``usual`` and ``spread`` are mean and standard
+    deviation of the log-probabilities of a language's own n-grams."""
 
     languages: list[str]
     weights: np.ndarray
     priors: np.ndarray
+    usual: np.ndarray
+    spread: np.ndarray
 
 
 def hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -111,11 +118,15 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang",
     totals = n.sum(axis=0)
     weights = np.log(n + smoothing) - np.log(totals + smoothing * len(n))
     priors = np.full(len(languages), -np.log(max(len(languages), 1)))
-    return LanguageModel(languages, weights.astype(np.float32), priors.astype(np.float32))
+    own = n / np.maximum(totals, 1)
+    usual = (own * weights).sum(axis=0)
+    spread = np.sqrt((own * (weights - usual) ** 2).sum(axis=0))
+    return LanguageModel(languages, weights.astype(np.float32), priors.astype(np.float32), usual, spread)
 
 
-def score(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
-    """Most probable language and its probability, per text."""
+def score(model: LanguageModel, texts: pd.Series, known_only: bool = False) -> pd.DataFrame:
+    """Most probable language and its probability, per text. With ``known_only``, a text
+    whose n-grams are too rare in that language counts as one without a letter."""
     lang = np.full(len(texts), UNKNOWN, object)
     best = np.zeros(len(texts))
     for at, held in blocks(texts) if model.languages else ():
@@ -123,27 +134,34 @@ def score(model: LanguageModel, texts: pd.Series) -> pd.DataFrame:
         per_char = model.weights[grams[:, 0]]
         for k in range(1, grams.shape[1]):
             per_char += model.weights[grams[:, k]]
-        log_p = np.add.reduceat(per_char, starts, axis=0, dtype=np.float64) + model.priors
+        sums = np.add.reduceat(per_char, starts, axis=0, dtype=np.float64)
+        log_p = sums + model.priors
         log_p -= log_p.max(axis=1, keepdims=True)
         p = np.exp(log_p)
         p /= p.sum(axis=1, keepdims=True)
         top = p.argmax(axis=1)
+        if known_only:
+            n = np.diff(starts, append=len(grams)) * grams.shape[1]
+            least = model.usual[top] - KNOWN_MARGIN - KNOWN_ERRORS * model.spread[top] / np.sqrt(n)
+            known = sums[np.arange(len(at)), top] / n >= least
+            at, p, top = at[known], p[known], top[known]
         lang[at] = np.asarray(model.languages, object)[top]
         best[at] = p[np.arange(len(at)), top]
     return pd.DataFrame({"lang_pred": lang, "score": np.clip(best, 0, 1)})
 
 
-def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", known_only: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1) from each whole text alone.
 
     A text that is null or has no letter gets ``und`` and 0, and so does every
-    text if the model knows no language. Columns of these names are replaced,
+    text if the model knows no language; with ``known_only`` also a text that is in
+    none of the model's languages. Columns of these names are replaced,
     all others are kept."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return score(sent.value, texts)
+        return score(sent.value, texts, known_only)
 
     found = "_language_found"
     return (docs.withColumn(found, predict(F.col(text)))
