@@ -13,10 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.llm import (bpe_codec, decontamination, exact_dedup, html_text, language_id, near_dedup,
-                             personal_data, secret_scan, token_counts, warc_archive)
+                             personal_data, quality, secret_scan, token_counts, warc_archive)
 from fleetstream.sources.tables import table_path
 
 MAX_TOKENS = 2048
+#: documents with a lower score are taken for bad ones
+MIN_QUALITY = 0.3
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -99,3 +101,11 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark texts found in documents: one row for each document and benchmark text."""
     return decontamination.find_leaks(_read(spark, tables_dir, "documents"), _read(spark, tables_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document, learned from the labels of four fifths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    docs, labels = _read(spark, tables_dir, "documents"), _read(spark, tables_dir, "labels")
+    scored = quality.with_quality(docs, quality.fit(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"))
