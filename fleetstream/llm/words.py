@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 
 #: bytes hashed at once, to bound memory; a longer text is one block
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
