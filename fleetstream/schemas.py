@@ -44,6 +44,34 @@ PUBLISH_TICKS = T.StructType([
     T.StructField("tick_at", T.TimestampType()),
 ])
 
+BROKER_LOG = T.StructType([
+    T.StructField("partition", T.LongType()),
+    T.StructField("offset", T.LongType()),
+    T.StructField("appended_at", T.TimestampType()),
+])
+
+STOP_SCHEDULE = T.StructType([
+    T.StructField("schedule_id", T.LongType()),
+    T.StructField("trip", T.StringType()),
+    T.StructField("stop_sequence", T.IntegerType()),
+    T.StructField("route", T.StringType()),
+    T.StructField("stop", T.StringType()),
+    T.StructField("planned_at", T.TimestampType()),
+])
+
+GTFS_POLLS = T.StructType([
+    T.StructField("poll_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("body", T.StringType()),
+])
+
+ZONES = T.StructType([
+    T.StructField("zone_id", T.LongType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("ring", T.ArrayType(T.StructType([
+        T.StructField("longitude", T.DoubleType()), T.StructField("latitude", T.DoubleType())]))),
+])
+
 # --- JSON payloads -------------------------------------------------------
 
 # Members that must be JSON strings are variants here: a string column would

@@ -59,3 +59,23 @@ def snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_publish_ticks(spark, table_path(tables_dir, "publish_ticks"))
+
+
+def broker_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the broker stored each record of the topic."""
+    return spark.read.schema(schemas.BROKER_LOG).parquet(table_path(tables_dir, "broker_log"))
+
+
+def stop_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The timetable: one row per planned stop of a trip."""
+    return spark.read.schema(schemas.STOP_SCHEDULE).parquet(table_path(tables_dir, "stop_schedule"))
+
+
+def gtfs_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Polls of another agency's GTFS-Realtime feed."""
+    return spark.read.schema(schemas.GTFS_POLLS).parquet(table_path(tables_dir, "gtfs_polls"))
+
+
+def zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City zones with their outlines."""
+    return spark.read.schema(schemas.ZONES).parquet(table_path(tables_dir, "zones"))
