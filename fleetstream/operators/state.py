@@ -185,6 +185,18 @@ def vehicle_change_feed(snapshot: DataFrame, events: DataFrame,
         F.when(~is_del, F.col("longitude")).alias("longitude"))
 
 
+def number_after(new: DataFrame, stored: DataFrame, bucket_width: int = 4096) -> DataFrame:
+    """Number changes found later after those that a vehicle's stored feed already holds.
+
+    A late report belongs between stored changes, whose numbers are given out; its place in the
+    vehicle's history stays readable from the record time and position."""
+    last = stored.groupBy("_id").agg(F.max("change_no").alias("__last"))
+    rows = scan.running_total(new.withColumn("__one", F.lit(1)), ["_id"], ["change_no"], "__one",
+                              scan.number_bucket(F.col("change_no"), bucket_width), "__no")
+    return rows.join(last, "_id", "left").withColumn(
+        "change_no", (F.col("__no") + F.coalesce("__last", F.lit(0))).cast("long"))
+
+
 def apply_changes(initial: DataFrame, changes: DataFrame) -> DataFrame:
     """Replay a change feed onto an initial state: the last change per
     vehicle decides; a delete removes it. Vehicles without changes keep

@@ -145,7 +145,7 @@ def status_change_feed(published: DataFrame) -> DataFrame:
     return (published.withColumn("n", F.row_number().over(w))
             .select("tick_id", "_id",
                     F.when(F.col("n") == 1, "insert").otherwise("replace").alias("op"),
-                    "window_start", "window_end", "count"))
+                    "window_start", "window_end", "count", "tick_at"))
 
 
 def status_chart_series(board: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetstream.operators import dashboard, decode, state
-from fleetstream.plans.decoding import ENVELOPES_SQL, ENVELOPES_SQL, VEHICLE_EVENTS_SQL
+from fleetstream.plans.decoding import ENVELOPES_SQL, VEHICLE_EVENTS_SQL
 from fleetstream.session import new_work_dir
 from fleetstream.sources import sinks, tables
 
@@ -64,10 +64,11 @@ def state_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 def vehicle_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every change the vehicle table undergoes, written append-only: a later
-    run into the same ``out_dir`` adds the changes of new reports."""
+    run into the same ``out_dir`` adds the changes of new reports, numbered after the stored ones."""
     events = decode.vehicle_events(tables.messages(spark, tables_dir))
     feed = state.vehicle_change_feed(tables.snapshot(spark, tables_dir), events)
-    return sinks.append_new(feed, out_dir or new_work_dir(spark, "vehicle_changes"), decode.REPORT_KEY)
+    return sinks.append_new(feed, out_dir or new_work_dir(spark, "vehicle_changes"), decode.REPORT_KEY,
+                            state.number_after)
 
 
 def reset_survivors(spark: SparkSession, tables_dir: str) -> DataFrame:

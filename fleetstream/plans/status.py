@@ -97,7 +97,7 @@ def status_change_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Board change events, written as an append-only table: a later run into
     the same ``out_dir`` adds the changes of new ticks."""
     feed = windows.status_change_feed(stats_at_ticks(spark, tables_dir))
-    return sinks.append_new(feed, out_dir or new_work_dir(spark, "status_changes"), ["tick_id", "_id"])
+    return sinks.append_new(feed, out_dir or new_work_dir(spark, "status_changes"), ["tick_id", "_id"]).drop("tick_at")
 
 
 def status_chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetstream.plans.decoding import VEHICLE_EVENTS_SQL
-from fleetstream.plans.state import SNAPSHOT_PLUS_CHANGES_SQL
-from fleetstream.plans.status import STATUS_WINDOW_COUNTS_SQL
+from fleetstream.plans.state import SNAPSHOT_PLUS_CHANGES_SQL, VEHICLE_CHANGE_FEED_SQL, vehicle_change_feed
+from fleetstream.plans.status import STATUS_WINDOW_COUNTS_SQL, status_change_feed
 from fleetstream.session import new_work_dir
 from fleetstream.sources import tables
 from fleetstream.sources.topic import TOPIC_COLUMNS
-from fleetstream.streaming import jobs
+from fleetstream.streaming import jobs, relay
 
 #: parts in which a stored topic arrives
 ARRIVALS = 4
@@ -51,11 +51,9 @@ def replay_topic(spark: SparkSession, tables_dir: str, root: str,
                  start: Callable[[str], StreamingQuery]) -> None:
     """Let the stored topic arrive in a folder, part by part, and run the
     stream that ``start`` starts on that folder after each part."""
-    parts, topic = f"{root}/parts", f"{root}/topic"
-    with_arrival(tables.messages(spark, tables_dir)).write.partitionBy("arrival").parquet(parts)
+    topic, arriving = f"{root}/topic", with_arrival(tables.messages(spark, tables_dir))
     for part in range(ARRIVALS):
-        stored = spark.read.schema("key binary, value binary, partition int, offset long, timestamp timestamp, arrival int").parquet(parts)
-        stored.where(F.col("arrival") == part).select(*TOPIC_COLUMNS).write.mode("append").parquet(topic)
+        arriving.where(F.col("arrival") == part).select(*TOPIC_COLUMNS).write.mode("append").parquet(topic)
         start(topic).awaitTermination()
 
 
@@ -131,6 +129,23 @@ def frame_captures_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_topic_folder(spark, f"{root}/topic").select("capture_id", "line_no", "key", "value")
 
 
+def relay_to_viewers(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Follow the vehicle and status change feeds and return the vehicles that a new viewer is shown.
+
+    Below ``root`` lie the feeds, which a later run with the same ``root`` adds to, every forwarded change
+    (``vehicles/outgoing``, ``board/outgoing``), the caches and the checkpoints. Such a run forwards only what is new."""
+    root = root or new_work_dir(spark, "streams/relay")
+    vehicle_change_feed(spark, tables_dir, f"{root}/vehicle_changes")
+    status_change_feed(spark, tables_dir, f"{root}/status_changes")
+    followed = [relay.follow(spark, f"{root}/{feed}", schema, order, f"{root}/{out}", f"{root}/chk/{out}")
+                for feed, schema, order, out in (("vehicle_changes", relay.VEHICLE_CHANGES, relay.VEHICLE_ORDER, "vehicles"),
+                                                 ("status_changes", relay.STATUS_CHANGES, relay.STATUS_ORDER, "board"))]
+    for query in followed:
+        query.awaitTermination()
+    cache = relay.read_cache(spark, f"{root}/vehicles", relay.VEHICLE_CHANGES, relay.VEHICLE_ORDER)
+    return relay.vehicles_for_viewers(cache, tables.snapshot(spark, tables_dir))
+
+
 # --- reference SQL (DuckDB) ----------------------------------------------
 # A stream replayed to the end equals the batch job over the whole table.
 
@@ -146,3 +161,9 @@ FROM ({SNAPSHOT_PLUS_CHANGES_SQL})
 """
 
 STATUS_COUNTS_STREAM_SQL = STATUS_WINDOW_COUNTS_SQL
+
+RELAY_TO_VIEWERS_SQL = f"""
+SELECT _id, "timestamp", current_status, [longitude, latitude] AS coordinates, coalesce(changes, 0) AS changes
+FROM ({SNAPSHOT_PLUS_CHANGES_SQL})
+     LEFT JOIN (SELECT _id, count(*) AS changes FROM ({VEHICLE_CHANGE_FEED_SQL}) GROUP BY _id) USING (_id)
+"""

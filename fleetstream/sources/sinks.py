@@ -11,7 +11,7 @@ folds the batches into a new base.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +38,20 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return out.select(*[c.name for c in schema.fields])
 
 
-def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
+def append_new(df: DataFrame, path: str, key: Sequence[str],
+               adapt: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` (nulls are equal) the table at
     ``path`` doesn't hold yet, and return the whole table. Stored rows never
-    change, so a reader can follow the table from where it stopped."""
+    change, so a reader can follow the table from where it stopped.
+    ``adapt`` can fit the new rows to the stored ones before they are added."""
     spark, schema = df.sparkSession, df.schema
     if path_exists(spark, path):
-        stored = (spark.read.schema(schema).parquet(path)
-                  .select(*[F.col(k).alias(f"__stored_{k}") for k in key]))
+        table = spark.read.schema(schema).parquet(path)
+        stored = table.select(*[F.col(k).alias(f"__stored_{k}") for k in key])
         same = [F.col(k).eqNullSafe(F.col(f"__stored_{k}")) for k in key]
         df = df.join(stored, same, "left_anti")
+        if adapt:
+            df = adapt(df, table).select(*schema.names)
     df.write.mode("append").parquet(path)
     return spark.read.schema(schema).parquet(path)
 
@@ -90,6 +94,40 @@ def write_batch(df: DataFrame, root: str, batch_id: int,
     return write_table(df, batch_path(root, batch_id), partition_by, mode="overwrite")
 
 
+def _folds(spark: SparkSession, root: str) -> list[int]:
+    """Last batches of the finished folds of a log."""
+    if not path_exists(spark, f"{root}/folded"):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/folded")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in fs.listStatus(folder)]
+    return sorted(int(n.removeprefix("upto=")) for n in names if path_exists(spark, f"{root}/folded/{n}/_SUCCESS"))
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """Rows of a folded log: its last fold (of those that end before batch ``before``) and the batches since."""
+    folds = [n for n in _folds(spark, root) if before is None or n < before]
+    if not path_exists(spark, f"{root}/log"):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(f"{root}/log")
+    if not folds:
+        return rows.drop("batch_id")
+    folded = spark.read.schema(schema).parquet(f"{root}/folded/upto={folds[-1]}")
+    return folded.unionByName(rows.where(F.col("batch_id") > folds[-1]).drop("batch_id"))
+
+
+def write_log(df: DataFrame, root: str, batch_id: int, fold: Callable[[DataFrame], DataFrame], every: int = 20) -> None:
+    """Add a batch to a log that is read through ``fold``, such as the last row per key.
+
+    Every so many batches all rows so far are folded into a table of their own, so reading the log never
+    takes longer than the state and a few batches. A batch that runs again replaces its rows and finds its fold done."""
+    spark, batch_id = df.sparkSession, int(batch_id)
+    write_batch(df, f"{root}/log", batch_id)
+    if (batch_id + 1) % every == 0 and batch_id not in _folds(spark, root):
+        rows = read_log(spark, root, df.schema, before=batch_id)
+        write_table(fold(rows), f"{root}/folded/upto={batch_id}")
+
+
 def read_upserted(rows: DataFrame, key: Sequence[str], order: Column,
                   deleted: Column | None = None) -> DataFrame:
     """The table state of an upsert log: per key (nulls are one key) the row

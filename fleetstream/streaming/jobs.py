@@ -117,17 +117,21 @@ def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int,
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date", "batch_id").parquet(events_dir))
     if counts_dir:
-        stored = read_events_table(spark, events_dir).where(F.col("batch_id") == int(batch_id))
+        dates = [r.event_date for r in out.select("event_date").distinct().collect()]
+        stored = read_events_table(spark, events_dir).where(
+            (F.col("batch_id") == int(batch_id)) & F.col("event_date").isin(dates))
         sinks.write_batch(windows.status_window_counts(stored), counts_dir, batch_id)
     _mark(spark, marker)
 
 
 def write_vehicle_batch(reports: DataFrame, store_dir: str, batch_id: int) -> None:
     """Upsert one batch into the vehicle store: the batch's latest row per
-    vehicle (tombstones included) is written to the batch's log folder."""
-    latest = state.latest_vehicles(reports)
-    cols = [f.name for f in VEHICLE_LOG.fields]
-    sinks.write_batch(latest.select(*cols), f"{store_dir}/log", batch_id)
+    vehicle (tombstones included) is added to the store's log, which is folded
+    now and then."""
+    def last_rows(rows: DataFrame) -> DataFrame:
+        return sinks.read_upserted(rows, ["_id"], F.struct(*state.FEED_ORDER)).select(*VEHICLE_LOG.names)
+
+    sinks.write_log(last_rows(reports.where(F.col("_id").isNotNull()).select(*VEHICLE_LOG.names)), store_dir, batch_id, last_rows)
 
 
 def read_events_table(spark: SparkSession, events_dir: str) -> DataFrame:
@@ -139,10 +143,7 @@ def read_vehicle_store(spark: SparkSession, store_dir: str, base: DataFrame) ->
     """Vehicles in service: the base snapshot with every logged batch
     applied; a row never replaces one that ranks above it, tombstones
     delete. Returns the state columns plus ``from_snapshot``."""
-    log = spark.read.schema(VEHICLE_LOG).parquet(f"{store_dir}/log") \
-        if sinks.path_exists(spark, f"{store_dir}/log") else \
-        spark.createDataFrame([], VEHICLE_LOG)
-    return state.snapshot_plus_changes(base, log)
+    return state.snapshot_plus_changes(base, sinks.read_log(spark, store_dir, VEHICLE_LOG))
 
 
 def topic_to_tables(spark: SparkSession, topic_dir: str | None, checkpoint: str,

@@ -81,6 +81,7 @@ CASES = [
     (streams.vehicle_events_table_stream, streams.VEHICLE_EVENTS_TABLE_STREAM_SQL, TOPIC),
     (streams.vehicle_upsert_stream, streams.VEHICLE_UPSERT_STREAM_SQL, TOPIC_SNAP),
     (streams.status_counts_stream, streams.STATUS_COUNTS_STREAM_SQL, TOPIC),
+    (streams.relay_to_viewers, streams.RELAY_TO_VIEWERS_SQL, ALL),
 ]
 
 
