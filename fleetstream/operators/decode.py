@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from fleetstream import schemas
 from fleetstream.functions.json_text import STRICT, json_object, string_value
 from fleetstream.functions.text import is_utf8, utf8_text
+from fleetstream.sources.sinks import materialize
 
 # The event names the decoder turns into reports by default; others are dropped.
 EVENT_KINDS = ("reset", "update", "remove")
@@ -40,6 +41,16 @@ def _envelope(value: Column) -> Column:
     return F.when(is_utf8(value), json_object(value.cast("string"), schemas.ENVELOPE))
 
 
+def _data_text(value: Column, data: Column) -> Column:
+    """JSON text of the ``data`` member. Parsing gives a JSON string without its quotes, so where the
+    value names ``data`` with a quote after it, the member's type is looked up."""
+    text = value.cast("string")
+    member = F.try_variant_get(F.try_parse_json(text), "$.data", "variant")
+    # nested, so that only these values are parsed again
+    quoted = F.when(F.schema_of_variant(member) == "STRING", F.to_json(member)).otherwise(data)
+    return F.when(text.rlike(r'"data"\s*:\s*"'), quoted).otherwise(data)
+
+
 def _instant(text: Column) -> Column:
     """Instant of an ISO date with a time; null for other texts, such as a time alone."""
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), F.try_to_timestamp(text))
@@ -57,7 +68,9 @@ def with_envelope(messages: DataFrame) -> DataFrame:
     # filter on generator output below the generator, so every record is
     # parsed exactly once, while filters on stored columns (time, offset)
     # still reach the scan.
-    env = messages.select("*", F.explode(F.array(_envelope(F.col("value")))).alias("__env"))
+    parsed = F.transform(F.array(_envelope(F.col("value"))), lambda e: F.when(
+        e.isNotNull(), F.struct(e["event"].alias("event"), _data_text(F.col("value"), e["data"]).alias("data"))))
+    env = messages.select("*", F.explode(parsed).alias("__env"))
     return (env.withColumn("_env_ok", F.col("__env").isNotNull())
             .withColumn("event", string_value(F.col("__env.event")))
             .withColumn("data", F.col("__env.data"))
@@ -76,9 +89,10 @@ def _object_elements(data: Column, element: T.StructType) -> Column:
     element by element.
     """
     whole = F.from_json(data, T.ArrayType(element), STRICT)
-    per_element = F.transform(
-        F.from_json(data, T.ArrayType(T.StringType()), STRICT),
-        lambda x: F.when(F.ltrim(x).startswith("{"), F.from_json(x, element, STRICT)))
+    texts = F.from_json(data, T.ArrayType(T.StringType()), STRICT)
+    types = F.transform(F.from_json(data, T.ArrayType(T.VariantType()), STRICT), F.schema_of_variant)
+    # the text of a string may look like an object
+    per_element = F.zip_with(texts, types, lambda x, t: F.when(t.startswith("OBJECT"), F.from_json(x, element, STRICT)))
     return F.when(data.startswith("["), F.coalesce(whole, per_element))
 
 
@@ -194,17 +208,26 @@ def vehicle_events_compat(messages: DataFrame) -> DataFrame:
 
 # --- step by step --------------------------------------------------------
 
+def without_copies(messages: DataFrame) -> DataFrame:
+    """Every record once, with its payload left in place.
+
+    The repeated positions are found first, from the two columns that name them, and stored. Few records are
+    repeated, so Spark can usually send the list to every task; only those records are shuffled."""
+    repeated = materialize(messages.groupBy(*RECORD_KEY).count().where("count > 1").select(*RECORD_KEY), "repeated_positions")
+    copies = messages.join(repeated, RECORD_KEY, "left_semi").dropDuplicates(RECORD_KEY)
+    return messages.join(repeated, RECORD_KEY, "left_anti").unionByName(copies)
+
+
 def message_text(messages: DataFrame) -> DataFrame:
     """Record time and position with the value read as UTF-8 text."""
-    return (messages.dropDuplicates(RECORD_KEY)
+    return (without_copies(messages.select(*RECORD_KEY, "timestamp", "value"))
             .select("partition", "offset", "timestamp", utf8_text(F.col("value")).alias("value")))
 
 
 def parse_envelope(messages: DataFrame) -> DataFrame:
     """Event name and payload JSON text of every record (nulls when the value
     is null, not UTF-8 or not a JSON object)."""
-    return (with_envelope(messages.select("partition", "offset", "timestamp", "value"))
-            .dropDuplicates(RECORD_KEY)
+    return (with_envelope(without_copies(messages.select("partition", "offset", "timestamp", "value")))
             .select("partition", "offset", "timestamp", "event", "data"))
 
 

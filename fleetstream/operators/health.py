@@ -15,8 +15,7 @@ STATUSES = ("STOPPED_AT", "IN_TRANSIT_TO", "INCOMING_AT")
 
 def dedup_messages(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset); redeliveries at other offsets stay."""
-    return messages.dropDuplicates(decode.RECORD_KEY).select(
-        "partition", "offset", "key", "value", "timestamp")
+    return decode.without_copies(messages).select("partition", "offset", "key", "value", "timestamp")
 
 
 def duplicate_deliveries(messages: DataFrame) -> DataFrame:

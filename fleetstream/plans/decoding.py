@@ -27,28 +27,28 @@ def vehicle_events_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.message_text(tables.messages(spark, tables_dir))
+    return decode.message_text(tables.stored_messages(spark, tables_dir))
 
 
 def parse_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.parse_envelope(tables.messages(spark, tables_dir))
+    return decode.parse_envelope(tables.stored_messages(spark, tables_dir))
 
 
 def route_events(spark: SparkSession, tables_dir: str,
                  kinds: tuple[str, ...] = decode.EVENT_KINDS) -> DataFrame:
-    return decode.route_events(decode.parse_envelope(tables.messages(spark, tables_dir)), kinds)
+    return decode.route_events(decode.parse_envelope(tables.stored_messages(spark, tables_dir)), kinds)
 
 
 def explode_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.explode_reset(decode.parse_envelope(tables.messages(spark, tables_dir)))
+    return decode.explode_reset(decode.parse_envelope(tables.stored_messages(spark, tables_dir)))
 
 
 def parse_update(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.parse_update(decode.parse_envelope(tables.messages(spark, tables_dir)))
+    return decode.parse_update(decode.parse_envelope(tables.stored_messages(spark, tables_dir)))
 
 
 def removal_tombstones(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.removal_tombstones(decode.parse_envelope(tables.messages(spark, tables_dir)))
+    return decode.removal_tombstones(decode.parse_envelope(tables.stored_messages(spark, tables_dir)))
 
 
 def _resources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,10 +56,11 @@ def _resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.flatten_resource(decode.with_envelope(msgs))
 
 
-# Record copies are dropped last, when only the result's own columns are left to shuffle.
-
 def flatten_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.drop_record_copies(_resources(spark, tables_dir))
+    return decode.flatten_resource(decode.parse_envelope(tables.stored_messages(spark, tables_dir)))
+
+
+# For the narrow results below, record copies are dropped last, when only the result's own columns are left to shuffle.
 
 
 def parse_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def position_validation(spark: SparkSession, tables_dir: str,
 
 
 def dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.dedup_messages(tables.messages(spark, tables_dir))
+    return health.dedup_messages(tables.stored_messages(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:

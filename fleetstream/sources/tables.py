@@ -45,8 +45,13 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def stored_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The topic as its files are split, for jobs that must not move payloads."""
+    return read_feed_messages(spark, table_path(tables_dir, "feed_messages"))
+
+
 def messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_feed_messages(spark, table_path(tables_dir, "feed_messages")))
+    return spread(stored_messages(spark, tables_dir))
 
 
 def lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -206,3 +206,25 @@ def test_copies_count_once(spark):
     assert ev.count() == 8
     assert rows_of(ev.collect()) == rows_of(decode.vehicle_events(golden.messages(spark)).collect())
     assert decode.decode_reports(golden.messages(spark, feed)).where(F.col("offset") == 0).count() == 6
+
+
+def test_json_text_inside_a_string_is_no_object(spark):
+    inner = json.dumps(golden.resource("A", "S"))
+    feed = [(0, 0, golden.envelope("update", inner)), (1, 1, golden.envelope("reset", [inner, golden.resource("B", "S"), 7])),
+            (2, 2, golden.envelope("reset", f"[{inner}]")), (3, 3, golden.envelope("update", {"id": 'x "data": "y"'}))]
+    messages = golden.messages(spark, feed)
+    assert sorted((r.offset, r.pos, r["_id"]) for r in decode.vehicle_events(messages).collect()) == [
+        (0, 0, None), (1, 1, "B"), (3, 0, 'x "data": "y"')]
+    envelopes = decode.parse_envelope(messages)
+    data = {r.offset: r.data for r in envelopes.collect()}
+    assert json.loads(data[0]) == inner and json.loads(data[2]) == f"[{inner}]"
+    assert [(r.offset, r.pos) for r in decode.explode_reset(envelopes).collect()] == [(1, 1)]
+
+
+def test_routed_events_and_copies(spark):
+    twice = golden.messages(spark).unionByName(golden.messages(spark, golden.GOLDEN_FEED[1:3]))
+    envelopes = decode.parse_envelope(twice)
+    got = sorted((r.offset, r.event) for r in decode.route_events(envelopes, ["update", "remove"]).collect())
+    assert got == [(1, "update"), (2, "update"), (4, "remove"), (5, "update")]
+    assert decode.route_events(envelopes, []).count() == 0
+    assert decode.message_text(twice).count() == len(golden.GOLDEN_FEED)
