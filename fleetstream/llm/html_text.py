@@ -17,6 +17,7 @@ import html
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -32,7 +33,9 @@ SCORED_PAGES = 256
 TREES = 10
 DEPTH = 4
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+OPENING = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+#: what ends a tag, or begins a value in which nothing does
+STOP = re.compile(r"[>\"']")
 NAMES = re.compile(r"\b(class|id|role|data-main)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 #: elements whose content is no text of the page
 RAW = {"script", "style", "noscript", "template", "textarea", "svg", "iframe", "object", "select"}
@@ -78,31 +81,75 @@ class Page:
     runs: list[tuple[int, int, str]]
 
 
+class Markup:
+    """Finds the tags and comments of a page. No part of the page is read again and again, however malformed it is."""
+
+    def __init__(self, source: str):
+        self.source = source
+        self.last = {c: source.rfind(c) for c in ">\"'"}
+        self.stop = (0, -1)  # from the first of these places on, the next stop is the second
+        self.endless: set[int] = set()  # quotes from which no end of a tag is reached
+
+    def _next_stop(self, at: int) -> int:
+        if not self.stop[0] <= at <= self.stop[1]:
+            found = STOP.search(self.source, at) if at <= max(self.last.values()) else None
+            self.stop = (at, found.start() if found else len(self.source))
+        return self.stop[1]
+
+    def _tag_end(self, begin: int) -> int | None:
+        """Where a tag ends: after the first ``>`` outside quotes, or else after the first one. A quote that is never closed is none."""
+        at, quotes = begin, []
+        while (at := self._next_stop(at)) < len(self.source) and at not in self.endless:
+            sign = self.source[at]
+            if sign == ">":
+                return at + 1
+            quotes.append(at)
+            at = self.source.find(sign, at + 1) + 1 if self.last[sign] > at else at + 1
+        self.endless.update(quotes)
+        return self.source.find(">", begin) + 1 if self.last[">"] >= begin else None
+
+    def after(self, at: int) -> tuple[re.Match, int] | None:
+        """The next tag or comment and where it ends."""
+        while m := OPENING.search(self.source, at):
+            if m[1]:
+                end = self.source.find("-->", m.end())
+                return m, end + 3 if end >= 0 else len(self.source)
+            if m[2]:
+                end = self.source.find(">", m.end()) + 1 if self.last[">"] >= m.end() else None
+            else:
+                end = self._tag_end(m.end())
+            if end:
+                return m, end
+            at = m.end()
+        return None
+
+
 def parse(source: str) -> Page:
     """Read a page, however malformed; unclosed elements end with their parent."""
     nodes, runs = [Node("", -1, 0, 0)], []
     here, block, at = 0, 0, 0
-    raw: str | None = None
+    markup, opened = Markup(source), Counter()
 
     def close(until: int) -> int:
-        return nodes[until].parent
-
-    for m in MARKUP.finditer(source):
-        if m.start() < at:
-            continue
-        if m.start() > at and raw is None:
+        k = here
+        while k != nodes[until].parent:
+            opened[nodes[k].tag] -= 1
+            k = nodes[k].parent
+        return k
+
+    while found := markup.after(at):
+        m, end = found
+        if m.start() > at:
             runs.append((here, block, source[at:m.start()]))
-        at = m.end()
-        if m[2] is None:
-            continue
-        tag = m[2].lower()
-        if raw is not None:
+        at = end
+        if m[4] is None:
             continue
-        if m[1]:
-            k = here
-            while k > 0 and nodes[k].tag != tag:
-                k = nodes[k].parent
-            if k > 0:
+        tag, attributes = m[4].lower(), source[m.end():end - 1]
+        if m[3]:
+            if opened[tag]:
+                k = here
+                while nodes[k].tag != tag:
+                    k = nodes[k].parent
                 here = close(k)
             if tag in BLOCKS:
                 block += 1
@@ -111,28 +158,29 @@ def parse(source: str) -> Page:
             runs.append((here, block, " "))
         if tag in BLOCKS:
             block += 1
-            k = here  # a block ends an open paragraph
+            k = here if opened["p"] else 0  # a block ends an open paragraph
             while k > 0 and nodes[k].tag != "p" and nodes[k].tag not in BLOCKS:
                 k = nodes[k].parent
             if k > 0 and nodes[k].tag == "p":
                 here = close(k)
-        if tag in ENDS:
+        if tag in ENDS and any(opened[t] for t in ENDS[tag]):
             k = here
             while k > 0 and nodes[k].tag not in ENDS[tag] and nodes[k].tag not in ("ul", "ol", "table", "dl", "select"):
                 k = nodes[k].parent
             if k > 0 and nodes[k].tag in ENDS[tag]:
                 here = close(k)
-        names = {a.lower(): v.strip("\"'") for a, v in NAMES.findall(m[3])}
+        names = {a.lower(): v.strip("\"'") for a, v in NAMES.findall(attributes)}
         main = {"1": True, "0": False}.get(names.pop("data-main", ""))
         words = frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", " ".join(names.values())).lower()))
         parent = nodes[here]
         nodes.append(Node(tag, here, parent.depth + 1, len(parent.children), words, main))
         parent.children.append(len(nodes) - 1)
-        if tag in RAW and not m[3].endswith("/"):
-            end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
-            at = end.end() if end else len(source)
-        elif tag not in VOID and not m[3].endswith("/"):
+        if tag in RAW and not attributes.endswith("/"):
+            over = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(source, at)
+            at = over.end() if over else len(source)
+        elif tag not in VOID and not attributes.endswith("/"):
             here = len(nodes) - 1
+            opened[tag] += 1
     if at < len(source):
         runs.append((here, block, source[at:]))
     return Page(nodes, runs)

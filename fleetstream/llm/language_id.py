@@ -72,11 +72,16 @@ def hashed_ngrams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return grams, np.asarray(starts, np.int64)
 
 
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a Unicode letter; ``\\w`` also takes fractions and raised digits."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text or ""))
+
+
 def blocks(texts: pd.Series) -> Iterator[tuple[np.ndarray, list[str]]]:
     """Positions and texts of those with a letter, in blocks of bounded size."""
     at, held, size = [], [], 0
     for i, t in enumerate(texts):
-        if t is None or not LETTER.search(t):
+        if not has_letter(t):
             continue
         at.append(i)
         held.append(t)

@@ -57,22 +57,35 @@ def _holds(kind: str, s: Column) -> Column:
 
 
 def _matches(text: Column, pattern: Column, kind: str) -> Column:
-    """Array of ``start, order, end, kind, value`` of all matches. What lies
-    between the matches tells where they start."""
+    """Array of ``start, order, end, kind, value`` of all matches.
+
+    What lies between the matches tells where they start. Starts are summed up within parts of the matches, then
+    over the parts: Spark copies an array to add to it, so long arrays must not grow one by one."""
     hits = F.regexp_extract_all(text, pattern, F.lit(0))
-    order = F.lit(KINDS.index(kind))
     none = F.array().cast("array<struct<start: int, order: int, end: int, kind: string, value: string>>")
-
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["before"])
-        end = start + F.length(x["hit"])
-        span = F.struct(start.alias("start"), order.alias("order"), end.alias("end"), F.lit(kind).alias("kind"),
-                        x["hit"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("before"), hits.alias("hit"))
-    found = F.aggregate(F.filter(pairs, lambda x: x["hit"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda acc: acc["spans"])
+    pairs = F.filter(F.arrays_zip(F.split(text, pattern, -1).alias("before"), hits.alias("hit")), lambda x: x["hit"].isNotNull())
+
+    def in_part(part: Column) -> Column:
+        def add(acc: Column, x: Column) -> Column:
+            start = acc["at"] + F.length(x["before"])
+            end = start + F.length(x["hit"])
+            return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(F.struct(
+                start.alias("start"), F.lit(KINDS.index(kind)).alias("order"), end.alias("end"), F.lit(kind).alias("kind"),
+                x["hit"].alias("value")))).alias("spans"))
+        return F.aggregate(part, F.struct(F.lit(0).alias("at"), none.alias("spans")), add)
+
+    def in_parts(all_pairs: Column) -> Column:
+        size = F.ceil(F.sqrt(F.size(all_pairs))).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.size(all_pairs), size), lambda i: in_part(F.slice(all_pairs, i, size)))
+
+    def moved(parts: Column) -> Column:
+        offsets = F.aggregate(parts, F.array(F.lit(0)), lambda acc, p: F.concat(acc, F.array(F.element_at(acc, -1) + p["at"])))
+        return F.flatten(F.zip_with(parts, F.slice(offsets, 1, F.size(parts)), lambda p, by: F.transform(
+            p["spans"], lambda s: s.withField("start", s["start"] + by).withField("end", s["end"] + by))))
+
+    # each lambda names an array, so that it is worked out once
+    parts = F.flatten(F.transform(F.array(pairs), in_parts))
+    found = F.flatten(F.transform(F.array(parts), moved))
     return F.when(F.size(hits) > 0, F.filter(found, lambda s: _holds(kind, s["value"]))).otherwise(none)
 
 

@@ -86,9 +86,10 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write all pages to WARC archives and read every record back through the index."""
-    places = warc_archive.write_archives(_read(spark, tables_dir, "pages"))
-    records = warc_archive.read_all(warc_archive.build_index(places))
+    """Write all pages to WARC archives, look their URLs up in the index and read the records back."""
+    pages = _read(spark, tables_dir, "pages")
+    index = warc_archive.build_index(warc_archive.write_archives(pages))
+    records = warc_archive.read_records(warc_archive.look_up(index, pages))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

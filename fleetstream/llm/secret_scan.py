@@ -26,8 +26,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 #: only whole runs of 24 and more digits count
 LONG_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 MIN_SECRET, MIN_ACCESS = 6, 20
-#: unbroken strings that are tested for randomness
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}")
+#: unbroken strings that are tested for randomness: with a digit, or a capital after a small letter
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*(?:[0-9]|(?<=[a-z])[A-Z]))[A-Za-z0-9+/_=-]{20,}")
 MAX_CHARS_PER_TOKEN = 2.0
 #: forms that are random by nature and no secret: MD5, SHA-1, SHA-224 to SHA-512, UUID, and plain numbers
 PUBLIC = re.compile(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{56}|[0-9a-fA-F]{64}|[0-9a-fA-F]{96}|[0-9a-fA-F]{128}"
@@ -56,8 +56,12 @@ def find(text: str | None, bpe: tiktoken.Encoding) -> list[tuple[int, int, int]]
     spans += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
     spans += [(m.start(), 2, m.end()) for m in LONG_HEX.finditer(text)]
     known = sorted((a, b) for a, _, b in spans)
+    at, covered = 0, 0  # known spans that begin before the candidate ends, and how far they reach
     for m in CANDIDATE.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in known) and is_random(m[0], bpe):
+        while at < len(known) and known[at][0] < m.end():
+            covered = max(covered, known[at][1])
+            at += 1
+        if covered <= m.start() and is_random(m[0], bpe):
             spans.append((m.start(), 3, m.end()))
     return sorted(spans)
 

@@ -32,6 +32,11 @@ SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 WHITE_SPACE = regex.compile(r"\p{White_Space}")
 
 
+def is_unassigned(char: str) -> bool:
+    """Whether Python's Unicode tables lack a character; the tokenizer's may know it."""
+    return unicodedata.category(char) == "Cn"
+
+
 class Transitions(dict):
     """Tokens emitted when a run is closed, by run."""
 
@@ -48,7 +53,7 @@ class Transitions(dict):
             self.clear()
             self.emitted.clear()
         if len(run) > 1000 or "Σ" in run or not unicodedata.is_normalized("NFC", run) \
-                or any(s in run for s in self.special):
+                or any(s in run for s in self.special) or not run.isascii() and any(map(is_unassigned, run)):
             n = self.encode(run)
         else:
             n = 0

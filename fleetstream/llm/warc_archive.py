@@ -5,7 +5,7 @@ files; a page whose payload was already captured becomes a revisit record that
 refers to the first capture. The index lists the captures by URL with the host
 reversed, so that a site's captures lie together. Its sorted lines are stored in
 compressed blocks; a directory holds only each block's first and last key. A
-lookup searches the directory, reads the blocks found, and then reads just the
+lookup searches the directory, unpacks the blocks found, and then reads just the
 byte ranges of the records it wants.
 """
 
@@ -21,9 +21,11 @@ import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from itertools import count
 
 import pandas as pd
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,8 @@ from fleetstream.session import new_work_dir
 ARCHIVE_BYTES = 1 << 27
 #: captures per compressed block of the index
 BLOCK_LINES = 3000
+#: neighbouring blocks that one task searches
+SHELF_BLOCKS = 64
 COMPRESSION = 3
 RECORD = "page_id long, url string, payload binary, payload_bytes long, payload_digest string, record_type string, refers_to long"
 CAPTURE = "key string, page_id long, file string, offset long, length long"
@@ -136,12 +140,15 @@ def write_archives(pages: DataFrame, page_id: str = "page_id", url: str = "url",
 
 
 def build_index(places: DataFrame) -> DataFrame:
-    """The capture index: ``first_key, last_key, lines`` with compressed lines."""
+    """The capture index: ``shelf, first_key, last_key, lines`` with compressed lines. A shelf
+    is a run of up to SHELF_BLOCKS neighbouring blocks."""
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[list] = []
+        part, numbers = TaskContext.get().partitionId(), count()
 
         def block(lines: list[list]) -> pd.DataFrame:
-            return pd.DataFrame({"first_key": [lines[0][0]], "last_key": [lines[-1][0]],
+            return pd.DataFrame({"shelf": [f"{part}-{next(numbers) // SHELF_BLOCKS}"],
+                                 "first_key": [lines[0][0]], "last_key": [lines[-1][0]],
                                  "lines": [zlib.compress("\n".join(map(json.dumps, lines)).encode())]})
 
         for pdf in batches:
@@ -153,21 +160,39 @@ def build_index(places: DataFrame) -> DataFrame:
             yield block(held)
 
     ordered = places.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
-    return stored(ordered.mapInPandas(pack, "first_key string, last_key string, lines binary"), "capture_index")
+    return stored(ordered.mapInPandas(pack, "shelf string, first_key string, last_key string, lines binary"), "capture_index")
 
 
-def _captures(blocks: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """The captures listed in ``blocks``, of the given sorted keys only if there are any."""
-    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for lines in pdf["lines"]:
-                rows = [json.loads(line) for line in zlib.decompress(lines).decode().split("\n")]
-                if keys is not None:
-                    found = [r[0] for r in rows]
-                    rows = [r for k in keys for r in rows[bisect_left(found, k):bisect_right(found, k)]]
-                yield pd.DataFrame(rows, columns=[f.split()[0] for f in CAPTURE.split(", ")]).astype({"page_id": "Int64"})
+def look_up(index: DataFrame, urls: DataFrame, url: str = "url") -> DataFrame:
+    """The captures of the URLs in a table, each once; URLs without a capture give none.
+
+    The driver knows the shelves: two keys for up to SHELF_BLOCKS * BLOCK_LINES captures. A URL goes to the shelf that
+    its key is on (or to several, if its captures fill more than one). There the block directory is searched, only the
+    blocks found are unpacked, and their sorted lines are searched in turn."""
+    shelves = sorted(tuple(r) for r in index.groupBy("shelf").agg(
+        F.min("first_key").alias("first"), F.max("last_key").alias("last")).select("first", "last", "shelf").collect())
+    first, last = [s[0] for s in shelves], [s[1] for s in shelves]
 
-    return blocks.select("lines").mapInPandas(unpack, CAPTURE)
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            keys = pdf["url"].map(url_key)
+            yield pd.DataFrame([(k, s[2]) for k in keys for s in shelves[bisect_left(last, k):bisect_right(first, k)]],
+                               columns=["key", "shelf"])
+
+    def search(blocks: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(blocks) and len(wanted):
+            blocks, keys = blocks.sort_values(["first_key", "last_key"]), sorted(set(wanted["key"]))
+            for low, high, lines in zip(blocks["first_key"], blocks["last_key"], blocks["lines"]):
+                here = keys[bisect_left(keys, low):bisect_right(keys, high)]
+                if here:
+                    rows = [json.loads(line) for line in zlib.decompress(lines).decode().split("\n")]
+                    names = [r[0] for r in rows]
+                    found += [r for k in here for r in rows[bisect_left(names, k):bisect_right(names, k)]]
+        return pd.DataFrame(found, columns=[f.split()[0] for f in CAPTURE.split(", ")]).astype({"page_id": "Int64"})
+
+    wanted = urls.select(F.col(url).alias("url")).distinct().mapInPandas(place, "key string, shelf string")
+    return index.groupBy("shelf").cogroup(wanted.groupBy("shelf")).applyInPandas(search, CAPTURE)
 
 
 def read_records(captures: DataFrame) -> DataFrame:
@@ -191,18 +216,3 @@ def read_records(captures: DataFrame) -> DataFrame:
 
     return (captures.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
             .mapInPandas(read, RECORD))
-
-
-def read_all(index: DataFrame) -> DataFrame:
-    """Every record of the archives."""
-    return read_records(_captures(index))
-
-
-def look_up(index: DataFrame, urls: list[str]) -> DataFrame:
-    """The records captured from the given URLs. The driver holds the directory: two
-    keys for every BLOCK_LINES captures."""
-    keys = sorted({url_key(u) for u in urls})
-    directory = index.select("first_key", "last_key").distinct().collect()
-    hit = [r["first_key"] for r in directory
-           if bisect_left(keys, r["first_key"]) < bisect_right(keys, r["last_key"])]
-    return read_records(_captures(index.where(F.col("first_key").isin(hit)), keys))

@@ -7,6 +7,8 @@ import os
 import random
 import re
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from fleetstream.llm import secret_scan, warc_archive
 
@@ -22,8 +24,9 @@ def _pages(spark, rows):
 
 
 def test_archived_pages_are_read_back(spark):
-    index = warc_archive.build_index(warc_archive.write_archives(_pages(spark, PAGES)))
-    got = {r["page_id"]: r for r in warc_archive.read_all(index).collect()}
+    pages = _pages(spark, PAGES)
+    index = warc_archive.build_index(warc_archive.write_archives(pages))
+    got = {r["page_id"]: r for r in warc_archive.read_records(warc_archive.look_up(index, pages)).collect()}
     assert len(got) == len(PAGES)
     refers = {2: 1, 6: 1, 5: 4}
     for page_id, url, html in PAGES:
@@ -32,14 +35,26 @@ def test_archived_pages_are_read_back(spark):
         assert r["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
         assert r["record_type"] == ("revisit" if page_id in refers else "response")
         assert r["payload"] == (None if page_id in refers else payload)
-    found = warc_archive.look_up(index, ["http://one.example/a", "https://absent.example/"])
-    assert sorted(r["page_id"] for r in found.collect()) == [1, 7]
+
+
+def test_a_lookup_unpacks_only_the_blocks_it_needs(spark, monkeypatch):
+    monkeypatch.setattr(warc_archive, "BLOCK_LINES", 4)
+    monkeypatch.setattr(warc_archive, "SHELF_BLOCKS", 2)
+    many = [(i, f"http://site{i % 40:02}.example/", str(i)) for i in range(200)]
+    many += [(i, "http://site07.example/", str(i)) for i in range(200, 240)]  # more than a shelf holds
+    index = warc_archive.build_index(warc_archive.write_archives(_pages(spark, many)))
+    key = warc_archive.url_key("http://site07.example/")
+    needed = (F.col("first_key") <= key) & (F.col("last_key") >= key)
+    assert 0 < index.where(needed).count() < index.count() / 2
+    damaged = index.withColumn("lines", F.when(needed, F.col("lines")).otherwise(F.lit(b"no zlib data")))
+    urls = spark.createDataFrame([("http://www.site07.example:80/",), ("http://site07.example/",), ("http://absent.example/",)], "url string")
+    assert sorted(r.page_id for r in warc_archive.look_up(damaged, urls).collect()) == [
+        i for i, url, _ in many if url == "http://site07.example/"]
 
 
 def test_empty_archive(spark):
     index = warc_archive.build_index(warc_archive.write_archives(_pages(spark, PAGES).limit(0)))
-    assert warc_archive.read_all(index).count() == 0
-    assert warc_archive.look_up(index, ["http://one.example/a"]).count() == 0
+    assert warc_archive.read_records(warc_archive.look_up(index, _pages(spark, PAGES))).count() == 0
 
 
 def test_secrets_match_plain_patterns(spark):
