@@ -13,14 +13,17 @@ from __future__ import annotations
 import hashlib
 import json
 import re
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: longest stretch that is encoded in one piece
 LEAF_CHARS = 1 << 15
@@ -28,6 +31,8 @@ LEAF_CHARS = 1 << 15
 WINDOW_TOKENS = 16
 #: consecutive tokens in which the window and each side must agree
 AGREE_TOKENS = 4
+#: texts whose ids are returned together
+ROWS_AT_ONCE = 256
 #: how byte-level BPE splits a text into words
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -109,16 +114,23 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode(docs: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``token_ids`` (array of int): the ids of each whole text. A null or
-    empty text gives an empty array."""
+    empty text gives an empty array, an empty table none.
 
-    @F.pandas_udf("array<int>")
-    def ids(texts: pd.Series) -> pd.Series:
-        # arrays, since a batch's ids as Python integers would take nine times the memory
-        return pd.Series([np.asarray(codec(tokenizer_path).encode(t), np.int32) for t in texts], dtype=object)
+    A column named ``token_ids`` is replaced. All others are kept, or only those that ``keep`` names. Texts
+    are sent and ids returned a few rows at a time, so a task holds little of either."""
+    kept = [c for c in (docs.columns if keep is None else keep) if c != "token_ids"]
+    schema = T.StructType([*[docs.schema[c] for c in kept], T.StructField("token_ids", T.ArrayType(T.IntegerType()))])
 
-    return docs.withColumn("token_ids", ids(F.col(text)))
+    def add_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = [np.asarray(codec(tokenizer_path).encode(t.as_py()), np.int32) for t in part.column(part.num_columns - 1)]
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(ids, pa.list_(pa.int32()))], [*kept, "token_ids"])
+
+    return docs.select(*kept, F.col(text).alias("_text")).mapInArrow(add_ids, schema)
 
 
 def decode(docs: DataFrame, tokenizer_path: str, token_ids: str = "token_ids") -> DataFrame:

@@ -1,5 +1,6 @@
 """Personal data and tokens against plain versions. All values are made up."""
 
+import hashlib
 import os
 import re
 
@@ -53,3 +54,18 @@ def test_languages_of_held_out_documents(spark, sf01):
     labels = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "lang")
     rows = queries.document_languages(spark, sf01).join(labels, "doc_id").where("held_out").collect()
     assert sum(r["lang_pred"] == r["lang"] for r in rows) / len(rows) > 0.9
+
+
+def test_digests_of_a_round_trip_and_clashing_columns(spark):
+    path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
+    texts = [None, "", "a<|endoftext|>b", "É 12\n" * 9000, "�\U0001f600"]
+    docs = spark.createDataFrame([(i, t, [i]) for i, t in enumerate(texts)], "doc_id long, text string, token_ids array<int>")
+    encoded = bpe_codec.encode(docs, path)
+    assert sorted(encoded.columns) == ["doc_id", "text", "token_ids"]
+    ids = {r["doc_id"]: r["token_ids"] for r in encoded.collect()}
+    for r in bpe_codec.round_trip(docs, path).collect():
+        assert r["n_tokens"] == len(ids[r["doc_id"]])
+        assert r["ids_sha256"] == hashlib.sha256(",".join(map(str, ids[r["doc_id"]])).encode()).hexdigest()
+        assert r["decoded_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest()
+    assert bpe_codec.encode(docs.limit(0), path).count() == bpe_codec.round_trip(docs.limit(0), path).count() == 0
+    assert bpe_codec.encode(docs, path, keep=["doc_id"]).columns == ["doc_id", "token_ids"]
