@@ -49,7 +49,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document that is left, and their number."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoded = bpe_codec.encode(docs, path)
+    encoded = bpe_codec.encode(docs, path, keep=["doc_id", "lang", "source"])
     return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").cast("long").alias("n_tokens"))
 
 
