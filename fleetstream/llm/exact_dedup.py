@@ -78,18 +78,22 @@ def exact_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
 
 
 def drop_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents that :func:`exact_groups` keeps, with all their columns."""
+    """The documents that :func:`exact_groups` keeps, with all their columns.
+
+    Documents that the filter knows to be unique stay where they are; only the texts of the others can be shuffled."""
     gone = stored(exact_groups(docs, doc_id, text).where("not kept"), "exact_copies")
-    digest = F.sha2(F.coalesce(docs[text], F.lit("")).cast("binary"), 256)
+    digest = F.sha2(F.coalesce(F.col(text), F.lit("")).cast("binary"), 256)
+    rows = possibly_repeated(docs.select(F.struct(*docs.columns).alias("_doc"), digest.alias("_digest")), "_digest")
+    unique, docs = (rows.where(c).select("_doc.*", "_digest") for c in (~F.col("possible"), F.col("possible")))
 
-    def listed(rows: DataFrame) -> Column:
-        return docs[doc_id].eqNullSafe(rows["doc_id"]) & (digest == rows["text_sha256"])
+    def listed(which: DataFrame) -> Column:
+        return docs[doc_id].eqNullSafe(which["doc_id"]) & (docs["_digest"] == which["text_sha256"])
 
     others = gone.where(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
     same_row = gone.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
     left = docs.join(others, listed(others), "left_anti")
-    if same_row.isEmpty():
-        return left
-    # rows that repeat both id and text can't be told apart by a join
-    once = docs.join(same_row, listed(same_row), "left_semi").dropDuplicates([doc_id, text])
-    return left.join(same_row, listed(same_row), "left_anti").unionByName(once)
+    if not same_row.isEmpty():
+        # rows that repeat both id and text can't be told apart by a join
+        once = docs.join(same_row, listed(same_row), "left_semi").dropDuplicates([doc_id, text])
+        left = left.join(same_row, listed(same_row), "left_anti").unionByName(once)
+    return unique.unionByName(left).drop("_digest")
