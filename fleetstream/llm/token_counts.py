@@ -3,9 +3,10 @@
 A tokenizer that drops white space reads a text as a sequence of runs of
 other characters, and no token crosses a run's end. That makes it a
 deterministic transducer with one state between runs and one for every open
-run; the transition that closes a run emits the run's number of tokens. The
-transitions are compiled on first use from the tokenizer itself and kept in a
-table of bounded size.
+run; the transition that closes a run emits the run's number of tokens. That
+number comes from an automaton compiled from the tokenizer's merges, whose
+transitions on single symbols carry token counts; runs read before are looked up
+in a table of bounded size.
 
 A stretch of text maps any open run before it to a count and an open run
 after it. Such maps compose associatively, so the maps of a long text's chunks
@@ -25,8 +26,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from fleetstream.llm.token_automaton import TokenAutomaton
+
 CHUNK_CHARS = 1 << 16
 MAX_TRANSITIONS = 600_000
+#: longer runs are counted again each time
+MAX_KEPT_CHARS = 1000
 #: characters str.split() takes for white space although Unicode doesn't
 SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 WHITE_SPACE = regex.compile(r"\p{White_Space}")
@@ -38,11 +43,14 @@ def is_unassigned(char: str) -> bool:
 
 
 class Transitions(dict):
-    """Tokens emitted when a run is closed, by run."""
+    """Tokens emitted when a run is closed, by run.
+
+    Runs that need the tokenizer's own normalisation, or hold text of one of its
+    special tokens, are encoded by it."""
 
-    def __init__(self, tokenizer: Tokenizer, words: regex.Pattern, special: list[str]):
+    def __init__(self, tokenizer: Tokenizer, automaton: TokenAutomaton, words: regex.Pattern, special: list[str]):
         super().__init__()
-        self.tokenizer, self.words, self.special = tokenizer, words, special
+        self.tokenizer, self.automaton, self.words, self.special = tokenizer, automaton, words, special
         self.emitted: dict[str, int] = {}
 
     def encode(self, text: str) -> int:
@@ -52,7 +60,7 @@ class Transitions(dict):
         if len(self) + len(self.emitted) > MAX_TRANSITIONS:
             self.clear()
             self.emitted.clear()
-        if len(run) > 1000 or "Σ" in run or not unicodedata.is_normalized("NFC", run) \
+        if "Σ" in run or not unicodedata.is_normalized("NFC", run) \
                 or any(s in run for s in self.special) or not run.isascii() and any(map(is_unassigned, run)):
             n = self.encode(run)
         else:
@@ -60,9 +68,12 @@ class Transitions(dict):
             for word in self.words.findall(run.lower()):
                 k = self.emitted.get(word)
                 if k is None:
-                    k = self.emitted[word] = self.encode(word)
+                    k = self.automaton.count(word)
+                    if len(word) <= MAX_KEPT_CHARS:
+                        self.emitted[word] = k
                 n += k
-        self[run] = n
+        if len(run) <= MAX_KEPT_CHARS:
+            self[run] = n
         return n
 
 
@@ -87,7 +98,8 @@ class Transducer:
         tokenizer.no_padding()
         spec = json.loads(tokenizer.to_str())
         split = next(p for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
-        self.emit = Transitions(tokenizer, regex.compile(split["pattern"]["Regex"]),
+        automaton = TokenAutomaton(map(tuple, spec["model"]["merges"]), spec["model"]["end_of_word_suffix"])
+        self.emit = Transitions(tokenizer, automaton, regex.compile(split["pattern"]["Regex"]),
                                 [t["content"] for t in spec["added_tokens"]])
 
     def runs(self, text: str) -> list[str]:
