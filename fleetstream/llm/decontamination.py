@@ -1,11 +1,10 @@
 """Benchmark decontamination by latent semantic retrieval.
 
-Benchmark texts and documents are cut into passages of WINDOW words. The
-singular value decomposition of benchmark passages' TF-IDF matrix, with
-frequencies counted over all documents, gives a latent space in which a passage
-is a short vector, even when words were exchanged or moved. A space has as many
-dimensions as its passages need, so that each of them lies in it as a whole; a
-large benchmark has many small spaces, which one pass over the documents searches.
+Benchmark texts and documents are cut into passages of WINDOW words. A
+randomised singular value decomposition of all benchmark passages' TF-IDF
+matrix, with frequencies counted over all documents, gives a latent space of few
+dimensions in which a passage is a short vector, even when words were exchanged
+or moved.
 Document passages whose cosine with a benchmark passage is high are
 candidates. A candidate is confirmed on the words themselves: by the longest
 common subsequence with the whole benchmark text, and for looser matches also
@@ -22,17 +21,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetstream.llm import latent_space
 from fleetstream.llm.stages import stored
 from fleetstream.llm.words import each_text, word_hashes
 
 WINDOW = 32
 STRIDE = 16
 BUCKET_BITS = 16
-#: benchmark passages of one latent space, and so the most dimensions it can need
-SPACE_PASSAGES = 128
-MIN_COSINE = 0.5
-#: least cosine when what lies outside the latent space counts too; it rules out
-#: passages that share only common words with the benchmark
+MIN_COSINE = 0.45
+#: least cosine of the TF-IDF passages themselves; it rules out those that are
+#: near each other only because the latent space has few dimensions
 MIN_FULL_COSINE = 0.2
 #: share of the benchmark text's words, in order, that proves a copy
 COPY_SHARE = 0.8
@@ -41,30 +39,27 @@ PARAPHRASE_SHARE = 0.6
 #: last words of a benchmark text, taken for its answer, and the share of them to be found
 ANSWER_WORDS = 8
 ANSWER_SHARE = 0.75
-#: benchmark texts searched in one pass over the documents, to bound what is broadcast
-BLOCK_ITEMS = 4096
-
-
-@dataclass(frozen=True)
-class LatentSpace:
-    """``places[row[bucket]]`` is a weighted bucket's place in the space, ``passages``
-    are the benchmark passages in it, of length one, and ``owner[i]`` is the number of
-    the benchmark text that passage ``i`` belongs to."""
-
-    row: np.ndarray
-    places: np.ndarray
-    passages: np.ndarray
-    owner: np.ndarray
+#: benchmark texts, and bytes of them, searched in one pass over the documents, to bound what is broadcast
+BLOCK_ITEMS = 1 << 14
+BLOCK_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """``weights`` are inverse document frequencies by bucket, ``items`` the ids and
-    word hashes of benchmark texts, and ``spaces`` hold all their passages."""
+    """``weights`` are inverse document frequencies by bucket, ``items`` the ids and word
+    hashes of benchmark texts, and ``places[row[bucket]]`` is a weighted bucket's place in the
+    latent space. Benchmark passage ``i`` belongs to text number ``owner[i]``,
+    lies at ``passages[i]`` in the latent space, and has the words ``words[i]`` (filled up
+    with -1) and the length ``lengths[i]``."""
 
     weights: np.ndarray
+    row: np.ndarray
+    places: np.ndarray
     items: list[tuple[int, np.ndarray]]
-    spaces: list[LatentSpace]
+    owner: np.ndarray
+    passages: np.ndarray
+    words: np.ndarray
+    lengths: np.ndarray
 
 
 def buckets(words: np.ndarray) -> np.ndarray:
@@ -110,32 +105,23 @@ def _passage_rows(words: np.ndarray, weights: np.ndarray) -> list[tuple[np.ndarr
     return out
 
 
-def latent_space(passages: list[tuple[int, np.ndarray, np.ndarray]], weights: np.ndarray) -> LatentSpace:
-    """The space that the given passages span: each is its text's number, buckets and values."""
-    hit = np.unique(np.concatenate([at for _, at, _ in passages]))
-    matrix = np.zeros((len(passages), len(hit)))
-    for line, (_, at, values) in zip(matrix, passages):
-        line[np.searchsorted(hit, at)] = values
-    _, sizes, basis = np.linalg.svd(matrix, full_matrices=False)
-    basis = basis[sizes > 1e-6 * max(sizes[0], 1e-9)].T  # equal passages need no dimension of their own
-    row = np.zeros(1 << BUCKET_BITS, np.uint16)  # row 0 is for all other buckets
-    row[hit] = np.arange(1, len(hit) + 1)
-    places = np.vstack([np.zeros(basis.shape[1]), basis * weights[hit, None]])
-    return LatentSpace(row, places.astype(np.float32), (matrix @ basis).astype(np.float32),
-                       np.array([k for k, _, _ in passages]))
-
-
-def search_space(benchmark: DataFrame, frequencies: np.ndarray, n_docs: int) -> SearchSpace:
-    """The latent spaces of one block of benchmark texts."""
+def search_space(benchmark: DataFrame, latent: latent_space.LatentSpace, weights: np.ndarray) -> SearchSpace:
+    """One block of benchmark texts, placed in the latent space of all."""
     rows = benchmark.collect()
-    return spanned([(r["item_id"], words.copy()) for r in rows for words in each_text([r["text"]]) if len(words)],
-                   np.log((1 + n_docs) / (1 + frequencies)).astype(np.float32))
-
-
-def spanned(items: list[tuple[int, np.ndarray]], weights: np.ndarray) -> SearchSpace:
-    passages = [(k, at, values) for k, (_, words) in enumerate(items) for at, values in _passage_rows(words, weights)]
-    return SearchSpace(weights, items, [latent_space(passages[k:k + SPACE_PASSAGES], weights)
-                                        for k in range(0, len(passages), SPACE_PASSAGES)])
+    items = [(r["item_id"], words.copy()) for r in rows for words in each_text([r["text"]]) if len(words)]
+    owner = np.array([k for k, (_, words) in enumerate(items) for _ in passage_starts(len(words))], np.int64)
+    places = np.zeros((len(owner), latent.places.shape[1]), np.float32)
+    of_passage = np.full((len(owner), WINDOW), -1, np.int32)
+    i = 0
+    for _, words in items:
+        for s, (at, values) in zip(passage_starts(len(words)), _passage_rows(words, weights)):
+            places[i] = latent.place(at, values)
+            b = buckets(words[s:s + WINDOW])
+            of_passage[i, :len(b)] = b
+            i += 1
+    lengths = np.sqrt((np.where(of_passage < 0, 0, weights[of_passage]) ** 2).sum(axis=1))
+    weighted = latent.places * np.append(np.float32(0), weights[np.flatnonzero(latent.row)])[:, None]
+    return SearchSpace(weights, latent.row, weighted, items, owner, places, of_passage, np.maximum(lengths, 1e-9))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -161,23 +147,28 @@ def compare(item: np.ndarray, region: np.ndarray) -> tuple[float, float, bool]:
     return share, answered, share >= COPY_SHARE or (share >= PARAPHRASE_SHARE and answered >= ANSWER_SHARE)
 
 
-def _candidates(latent: LatentSpace, b: np.ndarray, starts: np.ndarray, stops: np.ndarray,
+def _candidates(space: SearchSpace, b: np.ndarray, starts: np.ndarray, stops: np.ndarray,
                 length: np.ndarray) -> Iterator[tuple[int, int, float]]:
-    """Document passage, benchmark passage and cosine of those that are near each
+    """Document passage, benchmark passage and latent cosine of those that are near each
     other. ``b`` are the buckets of all words, ``length`` the passages' lengths."""
-    row = np.append(latent.row[b], np.zeros(WINDOW, np.uint16))
-    for k in range(0, len(starts), 1024):  # small enough to stay in the processor's cache
-        at, end = starts[k:k + 1024], stops[k:k + 1024]
-        passages = np.zeros((len(at), latent.places.shape[1]), np.float32)
-        for i in range(WINDOW):
-            passages += latent.places[np.where(at + i < end, row[at + i], 0)]
-        inside = np.linalg.norm(passages, axis=1)
-        share = inside / length[k:k + 1024]
-        near = np.flatnonzero(share >= MIN_FULL_COSINE)
-        cosines = (passages[near] / np.maximum(inside[near, None], 1e-9)) @ latent.passages.T
-        found = (cosines >= MIN_COSINE) & (cosines * share[near, None] >= MIN_FULL_COSINE)
-        for p, i in np.argwhere(found).tolist():
-            yield k + int(near[p]), i, float(cosines[p, i])
+    row = space.row[b]
+    for k in range(0, len(starts), 512):  # small enough to stay in the processor's cache
+        at, end = starts[k:k + 512], stops[k:k + 512]
+        inside = np.arange(WINDOW) + at[:, None]
+        inside = np.where(inside < end[:, None], inside, -1)
+        passages = np.zeros((len(at), space.places.shape[1]), np.float32)
+        for column in inside.T:
+            passages += space.places[np.where(column < 0, 0, row[column])]
+        passages /= np.maximum(np.linalg.norm(passages, axis=1), 1e-9)[:, None]
+        cosines = passages @ space.passages.T
+        near, items = np.nonzero(cosines >= MIN_COSINE)
+        for c in range(0, len(near), 4096):
+            p, i = near[c:c + 4096], items[c:c + 4096]
+            words = np.where(inside[p] < 0, -2, b[inside[p]])
+            shared = (words[:, :, None] == space.words[i][:, None, :]).any(axis=2)
+            full = (np.where(shared, space.weights[words], 0) ** 2).sum(axis=1) / (length[k + p] * space.lengths[i])
+            for j in np.flatnonzero(full >= MIN_FULL_COSINE).tolist():
+                yield k + int(p[j]), int(i[j]), float(cosines[p[j], i[j]])
 
 
 def _leaks(space: SearchSpace, words: np.ndarray, ends: np.ndarray) -> Iterator[tuple]:
@@ -194,20 +185,19 @@ def _leaks(space: SearchSpace, words: np.ndarray, ends: np.ndarray) -> Iterator[
     length = np.maximum(np.sqrt(squares[stops] - squares[starts]), 1e-9)
     best: dict[tuple[int, int], tuple] = {}
     present = np.zeros(1 << BUCKET_BITS, bool)
-    for latent in space.spaces:
-        for p, i, cosine in _candidates(latent, b, starts, stops, length):
-            n, item = int(text[p]), int(latent.owner[i])
-            words_of = space.items[item][1]
-            around = len(words_of)
-            region = slice(max(starts[p] - around, begin[n]), min(stops[p] + around, ends[n]))
-            present[b[region]] = True
-            possible = np.count_nonzero(present[buckets(words_of)])
-            present[b[region]] = False
-            if possible < PARAPHRASE_SHARE * around:  # no order of the words can prove a leak
-                continue
-            copied, answered, leak = compare(words_of, words[region])
-            if leak and copied > best.get((n, item), (0,) * 5)[3]:
-                best[n, item] = (n, space.items[item][0], cosine, copied, answered)
+    for p, i, cosine in _candidates(space, b, starts, stops, length):
+        n, item = int(text[p]), int(space.owner[i])
+        words_of = space.items[item][1]
+        around = len(words_of)
+        region = slice(max(starts[p] - around, begin[n]), min(stops[p] + around, ends[n]))
+        present[b[region]] = True
+        possible = np.count_nonzero(present[buckets(words_of)])
+        present[b[region]] = False
+        if possible < PARAPHRASE_SHARE * around:  # no order of the words can prove a leak
+            continue
+        copied, answered, leak = compare(words_of, words[region])
+        if leak and copied > best.get((n, item), (0,) * 5)[3]:
+            best[n, item] = (n, space.items[item][0], cosine, copied, answered)
     yield from best.values()
 
 
@@ -224,14 +214,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
     items = stored(benchmark.select(F.col(item_id).cast("long").alias("item_id"), F.col(item_text).alias("text"))
                    .where("text is not null"), "benchmark_items")
     schema = "doc_id long, item_id long, cosine double, copied_share double, answer_share double"
-    n_blocks = -(-items.count() // BLOCK_ITEMS)
+    size = items.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("b")).first()
+    n_blocks = max(-(-size["n"] // BLOCK_ITEMS), -(-size["b"] // BLOCK_BYTES))
     found = spark.createDataFrame([], schema)
     if not n_blocks:
         return found
     frequencies, n_docs = document_frequencies(docs.select("text"))
+    weights = np.log((1 + n_docs) / (1 + frequencies)).astype(np.float32)
+    latent = latent_space.fit(items, lambda words: _passage_rows(words, weights), 1 << BUCKET_BITS)
     for block in range(n_blocks):
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
-        sent = spark.sparkContext.broadcast(search_space(part, frequencies, n_docs))
+        sent = spark.sparkContext.broadcast(search_space(part, latent, weights))
 
         def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
             columns = [f.split()[0] for f in schema.split(", ")]
