@@ -15,7 +15,9 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 #: compiled states kept at a time
-MAX_STATES = 1 << 16
+MAX_STATES = 1 << 17
+#: neighbours whose encoding is remembered at a time
+MAX_PAIRS = 1 << 19
 #: moves a symbol that ends a word beyond all symbols that don't
 END = 0x1000
 
@@ -57,12 +59,14 @@ class TokenAutomaton:
         self.beginnings = {t[:k] for t in self.tokens for k in range(1, len(t))}
         self.inner = byte_symbols()
         self.last = [chr(ord(c) + END) for c in self.inner]
+        self.stays: dict[tuple[str, str], bool] = {}
         self.forget()
 
     def forget(self) -> None:
         self.start = State((("", "", 0),))
         self.states = {self.start.open: self.start}
-        self.stays: dict[tuple[str, str], bool] = {}
+        if len(self.stays) > MAX_PAIRS:
+            self.stays.clear()
 
     def merged(self, text: str) -> list[str]:
         """The tokens of a short text, by replaying the merges."""
@@ -78,7 +82,7 @@ class TokenAutomaton:
         """Whether both stay as they are when encoded together; ``before`` is empty at a word's start."""
         pair = before, token
         if pair not in self.stays:
-            self.stays[pair] = self.merged(before + token) == [t for t in pair if t]
+            self.stays[pair] = pair not in self.ranks and self.merged(before + token) == [t for t in pair if t]
         return self.stays[pair]
 
     def compiled(self, state: State, symbol: str) -> tuple[int, State]:
