@@ -33,7 +33,8 @@ def with_arrival(messages: DataFrame, parts: int = ARRIVALS) -> DataFrame:
     The topic's time span is cut into equal steps. A topic partition reaches
     a step at its first offset with a record time past it, and all higher
     offsets arrive after that: offsets keep their order, partitions advance
-    together, and a late record arrives late."""
+    together, and a late record arrives late. The steps of each partition, one
+    row, are sent to the records, which stay where they are stored."""
     span = messages.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
                         F.max(F.unix_micros("timestamp")).alias("hi")).first()
     if span.lo is None:
@@ -43,7 +44,7 @@ def with_arrival(messages: DataFrame, parts: int = ARRIVALS) -> DataFrame:
                .agg(F.array(*[F.min(F.when(F.unix_micros("timestamp") > t, F.col("offset"))) for t in steps])
                     .alias("__reached")))
     passed = F.size(F.filter("__reached", lambda first: first <= F.col("offset")))
-    return (messages.join(reached, F.col("partition").eqNullSafe(F.col("__partition")))
+    return (messages.join(F.broadcast(reached), F.col("partition").eqNullSafe(F.col("__partition")))
             .withColumn("arrival", passed).drop("__partition", "__reached"))
 
 

@@ -93,7 +93,7 @@ def new_reports(batch_reports: DataFrame, events_dir: str, batch_id: int) -> Dat
     stored = (spark.read.schema(EVENTS_STORED).parquet(events_dir)
               .where((F.col("batch_id") != batch_id) & F.col("event_date").isin(dates))
               .select("partition", "offset"))
-    r = ranges.alias("r")
+    r = F.broadcast(ranges.alias("r"))  # one row per topic partition
     hits = (stored.alias("s")
             .join(r, (F.col("s.partition") == F.col("r.partition"))
                   & F.col("s.offset").between(F.col("r.lo"), F.col("r.hi")), "left_semi")

@@ -132,3 +132,15 @@ def test_every_firing_publishes_the_latest_closed_window(spark, odd, tmp_path):
     ticks = [r.tick_at for r in log.select("tick_id", "tick_at").distinct().orderBy("tick_id").collect()]
     assert ticks[0] < ticks[1]
     assert jobs.read_board(spark, board).select("tick_id").distinct().count() == 1
+
+
+def test_records_arrive_without_being_dealt_by_topic_partition(spark, sf001, capsys):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "-1")  # as for a large topic
+    try:
+        streams.with_arrival(tables.stored_messages(spark, sf001)).explain()
+    finally:
+        spark.conf.set(size, before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
