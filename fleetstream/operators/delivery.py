@@ -40,11 +40,12 @@ def watermark_tradeoff(messages: DataFrame, events: DataFrame, broker_log: DataF
 
     A record is late when its time lies more than the delay before the greatest record time that
     the broker had stored earlier. ``events`` are the decoded reports without topic copies."""
+    # every side of these joins has a row per record, too many to send to each task
     records = messages.select(*RECORD_KEY, "timestamp").dropDuplicates(RECORD_KEY)
-    arrived = materialize(records.join(broker_log, RECORD_KEY), "arrived_records")
+    arrived = materialize(records.join(broker_log.hint("merge"), RECORD_KEY), "arrived_records")
     reports = events.where("event != 'remove'").groupBy(*RECORD_KEY).agg(F.count(F.lit(1)).alias("reports"))
     marked = high_marks(arrived).withColumn("behind", F.unix_micros("high") - F.unix_micros("timestamp"))
-    rows = marked.join(reports, RECORD_KEY, "left")
+    rows = marked.join(reports.hint("merge"), RECORD_KEY, "left")
     late = [F.col("behind") > F.lit(int(d) * 1_000_000) for d in delays]
     per_delay = [F.struct(F.lit(int(d)).cast("long").alias("delay_s"), F.count(F.lit(1)).alias("records"),
                           F.count(F.when(x, 1)).alias("late_records"),

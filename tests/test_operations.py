@@ -175,3 +175,9 @@ def test_a_late_trip_moves_its_next_stops(spark):
 def test_every_report_is_in_a_period(spark, odd):
     reports = decode.vehicle_events(tables.messages(spark, odd)).where("_id is not null and event != 'remove'")
     assert operations.service_periods(spark, odd).agg(F.sum("reports")).first()[0] == reports.count()
+
+
+def test_watermark_tradeoff_sends_no_table_of_records_to_every_task(spark, sf001, capsys):
+    operations.watermark_tradeoff(spark, sf001).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin [partition" in plan and "BroadcastHashJoin [partition" not in plan
