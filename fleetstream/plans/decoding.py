@@ -56,11 +56,11 @@ def _resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode.flatten_resource(decode.with_envelope(msgs))
 
 
-def flatten_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return decode.flatten_resource(decode.parse_envelope(tables.stored_messages(spark, tables_dir)))
+# For the results below, record copies are dropped last, when only the result's own columns are left to shuffle.
 
 
-# For the narrow results below, record copies are dropped last, when only the result's own columns are left to shuffle.
+def flatten_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return decode.drop_record_copies(_resources(spark, tables_dir))
 
 
 def parse_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
