@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from fleetstream.llm import exact_dedup, near_dedup
@@ -120,3 +121,16 @@ def test_near_duplicates_odd_rows(spark):
     assert got == [(0, None, True), (0, None, True), (1, 1, True), (1, 1, True), (2, 1, False), (3, 3, True)]
     assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
     assert near_dedup.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_a_group_of_near_copies_gives_fewer_links_than_documents(spark):
+    # 90 sets that share 95 of their 96 members, in three groups
+    shared = list(range(95))
+    rows = [(i, i, i % 3, np.array([*shared, 100 + i], np.uint64).tobytes()) for i in range(90)]
+    sets = spark.createDataFrame(rows, "node long, component long, grp long, members binary").coalesce(1)
+    groups = spark.createDataFrame([(g, h) for g in range(3) for h in range(g, 3)], "g long, h long").coalesce(1)
+    found = near_dedup._links_between(groups, sets.drop("members"), sets.select("node", "members"), 80)
+    links = spark.createDataFrame(found.toPandas())
+    joined = near_dedup.connected_components(links, "a", "b")
+    assert {(r.node, r.component) for r in joined.collect()} == {(i, 0) for i in range(90)}
+    assert links.count() < 3 * 90
