@@ -25,6 +25,8 @@ from fleetstream.streaming import jobs, relay
 
 #: parts in which a stored topic arrives
 ARRIVALS = 4
+#: records in a file of an arriving topic; a stream's tasks divide the files among themselves
+FILE_RECORDS = 20_000
 
 
 def with_arrival(messages: DataFrame, parts: int = ARRIVALS) -> DataFrame:
@@ -51,10 +53,15 @@ def with_arrival(messages: DataFrame, parts: int = ARRIVALS) -> DataFrame:
 def replay_topic(spark: SparkSession, tables_dir: str, root: str,
                  start: Callable[[str], StreamingQuery]) -> None:
     """Let the stored topic arrive in a folder, part by part, and run the
-    stream that ``start`` starts on that folder after each part."""
-    topic, arriving = f"{root}/topic", with_arrival(tables.messages(spark, tables_dir))
+    stream that ``start`` starts on that folder after each part.
+
+    Records are written where they are read. A part is a stretch of time, so a
+    few tasks may hold all of it; they write many small files, which all tasks
+    then decode."""
+    topic, arriving = f"{root}/topic", with_arrival(tables.stored_messages(spark, tables_dir))
     for part in range(ARRIVALS):
-        arriving.where(F.col("arrival") == part).select(*TOPIC_COLUMNS).write.mode("append").parquet(topic)
+        (arriving.where(F.col("arrival") == part).select(*TOPIC_COLUMNS)
+         .write.mode("append").option("maxRecordsPerFile", FILE_RECORDS).parquet(topic))
         start(topic).awaitTermination()
 
 

@@ -1,6 +1,7 @@
 """Streams equal batch, across restarts from the checkpoint and replays."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -144,3 +145,30 @@ def test_records_arrive_without_being_dealt_by_topic_partition(spark, sf001, cap
         spark.conf.set(size, before)
     plan = capsys.readouterr().out
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def _arrived_files(spark, tmp_path):
+    """Offsets in each file of a topic that was stored in one file and has arrived."""
+    # made-up updates, one a second
+    feed = [(o, o, golden.envelope("update", golden.resource("A", "S"))) for o in range(80)]
+    golden.messages(spark, feed).coalesce(1).write.parquet(tables.table_path(str(tmp_path), "feed_messages"))
+    topics = []
+
+    def start(topic):
+        topics.append(topic)
+        return SimpleNamespace(awaitTermination=lambda: None)
+
+    streams.replay_topic(spark, str(tmp_path), str(tmp_path / "root"), start)
+    files = spark.read.parquet(topics[-1]).groupBy(F.input_file_name()).agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    return sorted(r.offsets for r in files.collect())
+
+
+def test_a_part_that_one_task_holds_arrives_in_files_for_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "FILE_RECORDS", 3, raising=False)
+    files = _arrived_files(spark, tmp_path)
+    assert sorted(o for offsets in files for o in offsets) == list(range(80))
+    assert max(map(len, files)) <= 3
+
+
+def test_payloads_are_not_moved_between_tasks_on_arrival(spark, tmp_path):
+    assert all(offsets == list(range(offsets[0], offsets[-1] + 1)) for offsets in _arrived_files(spark, tmp_path))
