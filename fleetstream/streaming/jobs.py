@@ -199,9 +199,7 @@ def status_counts_watermarked(spark: SparkSession, topic_dir: str | None, out_di
     The watermark follows the topic's own order, so nothing is late that
     the topic delivered in time."""
     topic = read_topic_stream(spark, topic_dir, kafka).withWatermark("timestamp", delay)
-    reports = (decode.decode_reports(topic).where(F.col("event") != "remove")
-               .select(*decode.REPORT_KEY, "timestamp", "current_status")
-               .dropDuplicatesWithinWatermark(decode.REPORT_KEY))
+    reports = decode.decode_statuses(topic).dropDuplicatesWithinWatermark(decode.REPORT_KEY)
     w = F.window("timestamp", windows.WINDOW, windows.SLIDE)
     counts = (reports.groupBy(F.col("current_status").alias("_id"), w.alias("w"))
               .agg(F.count(F.lit(1)).alias("count"))

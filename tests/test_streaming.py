@@ -172,3 +172,10 @@ def test_a_part_that_one_task_holds_arrives_in_files_for_many(spark, tmp_path, m
 
 def test_payloads_are_not_moved_between_tasks_on_arrival(spark, tmp_path):
     assert all(offsets == list(range(offsets[0], offsets[-1] + 1)) for offsets in _arrived_files(spark, tmp_path))
+
+
+def test_statuses_are_those_of_whole_reports(spark, odd):
+    messages = tables.stored_messages(spark, odd)
+    reports = decode.decode_reports(messages).where("event != 'remove'")
+    assert_same_rows(spark_rows(decode.decode_statuses(messages)),
+                     spark_rows(reports.select(*decode.REPORT_KEY, "timestamp", "current_status")))
