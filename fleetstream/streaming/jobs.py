@@ -30,7 +30,8 @@ Every query takes a checkpoint location; a restart resumes from it.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,52 +76,63 @@ def _mark(spark: SparkSession, path: str) -> None:
 
 # --- topic -> events table and vehicle store ------------------------------
 
-def new_reports(batch_reports: DataFrame, events_dir: str, batch_id: int) -> DataFrame:
-    """Reports of this batch not already stored by an earlier batch.
+@contextmanager
+def _held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in memory for a while. They are counted first: Spark then knows
+    how few they are, and sends them to the reports instead of shuffling the reports."""
+    rows = rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def stored_positions(reports: DataFrame, events_dir: str, batch_id: int, dates: list[dt.date]) -> DataFrame:
+    """Topic positions of this batch that an earlier batch has stored.
 
     Copies of a record (same partition and offset, hence the same time) can
     arrive in different micro-batches. Only stored keys that could collide
     are read: the date folders of this batch's records, and within them the
     offset range this batch covers in each topic partition."""
-    spark = batch_reports.sparkSession
-    if not sinks.path_exists(spark, events_dir):
-        return batch_reports
-    keys = batch_reports.select("partition", "offset", utc_date(F.col("timestamp")).alias("event_date"))
-    dates = [r.event_date for r in keys.select("event_date").distinct().collect()]
-    if not dates:
-        return batch_reports
-    ranges = keys.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
-    stored = (spark.read.schema(EVENTS_STORED).parquet(events_dir)
-              .where((F.col("batch_id") != batch_id) & F.col("event_date").isin(dates))
+    ranges = reports.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))
+    covered = ranges.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
+    stored = (read_events_table(reports.sparkSession, events_dir)
+              .where((F.col("batch_id") != batch_id) & F.col("event_date").isin(dates)
+                     & F.col("offset").between(covered.lo, covered.hi))  # stored files outside it are skipped
               .select("partition", "offset"))
     r = F.broadcast(ranges.alias("r"))  # one row per topic partition
-    hits = (stored.alias("s")
+    return (stored.alias("s")
             .join(r, (F.col("s.partition") == F.col("r.partition"))
                   & F.col("s.offset").between(F.col("r.lo"), F.col("r.hi")), "left_semi")
             .distinct())
-    return batch_reports.join(hits, ["partition", "offset"], "left_anti")
 
 
 def write_events_batch(reports: DataFrame, events_dir: str, batch_id: int,
                        counts_dir: str | None = None) -> None:
     """Store one batch of decoded reports, partitioned by UTC date, and with
-    ``counts_dir`` the status counts of what was stored. The folders of this
-    batch id are overwritten, never appended to."""
+    ``counts_dir`` the status counts of what was stored. Copies, in the batch
+    or of what is stored, are left out. The folders of this batch id are
+    overwritten, never appended to."""
     spark = reports.sparkSession
     marker = f"{events_dir}/_batches/{int(batch_id)}"
     if sinks.path_exists(spark, marker):
         return
-    fresh = new_reports(reports, events_dir, batch_id)
-    out = (fresh.select(*EVENT_COLUMNS)
-           .withColumn("event_date", utc_date(F.col("timestamp")))
-           .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date", "batch_id").parquet(events_dir))
+    dates = [r.event_date for r in reports.select(utc_date(F.col("timestamp")).alias("event_date")).distinct().collect()]
+    with ExitStack() as held:
+        fresh = decode.keep_one_copy(reports, held.enter_context(_held(decode.repeated_reports(reports))))
+        if dates and sinks.path_exists(spark, events_dir):
+            stored = held.enter_context(_held(stored_positions(reports, events_dir, batch_id, dates)))
+            fresh = fresh.join(stored, decode.RECORD_KEY, "left_anti")
+        out = (fresh.select(*EVENT_COLUMNS)
+               .withColumn("event_date", utc_date(F.col("timestamp")))
+               .withColumn("batch_id", F.lit(int(batch_id)).cast("long")))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_date", "batch_id").parquet(events_dir))
     if counts_dir:
-        dates = [r.event_date for r in out.select("event_date").distinct().collect()]
-        stored = read_events_table(spark, events_dir).where(
+        written = read_events_table(spark, events_dir).where(
             (F.col("batch_id") == int(batch_id)) & F.col("event_date").isin(dates))
-        sinks.write_batch(windows.status_window_counts(stored), counts_dir, batch_id)
+        sinks.write_batch(windows.status_window_counts(written), counts_dir, batch_id)
     _mark(spark, marker)
 
 
@@ -157,13 +169,13 @@ def topic_to_tables(spark: SparkSession, topic_dir: str | None, checkpoint: str,
     which knows the reports that earlier batches counted.
 
     Each micro-batch is decoded once, kept in memory for its writes, and
-    released."""
+    released. Its reports stay in the tasks that decoded them."""
     if counts_dir and not events_dir:
         raise ValueError("counts_dir needs events_dir")
     topic = read_topic_stream(spark, topic_dir, kafka, max_files_per_trigger)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        reports = decode.drop_record_copies(decode.decode_reports(batch)).persist()
+        reports = decode.decode_reports(batch).select(*EVENT_COLUMNS).persist()
         try:
             if events_dir:
                 write_events_batch(reports, events_dir, batch_id, counts_dir)

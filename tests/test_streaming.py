@@ -174,6 +174,17 @@ def test_payloads_are_not_moved_between_tasks_on_arrival(spark, tmp_path):
     assert all(offsets == list(range(offsets[0], offsets[-1] + 1)) for offsets in _arrived_files(spark, tmp_path))
 
 
+def test_reports_are_stored_by_the_tasks_that_decoded_them(spark, tmp_path):
+    topic, events = str(tmp_path / "topic"), str(tmp_path / "events")
+    halves = [list(range(40)), list(range(40, 80))]
+    for offsets in halves:  # made-up updates, one a second
+        feed = [(o, o, golden.envelope("update", golden.resource("A", "S"))) for o in offsets]
+        golden.messages(spark, feed).coalesce(1).write.mode("append").parquet(topic)
+    jobs.topic_to_tables(spark, topic, str(tmp_path / "chk"), events_dir=events).awaitTermination()
+    files = jobs.read_events_table(spark, events).groupBy(F.input_file_name()).agg(F.sort_array(F.collect_list("offset")).alias("offsets"))
+    assert sorted(r.offsets for r in files.collect()) == halves
+
+
 def test_statuses_are_those_of_whole_reports(spark, odd):
     messages = tables.stored_messages(spark, odd)
     reports = decode.decode_reports(messages).where("event != 'remove'")
