@@ -50,6 +50,18 @@ def with_arrival(messages: DataFrame, parts: int = ARRIVALS) -> DataFrame:
             .withColumn("arrival", passed).drop("__partition", "__reached"))
 
 
+def arriving_parts(messages: DataFrame, parts: int = ARRIVALS) -> list[DataFrame]:
+    """The stored records of each part, in the order of arrival.
+
+    The offsets of the parts are looked up first, so that a part is read from
+    the stored payloads near it and not from the whole topic."""
+    arriving = with_arrival(messages, parts)
+    spans = arriving.groupBy("arrival").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
+    offsets = {r.arrival: (r.lo, r.hi) for r in spans}
+    return [arriving.where((F.col("arrival") == part) & F.col("offset").between(*offsets.get(part, (0, -1))))
+            .select(*TOPIC_COLUMNS) for part in range(parts)]
+
+
 def replay_topic(spark: SparkSession, tables_dir: str, root: str,
                  start: Callable[[str], StreamingQuery]) -> None:
     """Let the stored topic arrive in a folder, part by part, and run the
@@ -58,10 +70,9 @@ def replay_topic(spark: SparkSession, tables_dir: str, root: str,
     Records are written where they are read. A part is a stretch of time, so a
     few tasks may hold all of it; they write many small files, which all tasks
     then decode."""
-    topic, arriving = f"{root}/topic", with_arrival(tables.stored_messages(spark, tables_dir))
-    for part in range(ARRIVALS):
-        (arriving.where(F.col("arrival") == part).select(*TOPIC_COLUMNS)
-         .write.mode("append").option("maxRecordsPerFile", FILE_RECORDS).parquet(topic))
+    topic = f"{root}/topic"
+    for part in arriving_parts(tables.stored_messages(spark, tables_dir)):
+        part.write.mode("append").option("maxRecordsPerFile", FILE_RECORDS).parquet(topic)
         start(topic).awaitTermination()
 
 

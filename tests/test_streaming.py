@@ -174,6 +174,16 @@ def test_payloads_are_not_moved_between_tasks_on_arrival(spark, tmp_path):
     assert all(offsets == list(range(offsets[0], offsets[-1] + 1)) for offsets in _arrived_files(spark, tmp_path))
 
 
+def test_a_part_is_read_from_the_payloads_near_it(spark, sf001, capsys):
+    messages = tables.stored_messages(spark, sf001)
+    parts = streams.arriving_parts(messages)
+    assert sum(part.count() for part in parts) == messages.count()
+    capsys.readouterr()
+    for part in parts:
+        part.explain("formatted")
+        assert "GreaterThanOrEqual(offset" in capsys.readouterr().out
+
+
 def test_reports_are_stored_by_the_tasks_that_decoded_them(spark, tmp_path):
     topic, events = str(tmp_path / "topic"), str(tmp_path / "events")
     halves = [list(range(40)), list(range(40, 80))]
